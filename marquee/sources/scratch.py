@@ -1,0 +1,58 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path under `spark.checkpoint.dir` that nothing else uses.
+
+    Only a local session may leave the setting unset; it then gets a temporary folder.
+    """
+    return f"{_scratch_root(spark)}/marquee/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to scratch and read them back.
+
+    This cuts the lineage in a way that survives lost executors, and it tells the planner the true size
+    of the rows, which then decides whether they may be broadcast.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, also returning the named aggregates, which are taken during the write."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, label), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,43 @@
+"""The state kept per pull while its pages arrive."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# This function travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE = "settled boolean, pages array<struct<page_no:int,broken:boolean,last:boolean,records:array<string>>>"
+RELEASED = "pull_id bigint, pulled_at string, records array<string>"
+
+
+def release_when_complete(
+    pull: tuple[int, str], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Hold a pull's pages until they run without a gap from page 1 to one that ends it.
+
+    The records are then released, unless that page is broken. From there on only a flag is kept, against
+    which late and repeated pages are ignored.
+    """
+    settled, held = state.getOption or (False, [])
+    if settled:
+        return
+    pages = {page[0]: tuple(page) for page in held}
+    for chunk in arrivals:
+        for page_no, defect, last, records in zip(chunk.page_no, chunk.defect, chunk.ends_pull, chunk.records):
+            pages.setdefault(page_no, (page_no, defect is not None, last, list(records)))
+
+    read, page_no = [], 1
+    while page_no in pages:
+        _, broken, last, records = pages[page_no]
+        read.extend(records)
+        if last:
+            state.update((True, []))
+            if not broken:
+                yield pd.DataFrame({"pull_id": [pull[0]], "pulled_at": [pull[1]], "records": [read]})
+            return
+        page_no += 1
+    state.update((False, list(pages.values())))
