@@ -26,7 +26,7 @@ def rated_catalog(basics_log: DataFrame, ratings: DataFrame) -> DataFrame:
     numbers = {name: whole_number(F.col(name)) for name in ("start_year", "end_year", "runtime_minutes")}
     is_adult = F.when(F.col("is_adult").isin("0", "1"), F.col("is_adult") == "1")
     return (
-        latest_per_key(loaded, ["tconst"], list(BASICS_FIELDS)[1:])
+        latest_per_key(loaded, ["tconst"], ["source", *BASICS_FIELDS])
         .withColumns({**numbers, "is_adult": is_adult})
         .join(ratings, "tconst", "left")
         .select(*RATED_CATALOG.columns)

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import whole_number
 
-SECONDS_PER_DAY = 86_400
-
 
 def day_of(stamp: str) -> Column:
     """The date of a timestamp column that has no zone."""
     return F.col(stamp).cast("date")
 
 
-def utc_day_of(instant: Column) -> Column:
-    """The date in UTC of a timestamp that has a zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def utc_time(microseconds: Column) -> Column:
+    """Microseconds since 1970 as a timestamp without zone that reads UTC."""
+    return F.timestamp_add("MICROSECOND", microseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def hour_start(stamp: str) -> Column:

@@ -42,8 +42,8 @@ def with_text_field(text: Column, field: str, value: Column) -> Column:
 
 def parse_list(text: Column, element: str) -> Column:
     """A JSON list as an array of `element` (a Spark type); empty for anything that is no such list."""
-    parsed = F.when(_stripped(text).startswith("["), F.from_json(text, f"array<{element}>", _STRICT))
-    return F.coalesce(parsed, F.array())
+    bracketed = _stripped(text).like("[%]")
+    return F.coalesce(F.when(bracketed, F.from_json(text, f"array<{element}>", _STRICT)), F.array())
 
 
 def number_list_text(numbers: Column) -> Column:

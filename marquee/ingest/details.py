@@ -9,6 +9,7 @@ from marquee.functions.media import MOVIE, TV, is_movie_or_show
 from marquee.ingest.lineage import DETAILS_SOURCE, stamp_lineage
 from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
+from marquee.operators.parsing import with_parsed
 
 HTTP_OK = 200
 LAST_FETCHED = ("fetched_at", "response_id")
@@ -52,14 +53,12 @@ def detail_requests(records: DataFrame) -> DataFrame:
     """The request of each trending record that is a movie or show with an id. No type means a movie."""
     text, record = F.col("raw_json"), F.col("record")
     media_type = default_if_absent(record["media_type"], text, "media_type", F.lit(MOVIE))
-    # Unpacking with a generator keeps the filter from being pushed down with a copy of the parse in it.
-    key = F.inline(F.array(F.struct(media_type.alias("media_type"), record["id"].alias("tmdb_id"))))
+    parsed = records.withColumn("record", parse_object(text, "id bigint, media_type string"))
     return (
-        records.withColumn("record", parse_object(text, "id bigint, media_type string"))
-        .select("pull_id", "record_no", "pulled_at", key)
+        with_parsed(parsed, {"media_type": media_type, "tmdb_id": record["id"]})
         .where(is_movie_or_show() & (F.col("tmdb_id") != 0))
         .withColumns({"pull_date": day_of("pulled_at"), "request_path": request_path("media_type")})
-        .drop("tmdb_id")
+        .drop("raw_json", "record", "tmdb_id")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.text import matches
 from marquee.ingest.lineage import BASICS_SOURCE, RATINGS_SOURCE, stamp_lineage
+from marquee.operators.parsing import with_parsed
 from marquee.schemas import TableSpec
 
 NULL_MARKER = "\\N"
@@ -79,12 +80,9 @@ def parse_lines(lines: DataFrame, dump: Dump) -> DataFrame:
         if kind in NUMBER_PATTERNS:
             valid = matches(cell, NUMBER_PATTERNS[kind]) & values[name].isNotNull()
             reason = reason.when(cell.isNotNull() & ~valid, f"bad_{name}")
-    return (
-        lines.where((line != "") & (F.substring_index(line, "\t", 1) != HEADER_START))
-        .withColumn("cells", F.split(line, "\t"))
-        .withColumns({**values, "reason": reason})
-        .drop("cells")
-    )
+    data = lines.where((line != "") & (F.substring_index(line, "\t", 1) != HEADER_START))
+    split = data.withColumn("cells", F.split(line, "\t"))
+    return with_parsed(split, {**values, "reason": reason}).drop("cells")
 
 
 def accepted_lines(parsed: DataFrame, dump: Dump) -> DataFrame:

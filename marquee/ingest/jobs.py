@@ -58,9 +58,9 @@ def load_details(tables: TableFolder, pulls: DataFrame, responses: DataFrame) ->
 
 def load_dump(tables: TableFolder, lines: DataFrame, dump: Dump) -> Written:
     """Append the lines of full dumps to their raw table and quarantine the malformed ones."""
-    with cached(dumps.parse_lines(lines, dump)) as parsed:
-        rows, rejected = dumps.raw_dump_rows(parsed, dump), dumps.rejected_lines(parsed)
-        return _append_and_quarantine(tables, dump.raw_table, rows, dump.quarantine, rejected)
+    parsed = dumps.parse_lines(lines, dump)
+    rows, rejected = dumps.raw_dump_rows(parsed, dump), dumps.rejected_lines(parsed)
+    return _append_and_quarantine(tables, dump.raw_table, rows, dump.quarantine, rejected)
 
 
 def import_log(tables: TableFolder, raw_log: TableSpec, rows: DataFrame) -> Written:

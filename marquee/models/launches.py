@@ -48,7 +48,8 @@ def shape_clusters(snapshots: DataFrame, clusters: int = 4) -> DataFrame:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         vectors = shapes.withColumn("features", array_to_vector("shape"))
-        kmeans = KMeans(k=clusters, maxIter=50, seed=SEED, predictionCol="cluster_id")
+        # The default solver for dense vectors fails when there are fewer shapes than clusters.
+        kmeans = KMeans(k=clusters, maxIter=50, seed=SEED, solver="row", predictionCol="cluster_id")
         assigned = kmeans.fit(vectors).transform(vectors)
     means = assigned.groupBy("cluster_id").agg(F.array(*(F.avg(shape[day]) for day in days)).alias("mean"))
     squared_distance = sum((shape[day] - F.col("mean")[day]) ** 2 for day in days).alias("squared_distance")

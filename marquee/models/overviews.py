@@ -80,7 +80,7 @@ def assign_themes(trending: DataFrame, themes: int = 20) -> DataFrame:
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="features"),
-        KMeans(k=themes, distanceMeasure="cosine", seed=SEED, predictionCol="theme_id"),
+        KMeans(k=themes, distanceMeasure="cosine", seed=SEED, solver="row", predictionCol="theme_id"),
     ]
     assigned = Pipeline(stages=stages).fit(titles).transform(titles)
     return materialize(assigned.select("tmdb_id", "words", "theme_id"), "themes")

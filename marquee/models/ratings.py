@@ -20,7 +20,8 @@ GENRE_SLOTS = 32
 
 def _features() -> list[Column]:
     score = F.col("tmdb_vote_average")
-    votes = F.when(score.isNotNull() & (F.col("tmdb_vote_count") > 0), F.col("tmdb_vote_count").cast("double"))
+    count = F.col("tmdb_vote_count").cast("double")
+    votes = F.when(score.isNotNull() & (count > 0), count)
     trust = [votes / (votes + halfway) for halfway in TRUST_VOTES]
     return [
         *trust,
@@ -35,7 +36,8 @@ def _features() -> list[Column]:
 
 def estimate_ratings(snapshots: DataFrame) -> DataFrame:
     """A rating for each unrated movie and show, and for a held-out fifth of the rated ones to judge it by."""
-    slots = F.transform(distinct_names(F.col("genres")), lambda name: F.pmod(F.hash(name), F.lit(GENRE_SLOTS)))
+    genres = distinct_names(F.col("genres"))
+    slots = F.transform(genres, lambda name: F.pmod(F.hash(name), F.lit(GENRE_SLOTS)))
     titles = latest_title_rows(snapshots).where(is_movie_or_show())
     in_training = F.col("subset") == "training"
     keep = ["tmdb_id", "subset", "imdb_rating"]

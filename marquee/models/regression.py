@@ -49,7 +49,8 @@ def with_prediction(
         vary=F.min("label") < F.max("label"),
     )
     if labels["count"] <= len(features) or not labels["vary"]:
-        return table.select(*keep, F.lit(labels["mean"] if labels["count"] else untrained).alias("prediction"))
+        constant = labels["mean"] if labels["count"] else untrained
+        return table.select(*keep, F.lit(constant).alias("prediction"))
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(table)
     estimator = GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / labels["count"], tol=1e-3)
     return estimator.fit(vectors.dropna(subset="label")).transform(vectors).select(*keep, "prediction")

@@ -1,106 +1,82 @@
-"""Approximate nearest neighbours of low-dimensional points, by sorting along space-filling curves.
+"""Exact nearest neighbours of low-dimensional points, without comparing all pairs.
 
-Points that are close in space tend to be close on a Z-order curve, and what one curve separates another
-keeps together. Each point is placed on several randomly turned and shifted curves and compared only with a
-fixed number of points around it; see Zhang, Li and Jestes, "Efficient Parallel kNN Joins for Large Data in
-MapReduce" (2012). The work is linear in the points, and a sort stays balanced however they cluster.
+Space is cut into cells of about equally many points, which Spark searches in parallel. A point's own cell
+gives it provisional neighbours, and with them a radius; it is then sent to just those other cells that the
+radius touches. This is the partition-based join of Lu et al., "Efficient Processing of k Nearest Neighbor
+Joins using MapReduce" (2012), with boxes for cells.
 """
 
-import sys
-from collections.abc import Iterator
+import math
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The task functions below travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# On a million points in seven dimensions, these find about 98% of the five true nearest neighbours.
-CURVES = 8
-REACH = 256
-
-MIN_ROWS_PER_TASK = 5_000
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _z_order_keys(vectors: np.ndarray, curve: int, radius: float) -> pa.Array:
-    """Byte strings that sort by `curve` and then along it, for vectors no longer than `radius`."""
-    count, dimensions = vectors.shape
-    random = np.random.default_rng(curve)
-    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
-    in_unit_cube = (vectors @ rotation / radius + 1) / 4 + random.uniform(0.01, 0.49, dimensions)
-    digits = (in_unit_cube * 2**32).astype(">u4").view(np.uint8).reshape(count, dimensions, 4)
-    interleaved = np.packbits(np.unpackbits(digits, axis=2).transpose(0, 2, 1).reshape(count, -1), axis=1)
-    keys = np.column_stack([np.full(count, curve, np.uint8), interleaved])
-    fixed_width = pa.Array.from_buffers(pa.binary(keys.shape[1]), count, [None, pa.py_buffer(keys.tobytes())])
-    return fixed_width.cast(pa.binary())
-
-
-def _nearest_in_window(ids: np.ndarray, vectors: np.ndarray, start: int, count: int) -> pa.RecordBatch:
-    """For the `REACH` points from `start` on, the `count` nearest among them and `REACH` on either side."""
-    own = slice(start, start + REACH)
-    window = slice(max(start - REACH, 0), start + 2 * REACH)
-    # Where one curve ends and the next begins, a point can be in the window twice.
-    other_ids, first = np.unique(ids[window], return_index=True)
-    others = vectors[window][first]
-    centred = others - others[0]
-    farness = (centred**2).sum(axis=1) - 2 * (vectors[own] - others[0]) @ centred.T
-    farness[np.arange(len(farness)), np.searchsorted(other_ids, ids[own])] = np.inf
-    kept = min(count, len(other_ids) - 1)
-    nearest = np.argpartition(farness, kept, axis=1)[:, :kept]
-    distances = np.linalg.norm(vectors[own, None] - others[nearest], axis=2)
-    columns = [np.repeat(ids[own], kept), other_ids[nearest].ravel(), distances.ravel()]
-    return pa.record_batch(columns, names=["id", "neighbour", "distance"])
-
-
-def _scan_curve(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Slide over sorted points, holding no more than a batch and the windows that straddle its start."""
-    ids, vectors, start = np.empty(0, np.int64), None, 0
-    for batch in batches:
-        arrived = _matrix(batch["vector"])
-        ids = np.concatenate([ids, batch["id"].to_numpy()])
-        vectors = arrived if vectors is None else np.vstack([vectors, arrived])
-        while start + 2 * REACH <= len(ids):
-            yield _nearest_in_window(ids, vectors, start, count)
-            start += REACH
-        behind = max(start - REACH, 0)
-        ids, vectors, start = ids[behind:], vectors[behind:], start - behind
-    for position in range(start, len(ids), REACH):
-        yield _nearest_in_window(ids, vectors, position, count)
+from marquee.operators.box_search import BOX_SIZE, cut_into_boxes, search_cell, send_to_cells, vectors_of
+from marquee.operators.joins import lookup
+from marquee.operators.ranking import top_per_group
+from marquee.sources.scratch import materialize, materialize_measured
+
+# Larger cells send fewer points across borders, so there are only as many as parallelism and memory need.
+MIN_CELL_POINTS = 1_000
+TARGET_CELL_POINTS = 200_000
+
+# Cell borders come from a sample of `BOX_SIZE` points per cell, which this bounds. They affect only speed.
+MAX_CELLS = 16_384
+
+_QUERY = "id bigint, vector array<double>, reach double"
+_ANSWER = f"{_QUERY}, cell bigint, found array<struct<squared:double,neighbour:bigint>>"
+
+
+def _nearest_to_each_vector(points: DataFrame, count: int) -> DataFrame:
+    """Each distinct `vector` with its `count` `nearest` points, those lying on it included."""
+    # Of many points on one spot only the first few can be anyone's neighbours, so no spot overloads a cell.
+    firsts = top_per_group(points, ["vector"], ["id"], count).select("id", "vector")
+    sites, seen = materialize_measured(firsts, "sites", size=F.count("*"))
+    size, partitions = seen["size"], int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell_count = min(max(1, min(size // MIN_CELL_POINTS, partitions), size // TARGET_CELL_POINTS), MAX_CELLS)
+    sample = sites.sample(min(1.0, 0.75 * BOX_SIZE * cell_count / max(size, 1)), seed=0)
+    send = partial(send_to_cells, cut_into_boxes(vectors_of(sample.toArrow())))
+
+    at_home = materialize(
+        sites.withColumn("reach", F.lit(-1.0))
+        .mapInArrow(send, f"{_QUERY}, cell bigint")
+        .withColumn("reach", F.lit(math.inf))
+        .repartition(cell_count, "cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: search_cell(cell, cell, count), _ANSWER),
+        "home-neighbours",
+    )
+    reach = F.coalesce(F.get("found", count - 1)["squared"], F.lit(math.inf))
+    visitors = (
+        at_home.select("id", "vector", reach.alias("reach"), F.col("cell").alias("home"))
+        .mapInArrow(send, f"{_QUERY}, home bigint, cell bigint")
+        .where(F.col("cell") != F.col("home"))
+        .drop("home")
+    )
+    residents = at_home.select("cell", "id", "vector")
+    abroad = (
+        residents.repartition(cell_count, "cell")
+        .groupBy("cell")
+        .cogroup(visitors.repartition(cell_count, "cell").groupBy("cell"))
+        .applyInArrow(lambda cell, guests: search_cell(cell, guests, count), _ANSWER)
+    )
+    candidates = at_home.unionByName(abroad).select("vector", F.explode("found").alias("candidate"))
+    nearest = F.slice(F.sort_array(F.collect_set("candidate")), 1, count)
+    return candidates.groupBy("vector").agg(nearest.alias("nearest"))
 
 
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """For each `id` with its `vector`, the `count` nearest others as `rank`, `neighbour` and `distance`.
 
-    Distances are exact, and so is the search among up to `2 * REACH` points. `points` is read three times.
+    Distances are Euclidean, and ties go to the smallest id.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    size, longest = points.agg(F.count("*"), F.max(length)).first()
-    radius = longest or 1.0
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for curve in range(CURVES):
-                yield batch.append_column("key", _z_order_keys(_matrix(batch["vector"]), curve, radius))
-
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(partitions, size * CURVES // MIN_ROWS_PER_TASK))
-    closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
+    others = F.transform(
+        F.filter("nearest", lambda entry: entry.neighbour != F.col("id")),
+        lambda entry: F.struct(F.sqrt(entry.squared).alias("distance"), entry.neighbour.alias("neighbour")),
+    )
     return (
-        points.select("id", F.col("vector").cast("array<double>"))
-        .mapInArrow(place, "id bigint, vector array<double>, key binary")
-        .repartitionByRange(tasks, "key", "id")
-        .sortWithinPartitions("key", "id")
-        .drop("key")
-        .mapInArrow(lambda rows: _scan_curve(rows, count), "id bigint, neighbour bigint, distance double")
-        .groupBy("id")
-        .agg(closest.alias("closest"))
-        .select("id", F.posexplode("closest").alias("index", "found"))
-        .select("id", (F.col("index") + 1).alias("rank"), "found.neighbour", "found.distance")
+        lookup(points, _nearest_to_each_vector(points, count + 1), ["vector"])
+        .select("id", F.posexplode(F.slice(F.sort_array(others), 1, count)).alias("index", "other"))
+        .select("id", (F.col("index") + 1).alias("rank"), "other.neighbour", "other.distance")
     )

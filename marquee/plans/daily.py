@@ -10,7 +10,7 @@ from datetime import date
 
 from marquee import schemas
 from marquee.catalog.ratings import merge_load
-from marquee.concurrency import for_each
+from marquee.concurrency import for_each, together
 from marquee.ingest import dumps
 from marquee.ingest.feed import Feed, assemble_pulls
 from marquee.ingest.jobs import load_details, load_dump, load_trending
@@ -80,8 +80,11 @@ def run_daily_refresh(
     snapshots = working.dated(schemas.SNAPSHOT)
 
     create_tables(working)
-    restore_history(snapshots, published.dated(schemas.SNAPSHOT).path, run_date)
-    report = load_landed(landing, working, days, feed)
+    report, _ = together(
+        working.spark,
+        lambda: load_landed(landing, working, days, feed),
+        lambda: restore_history(snapshots, published.dated(schemas.SNAPSHOT).path, run_date),
+    )
 
     report[schemas.SNAPSHOT.name] = build_snapshot(snapshots, stored_logs(working, days), days)
     publish(working, published, [schemas.SNAPSHOT], days)

@@ -23,7 +23,7 @@ WITH run_days AS (
     LEFT JOIN known_ratings USING (snapshot_date, imdb_id)
     WHERE title IS NOT NULL
 ), working AS (
-    FROM built UNION ALL BY NAME FROM title_history ANTI JOIN run_days USING (snapshot_date)
+    FROM built UNION ALL BY NAME FROM title_history ANTI JOIN built USING (snapshot_date)
 )
 """
 
@@ -31,19 +31,17 @@ DAILY_REFRESH = f"""
 {_DAILY_RUNS}
 SELECT snapshot_date, tmdb_id, title, media_type, genres, imdb_rating, popularity,
        popularity_change, trend_direction, velocity_score, velocity_label
-FROM ({over("working", MOVEMENT)}) SEMI JOIN run_days USING (snapshot_date)
+FROM ({over("working", MOVEMENT)}) SEMI JOIN built USING (snapshot_date)
 """
 
 RESUME_DAILY_REFRESH = f"""
 {_DAILY_RUNS}
 SELECT table_name, snapshot_date, count(*) AS row_count
 FROM (
-    SELECT 'silver_titles' AS table_name, snapshot_date FROM built
-    UNION ALL
-    SELECT 'silver_titles', snapshot_date FROM title_history ANTI JOIN built USING (snapshot_date)
+    SELECT 'silver_titles' AS table_name, snapshot_date FROM working
     UNION ALL
     SELECT metric, snapshot_date
-    FROM ({over("working", METRIC_VALUES)}) SEMI JOIN run_days USING (snapshot_date)
+    FROM ({over("working", METRIC_VALUES)}) SEMI JOIN built USING (snapshot_date)
 )
 GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""One-pass estimates of the feed's shape. Each group keeps a small, mergeable summary, however large it is."""
+"""One-pass estimates of the feed's shape. A group of any size keeps only a small, mergeable summary."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

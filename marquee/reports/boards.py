@@ -14,6 +14,7 @@ from marquee.operators.calendar import dates_of, on_dates, timeline
 from marquee.operators.ranking import top_per_group
 
 DAY = ["snapshot_date"]
+TOP_TITLES = 20
 
 # Means are compared at this many decimals, so that the order of a floating-point sum cannot break a tie.
 RATING_DECIMALS = 9
@@ -74,7 +75,7 @@ def available_dates(tracker: DataFrame) -> DataFrame:
     return timeline(tracker).select("snapshot_date", F.col("recency").alias("rank"))
 
 
-def top_trending(tracker: DataFrame, count: int = 20) -> DataFrame:
+def top_trending(tracker: DataFrame, count: int = TOP_TITLES) -> DataFrame:
     """The most popular titles, with a symbol for their direction."""
     return top_per_group(tracker, DAY, most_popular_first(), count).select(
         "snapshot_date",

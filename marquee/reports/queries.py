@@ -3,17 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.metrics.jobs import CATALOG, GENRES, NETWORKS, TRACKER, VELOCITY, Metric
+from marquee.operators.calendar import on_dates
+from marquee.operators.ranking import top_per_group
 from marquee.reports import boards
 from marquee.sources.datasets import read_history
 
 
-def _metric(spark: SparkSession, data_dir: str, metric: Metric, day: date | None) -> DataFrame:
-    history = read_history(spark, data_dir)
+def _rows(metric: Metric, history: DataFrame, day: date | None) -> DataFrame:
     return metric.compute(history) if day is None else metric.rows_on(history, [day])
 
 
+def _metric(spark: SparkSession, data_dir: str, metric: Metric, day: date | None) -> DataFrame:
+    return _rows(metric, read_history(spark, data_dir), day)
+
+
 def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the published data is: its latest date and number of dates."""
     return boards.refresh_status(read_history(spark, data_dir))
@@ -31,7 +37,12 @@ def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_trending(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The 20 most popular titles, with their direction and change."""
-    return boards.top_trending(_metric(spark, data_dir, TRACKER, day))
+    history = read_history(spark, data_dir)
+    shown = history if day is None else on_dates(history, [day])
+    # Only titles that make a list, 20 per date, need to be shuffled to their previous day.
+    listed = top_per_group(shown, boards.DAY, boards.most_popular_first(), boards.TOP_TITLES)
+    contenders = history.join(F.broadcast(listed.select("tmdb_id")), "tmdb_id", "left_semi")
+    return boards.top_trending(_rows(TRACKER, contenders, day))
 
 
 def top_velocity(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

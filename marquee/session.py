@@ -1,11 +1,18 @@
 """The Spark session of the command line."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Applied unless spark-submit or spark-defaults.conf says otherwise. Streams keep state for as long as rows
-# may arrive late, which is for good, so it belongs on disk rather than on the heap.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Lets archives be restored whose dates pandas stored as nanosecond timestamps.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # A run is many short jobs, so their fixed costs count: generated code is kept for reuse, a few hundred
+    # date folders are listed without a job of their own, and columns do not record their Python call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state for as long as rows may be late, which is for good, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -13,13 +20,15 @@ DEFAULTS = {
 }
 
 
-def build_session() -> SparkSession:
-    """The running session as it is, or a new one with the library's defaults."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        spark = SparkSession.builder.appName("marquee").config("spark.ui.enabled", "false").getOrCreate()
-        given = spark.sparkContext.getConf()
-        for key, value in DEFAULTS.items():
-            if not given.contains(key):
-                spark.conf.set(key, value)
-    return spark
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """The running session as it is, or a new one with `settings`.
+
+    `DEFAULTS` fill in whatever neither those nor spark-submit and spark-defaults.conf set.
+    """
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
+    chosen = {"spark.app.name": "marquee", "spark.ui.enabled": "false", **(settings or {})}
+    given = SparkContext.getOrCreate(SparkConf().setAll(list(chosen.items()))).getConf()
+    unset = {key: value for key, value in DEFAULTS.items() if not given.contains(key)}
+    return SparkSession.builder.config(map=unset).getOrCreate()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import LongType, StructField, TimestampType
 
-from marquee.functions.dates import utc_day_of
+from marquee.functions.dates import utc_time
 from marquee.schemas import TITLE_HISTORY, TableSpec
 from marquee.sources import folders
 
@@ -39,16 +39,21 @@ def _loose(name: str) -> str:
 def _converted(field: StructField | None, kind: str) -> Column:
     if field is None:
         return F.lit(None).cast(kind)
-    if kind == "date" and isinstance(field.dataType, TimestampType):
-        return utc_day_of(F.col(field.name))
-    return F.col(field.name).cast(kind)
+    value = F.col(field.name)
+    if kind in ("date", "timestamp_ntz"):
+        if isinstance(field.dataType, TimestampType):
+            value = utc_time(F.unix_micros(value))
+        elif isinstance(field.dataType, LongType):
+            value = utc_time(F.expr(f"{field.name} div 1000"))
+    return value.cast(kind)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give rows written by other tools the names, order and types of `spec`.
 
     Names match regardless of case and underscores, so `snapshotDate` fills `snapshot_date`. Dates may
-    be text or timestamps. Missing columns become null, unless they are part of the key.
+    be text, timestamps or nanoseconds since 1970, and are taken in UTC. Missing columns become null,
+    unless they are part of the key.
     """
     offered = {_loose(field.name): field for field in rows.schema}
     missing = [name for name in spec.key if _loose(name) not in offered]

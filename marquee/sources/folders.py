@@ -1,11 +1,13 @@
 """Folder operations through Hadoop's file system API, so that every path Spark can read works here."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,3 +37,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if absent."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, and its folders, unless the file is there."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())

@@ -60,4 +60,4 @@ class Landing:
     def _spread(self, lines: DataFrame) -> DataFrame:
         # A gzip file cannot be split. With fewer files than cores, only the unzipping stays that narrow.
         cores = self.spark.sparkContext.defaultParallelism
-        return lines.repartition(cores) if len(lines.inputFiles()) < cores else lines
+        return lines.hint("rebalance") if len(lines.inputFiles()) < cores else lines

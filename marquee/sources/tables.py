@@ -21,6 +21,8 @@ from marquee.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+SCHEMA_FILE = "_schema.ddl"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -48,8 +50,8 @@ class DatedTable:
     spec: TableSpec
 
     def create(self) -> None:
-        """Create the table if absent, with its schema in a folder that readers of the data skip."""
-        no_rows(self.spark, self.spec).write.mode("ignore").parquet(f"{self.path}/_schema")
+        """Create the table if absent, with its schema as Spark DDL in a file that Parquet readers skip."""
+        folders.write_note(self.spark, f"{self.path}/{SCHEMA_FILE}", self.spec.ddl)
 
     def dates(self) -> list[date]:
         """The dates that have rows, oldest first."""
@@ -88,7 +90,7 @@ class DatedTable:
         return written
 
     def merge_from(self, source: "DatedTable", days: Collection[date] | None = None) -> Written:
-        """`merge` the dates of another copy of this table. It is checked and laid out, so nothing shuffles."""
+        """`merge` from another copy of this table. That is checked and laid out, so nothing is shuffled."""
         return self._write(source.read(days), "overwrite")
 
     def _folder(self, day: date) -> str:

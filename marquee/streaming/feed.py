@@ -53,7 +53,8 @@ def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) ->
         # Leaving out what is stored makes a repeated batch harmless, even one that was half committed.
         with cached(batch):
             stored = table.read(dates_of(batch, "pulled_at"))
-            table.append(raw_trending_rows(pull_records(batch).join(stored, list(FEED_POSITION), "left_anti")))
+            unseen = pull_records(batch).join(stored, list(FEED_POSITION), "left_anti")
+            table.append(raw_trending_rows(unseen))
 
     released = (
         parse_pages(pages, feed)
@@ -70,7 +71,8 @@ def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) ->
 def _without_copies(raw: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each raw row once, however far apart its copies arrive. Only a digest is remembered."""
     digest = F.unhex(F.sha2("raw_json", 256)).alias("digest")
-    return raw.select("ingested_at", digest, *columns).dropDuplicates(["ingested_at", "digest"]).drop("digest")
+    narrow = raw.select("ingested_at", digest, *columns)
+    return narrow.dropDuplicates(["ingested_at", "digest"]).drop("digest")
 
 
 def watch_health(tables: TableFolder, trending: DataFrame) -> DataStreamWriter:
@@ -96,6 +98,10 @@ def enrich_sightings(tables: TableFolder, trending: DataFrame, details: DataFram
     identity = ["media_type", "tmdb_id"]
     sightings = _without_copies(trending.dropna(subset=identity), *identity, "title", "popularity")
     fetched = _without_copies(details.dropna(subset=identity), *identity, "imdb_id", "runtime", "revenue")
-    pairs = sightings.join(fetched, ["ingested_at", *identity]).withColumn("ingest_date", day_of("ingested_at"))
-    writer = checkpointed(pairs, tables, ENRICHED_SIGHTINGS.name)
-    return writer.format("parquet").partitionBy("ingest_date").option("path", tables.dated(ENRICHED_SIGHTINGS).path)
+    pairs = sightings.join(fetched, ["ingested_at", *identity])
+    return (
+        checkpointed(pairs.withColumn("ingest_date", day_of("ingested_at")), tables, ENRICHED_SIGHTINGS.name)
+        .format("parquet")
+        .partitionBy("ingest_date")
+        .option("path", tables.dated(ENRICHED_SIGHTINGS).path)
+    )

@@ -27,7 +27,7 @@ def release_when_complete(
         return
     pages = {page[0]: tuple(page) for page in held}
     for chunk in arrivals:
-        for page_no, defect, last, records in zip(chunk.page_no, chunk.defect, chunk.ends_pull, chunk.records):
+        for page_no, defect, last, records in chunk[["page_no", "defect", "ends_pull", "records"]].values:
             pages.setdefault(page_no, (page_no, defect is not None, last, list(records)))
 
     read, page_no = [], 1

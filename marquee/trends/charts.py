@@ -148,7 +148,8 @@ def age_rollup(snapshots: DataFrame) -> DataFrame:
             F.count("popularity").alias("readings"),
         )
     )
-    levels = [["week_start", *rest] for rest in ([], ["media_type"], ["age_class"], ["media_type", "age_class"])]
+    breakdowns = ([], ["media_type"], ["age_class"], ["media_type", "age_class"])
+    levels = [["week_start", *breakdown] for breakdown in breakdowns]
     groups = title_weeks.groupingSets(levels, "week_start", "media_type", "age_class").agg(
         F.sum("days").alias("title_days"),
         F.count_distinct("tmdb_id").alias("title_count"),

@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from marquee.session import build_session
 from marquee.sources.tables import TableFolder
 
 pytest.register_assert_rewrite("tests.support")
@@ -11,15 +11,14 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its zone is far from UTC and has clock changes, since no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -44,3 +43,21 @@ def working(spark, tmp_path):
 @pytest.fixture
 def published(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "published"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options for the length of one test."""
+    before = {}
+
+    def set_options(options):
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

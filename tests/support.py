@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -75,3 +77,21 @@ def assert_matches_sql(result, statement, data_dir):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+def plan_of(rows):
+    """The text of the physical plan; once `rows` was collected, of the plan that Spark ended up with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def edit_distance(one, other):
+    """Insertions, deletions and substitutions of code points, by the textbook table."""
+    above = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        costs = [row]
+        for column, wanted in enumerate(other, 1):
+            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (letter != wanted)))
+        above = costs
+    return above[-1]
