@@ -76,7 +76,7 @@ def score(args: Arguments) -> None:
 def backfill(args: Arguments) -> None:
     """Fill the days missing from the snapshot table and repair their metrics."""
     working = _tables(args.working)
-    _print(repair.backfill_holes(working, stored_logs(working)))
+    _print(repair.backfill_holes(working, stored_logs(working, repair.missing_days(working))))
 
 
 def publish(args: Arguments) -> None:

@@ -28,9 +28,14 @@ def whole_number(text: Column) -> Column:
     return F.when(matches(text, "[0-9]{1,9}"), text.try_cast("int"))
 
 
+def list_entries(text: Column, separator: str = NAME_SEPARATOR) -> Column:
+    """The entries of a joined list exactly as they are written."""
+    return F.split(text, re.escape(separator))
+
+
 def split_names(text: Column, separator: str = NAME_SEPARATOR) -> Column:
     """The names in a joined list, trimmed of spaces and without empty ones. Repeats are kept."""
-    return F.array_remove(F.transform(F.split(text, re.escape(separator)), lambda name: F.trim(name)), "")
+    return F.array_remove(F.transform(list_entries(text, separator), lambda name: F.trim(name)), "")
 
 
 def distinct_names(text: Column, separator: str = NAME_SEPARATOR) -> Column:

@@ -9,25 +9,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from marquee import schemas
 from marquee.concurrency import for_each
-from marquee.functions.dates import day_of
 from marquee.ingest import details, dumps, feed
 from marquee.ingest.dumps import Dump
 from marquee.schemas import FAILED_LOOKUPS, FAILED_PULLS, RAW_DETAILS, RAW_TRENDING, TableSpec
-from marquee.sources.datasets import conform
 from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder, Written
 
 log = logging.getLogger(__name__)
 
-RAW_TABLE_OF_LOG = {
-    schemas.TRENDING_LOG: schemas.RAW_TRENDING,
-    schemas.DETAILS_LOG: schemas.RAW_DETAILS,
-    schemas.BASICS_LOG: schemas.RAW_BASICS,
-    schemas.RATINGS_LOG: schemas.RAW_RATINGS,
-}
-
 
 def _append_and_quarantine(
     tables: TableFolder, raw_table: TableSpec, good: DataFrame, quarantine: TableSpec, bad: DataFrame
@@ -61,9 +51,3 @@ def load_dump(tables: TableFolder, lines: DataFrame, dump: Dump) -> Written:
     parsed = dumps.parse_lines(lines, dump)
     rows, rejected = dumps.raw_dump_rows(parsed, dump), dumps.rejected_lines(parsed)
     return _append_and_quarantine(tables, dump.raw_table, rows, dump.quarantine, rejected)
-
-
-def import_log(tables: TableFolder, raw_log: TableSpec, rows: DataFrame) -> Written:
-    """Append rows that were loaded and stamped elsewhere to the raw table of their log."""
-    table = tables.dated(RAW_TABLE_OF_LOG[raw_log])
-    return table.append(conform(rows, table.spec).withColumn("ingest_date", day_of("ingested_at")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import release_decade
 from marquee.functions.media import TV
 from marquee.functions.scoring import weighted_rating
-from marquee.functions.text import split_names
+from marquee.functions.text import list_entries
 
 # Genres and networks with fewer mentions on a day are too thin to score.
 MIN_MENTIONS = 3
@@ -21,7 +21,9 @@ LAST_RELEASE_YEAR = 2025
 
 def mentions(snapshots: DataFrame, names: str, name: str) -> DataFrame:
     """One row per entry of the list column `names`, as `name`. A name listed twice is mentioned twice."""
-    return snapshots.withColumn(name, F.explode(split_names(F.col(names))))
+    # Cleaning after the explode, not inside the array, keeps the scan and the sums in one generated loop.
+    entries = snapshots.withColumn(name, F.explode(list_entries(F.col(names))))
+    return entries.withColumn(name, F.trim(name)).where(F.col(name) != "")
 
 
 def shows(snapshots: DataFrame) -> DataFrame:

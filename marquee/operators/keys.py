@@ -38,26 +38,31 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _refusal(key: Sequence[str]) -> Column:
+    return F.concat(F.lit(_REFUSAL), F.to_json(F.struct(*key), {"ignoreNullFields": "false"}))
+
+
 def require_valid_keys(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise `KeyViolationError` now if `rows` has a null or repeated key. Reads the key columns only."""
-    offender = key_violations(rows.select(*key), key).first()
-    if offender is not None:
-        raise KeyViolationError(f"{table_name} has a {_REFUSAL}{offender.asDict()}")
+    """Raise `KeyViolationError` now if `rows` has a null or repeated key.
+
+    This is the check for stored rows, since it reads and shuffles only their key columns.
+    """
+    offenders = key_violations(rows.select(*key), key)
+    count, example = offenders.agg(F.count("*"), F.min(_refusal(key))).first()
+    if count:
+        raise KeyViolationError(f"{table_name} refused a {example}, one of {count}")
 
 
 @contextmanager
 def valid_keys(rows: DataFrame, key: Sequence[str], table_name: str) -> Iterator[DataFrame]:
     """Yield `rows` such that writing them raises `KeyViolationError` if a key is null or repeated.
 
-    The check is part of the plan, so the rows are computed once and need no cache. It adds no shuffle
-    where they are already partitioned by some of the key. A failed Spark write commits nothing.
+    This is the check for computed rows. It is part of the plan, so they are computed once and need no
+    cache, and it adds no shuffle where they are already partitioned by some of the key. Spark touches
+    the table only after every task has passed it.
     """
-    if not key:
-        yield rows
-        return
     occurrence = F.row_number().over(Window.partitionBy(*reversed(key)).orderBy(F.lit(0)))
-    shown = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-    check = F.assert_true((F.col("_seen") == 1) & ~_has_null(key), F.concat(F.lit(_REFUSAL), shown))
+    check = F.assert_true((F.col("_seen") == 1) & ~_has_null(key), _refusal(key))
     try:
         yield rows.withColumn("_seen", occurrence).where(check.isNull()).drop("_seen")
     except (PySparkException, Py4JJavaError) as error:

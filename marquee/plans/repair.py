@@ -61,15 +61,20 @@ def rebuild_days(working: TableFolder, logs: RawLogs, days: Collection[date]) ->
     return written | refresh_metrics(working, snapshots.read(with_neighbours(days)), days)
 
 
+def missing_days(working: TableFolder) -> set[date]:
+    """The days between the snapshot table's first and last date on which it has no rows."""
+    present = working.dated(SNAPSHOT).dates()
+    return set(spanned_days(present)) - set(present)
+
+
 def backfill_holes(working: TableFolder, logs: RawLogs) -> Backfill:
-    """Fill the days missing inside the snapshot table's span from the raw logs, and repair their metrics.
+    """Fill the `missing_days` from the raw logs, and repair their metrics.
 
     The new snapshots are staged and enter the table last. Until then the days still count as holes, so
     a backfill that was interrupted is completed by the next one.
     """
     snapshots = working.dated(SNAPSHOT)
-    present = snapshots.dates()
-    holes = set(spanned_days(present)) - set(present)
+    holes = missing_days(working)
     staged = TableFolder.in_scratch(working.spark, "backfill").dated(SNAPSHOT)
     filled = build_snapshot(staged, logs, holes).dates
     if filled:

@@ -39,20 +39,31 @@ def replay_fields(trending: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 
 def field_presence(trending: DataFrame) -> DataFrame:
-    """How often each top-level JSON field is present or null, by day and media type, and since when."""
-    members = F.posexplode_outer(F.from_json("raw_json", "map<string,string>"))
+    """How often each top-level JSON field is present or null, by day and media type, and since when.
+
+    Records come in few shapes, so they are counted by shape before the fields are spread into rows. Values
+    are parsed only where the text could hold a null.
+    """
+    members = F.from_json("raw_json", "map<string,string>")
+    null_fields = F.map_keys(F.map_filter(members, lambda _, value: value.isNull()))
+    shapes = trending.groupBy(
+        day_of("ingested_at").alias("ingest_date"),
+        media_type_or_unknown(),
+        F.json_object_keys("raw_json").alias("fields"),
+        F.when(F.col("raw_json").contains("null"), null_fields).alias("null_fields"),
+    ).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     # A record is counted at its first field, or once if it has none, which saves a second scan.
     counts = (
-        trending.select(
-            day_of("ingested_at").alias("ingest_date"),
-            media_type_or_unknown(),
-            members.alias("position", "field_name", "value"),
-        )
+        shapes.select("*", F.posexplode_outer(F.array_distinct("fields")).alias("position", "field_name"))
         .groupBy("ingest_date", "media_type", "field_name")
         .agg(
-            F.count("*").alias("present_rows"),
-            F.count_if(F.col("value").isNull()).alias("null_rows"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("records"),
+            F.sum("count").alias("present_rows"),
+            rows_where(F.array_contains("null_fields", F.col("field_name"))).alias("null_rows"),
+            rows_where(F.zeroifnull("position") == 0).alias("records"),
         )
     )
     records = F.sum("records").over(Window.partitionBy("ingest_date", "media_type"))

@@ -1,6 +1,6 @@
 """Names, columns and keys of every table the library reads or writes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,6 +16,14 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def only(self, *columns: str) -> "TableSpec":
+        """The same table for a reader that needs just these columns."""
+        return replace(self, columns={name: self.columns[name] for name in columns})
+
+    def without(self, *columns: str) -> "TableSpec":
+        """The same table for a reader that needs all but these columns."""
+        return self.only(*(name for name in self.columns if name not in columns))
+
 
 TITLE_DAY = ("snapshot_date", "tmdb_id")
 
@@ -99,14 +107,15 @@ BASICS_LOG = TableSpec("basics_log", {**LINEAGE, **BASICS_FIELDS})
 RATINGS_LOG = TableSpec("ratings_log", {**LINEAGE, **RATINGS_FIELDS})
 
 
-def _by_ingest_date(name: str, columns: dict[str, str]) -> TableSpec:
+def by_ingest_date(name: str, columns: dict[str, str]) -> TableSpec:
+    """A keyless table of stamped rows, partitioned by the day of their stamp."""
     return TableSpec(name, {**columns, "ingest_date": "date"}, date_column="ingest_date")
 
 
-RAW_TRENDING = _by_ingest_date("raw_trending", {**FEED_POSITION, **TRENDING_LOG.columns})
-RAW_DETAILS = _by_ingest_date("raw_details", {**FEED_POSITION, **DETAILS_LOG.columns})
-RAW_BASICS = _by_ingest_date("raw_basics", BASICS_LOG.columns)
-RAW_RATINGS = _by_ingest_date("raw_ratings", RATINGS_LOG.columns)
+RAW_TRENDING = by_ingest_date("raw_trending", {**FEED_POSITION, **TRENDING_LOG.columns})
+RAW_DETAILS = by_ingest_date("raw_details", {**FEED_POSITION, **DETAILS_LOG.columns})
+RAW_BASICS = by_ingest_date("raw_basics", BASICS_LOG.columns)
+RAW_RATINGS = by_ingest_date("raw_ratings", RATINGS_LOG.columns)
 RAW_TABLES = (RAW_TRENDING, RAW_DETAILS, RAW_BASICS, RAW_RATINGS)
 
 # Quarantine: landed data that could not be loaded, with the reason.

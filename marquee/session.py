@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets archives be restored whose dates pandas stored as nanosecond timestamps.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Without this, rows written from a cache land in one file per shuffle partition, however few they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run is many short jobs, so their fixed costs count: generated code is kept for reuse, a few hundred
     # date folders are listed without a job of their own, and columns do not record their Python call site.
     "spark.sql.codegen.cache.maxEntries": "2000",

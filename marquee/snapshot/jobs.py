@@ -11,11 +11,13 @@ from marquee.operators.calendar import is_one_of
 from marquee.schemas import SNAPSHOT
 from marquee.snapshot.titles import RawLogs, conform_titles
 from marquee.sources import folders
-from marquee.sources.datasets import conform
+from marquee.sources.datasets import conform, no_rows
 from marquee.sources.tables import DatedTable, Written
 
 log = logging.getLogger(__name__)
 
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
 
 def build_snapshot(table: DatedTable, logs: RawLogs, days: Collection[date]) -> Written:
     """Rebuild `days` in the snapshot table. A rerun adds nothing; a day without sightings ends up empty."""
@@ -27,21 +29,17 @@ def build_snapshot(table: DatedTable, logs: RawLogs, days: Collection[date]) ->
     return written
 
 
-def _archived_rows(spark: SparkSession, path: str, skipped: Collection[date]) -> DataFrame | None:
-    """The archive without the `skipped` dates, whose folders are not even listed; None without any file."""
-    partitions = folders.partition_values(spark, path, "snapshot_date")
-    wanted = sorted(set(partitions) - {str(day) for day in skipped})
-    paths = [f"{path}/snapshot_date={value}" for value in wanted] if partitions else [path]
-    if not paths or not folders.exists(spark, path):
-        return None
+def _read_archive(spark: SparkSession, path: str, partitions: Collection[str]) -> DataFrame:
+    """The named date folders of an archive, or all of it, with the snapshot's columns."""
     reader = spark.read.option("mergeSchema", "true")
+    chosen = [f"{path}/snapshot_date={value}" for value in sorted(partitions)]
     try:
-        stored = (reader.option("basePath", path) if partitions else reader).parquet(*paths)
+        stored = reader.option("basePath", path).parquet(*chosen) if chosen else reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
+        if error.getCondition() == NO_FILES:
+            return no_rows(spark, SNAPSHOT)
         raise
-    return conform(stored, SNAPSHOT).where(~is_one_of("snapshot_date", skipped))
+    return conform(stored, SNAPSHOT)
 
 
 def restore_history(table: DatedTable, archive_path: str, run_date: date | None = None) -> Written:
@@ -50,8 +48,15 @@ def restore_history(table: DatedTable, archive_path: str, run_date: date | None
     The archive is any Parquet file or folder with the snapshot's columns; without one this is a first
     run. Each date is added whole or not at all, so restoring again after a failure completes the work.
     """
+    if not folders.exists(table.spark, archive_path):
+        log.info("no archive at %s; this is a first run", archive_path)
+        return Written()
     skipped = {*table.dates(), run_date} - {None}
-    rows = _archived_rows(table.spark, archive_path, skipped)
-    restored = Written() if rows is None else table.merge(rows)
+    partitions = set(folders.partition_values(table.spark, archive_path, "snapshot_date"))
+    wanted = partitions - {str(day) for day in skipped}
+    if partitions and not wanted:
+        return Written()
+    rows = _read_archive(table.spark, archive_path, wanted).where(~is_one_of("snapshot_date", skipped))
+    restored = table.merge(rows, partitioned=bool(partitions))
     log.info("restored %d rows on %d dates from %s", restored.rows, len(restored.dates), archive_path)
     return restored

@@ -20,8 +20,8 @@ def read_logs(spark: SparkSession, data_dir: str) -> RawLogs:
     )
 
 
-def stored_logs(working: TableFolder, days: Collection[date] | None = None) -> RawLogs:
-    """What the daily runs loaded for `days`, or for all days, with the ratings loaded so far."""
+def stored_logs(working: TableFolder, days: Collection[date]) -> RawLogs:
+    """What the daily runs loaded for `days`, with the ratings loaded so far."""
     return RawLogs(
         working.dated(schemas.RAW_TRENDING).read(days),
         working.dated(schemas.RAW_DETAILS).read(days),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.calendar import is_one_of
-from marquee.operators.keys import valid_keys
+from marquee.operators.keys import require_valid_keys, valid_keys
 from marquee.schemas import TableSpec
 from marquee.sources import folders
 from marquee.sources.datasets import no_rows
@@ -74,34 +74,40 @@ class DatedTable:
         """Add `rows` to a keyless table and leave stored ones untouched. No rows, no files."""
         return self._write(_typed(rows, self.spec), "append")
 
-    def merge(self, rows: DataFrame) -> Written:
-        """Replace every date on which `rows` has something; all other dates survive.
+    def replace(self, rows: DataFrame, days: Collection[date]) -> Written:
+        """Make each of `days` hold exactly its part of `rows`, so that a day without any ends up empty.
 
         A null or repeated key raises `KeyViolationError` before any date is touched.
         """
-        return self._write_checked(rows, many_dates=True)
-
-    def replace(self, rows: DataFrame, days: Collection[date]) -> Written:
-        """Like `merge` for the part of `rows` on `days`, but a day without any ends up empty."""
-        written = self._write_checked(rows.where(is_one_of(self.spec.date_column, days)), len(days) > 1)
+        wanted = _typed(rows, self.spec).where(is_one_of(self.spec.date_column, days))
+        with valid_keys(wanted, self.spec.key, self.spec.name) as checked:
+            written = self._write(self._by_date(checked) if len(days) > 1 else checked, "overwrite")
         for day in sorted(set(days) - set(written.dates)):
             if folders.exists(self.spark, self._folder(day)):
                 self._overwrite_with_nothing(day)
         return written
 
+    def merge(self, stored: DataFrame, partitioned: bool = False) -> Written:
+        """Copy in rows stored elsewhere. They replace each date they are on; all other dates survive.
+
+        Their keys are checked first, in a pass over those columns alone. If the source is `partitioned`
+        by date, the rows themselves are never shuffled.
+        """
+        rows = _typed(stored, self.spec)
+        require_valid_keys(rows, self.spec.key, self.spec.name)
+        return self._write(rows if partitioned else self._by_date(rows), "overwrite")
+
     def merge_from(self, source: "DatedTable", days: Collection[date] | None = None) -> Written:
-        """`merge` from another copy of this table. That is checked and laid out, so nothing is shuffled."""
+        """`merge` from another copy of this table, whose keys were checked when it was written."""
         return self._write(source.read(days), "overwrite")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.spec.date_column}={day}"
 
-    def _write_checked(self, rows: DataFrame, many_dates: bool) -> Written:
-        with valid_keys(_typed(rows, self.spec), self.spec.key, self.spec.name) as checked:
-            # Left alone, every task would write a sliver of every date. Rebalancing brings a date's rows
-            # together and still splits a large date over many tasks.
-            laid_out = checked.hint("rebalance", self.spec.date_column) if many_dates else checked
-            return self._write(laid_out, "overwrite")
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        # Left alone, every task would write a sliver of every date. Rebalancing brings a date's rows
+        # together and still splits a large date over many tasks.
+        return rows.hint("rebalance", self.spec.date_column)
 
     def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> Written:
         day = self.spec.date_column

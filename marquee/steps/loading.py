@@ -7,13 +7,13 @@ from marquee import schemas
 from marquee.concurrency import for_each
 from marquee.functions.dates import day_of
 from marquee.ingest import details, dumps, feed, lineage
-from marquee.ingest.jobs import RAW_TABLE_OF_LOG, import_log
 from marquee.schemas import TableSpec
 from marquee.sources.datasets import read_dataset
 from marquee.sources.replay import replay_landing
-from marquee.sources.tables import TableFolder
+from marquee.sources.tables import DatedTable, TableFolder, Written
 
 SIGHTING = ("ingested_at", "tmdb_id")
+RAW_LOGS = (schemas.TRENDING_LOG, schemas.DETAILS_LOG, schemas.BASICS_LOG, schemas.RATINGS_LOG)
 
 
 def _landed(spark: SparkSession, data_dir: str, source: TableSpec) -> DataFrame:
@@ -110,10 +110,15 @@ def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.select(*SIGHTING, day_of("ingested_at").alias("snapshot_date"))
 
 
+def _append(spark: SparkSession, data_dir: str, log: TableSpec) -> tuple[DatedTable, Written]:
+    table = TableFolder.in_scratch(spark, "working").dated(schemas.by_ingest_date(log.name, log.columns))
+    rows = read_dataset(spark, data_dir, log).withColumn("ingest_date", day_of("ingested_at"))
+    return table, table.append(rows)
+
+
 def _appended(spark: SparkSession, data_dir: str, log: TableSpec) -> DataFrame:
-    tables = TableFolder.in_scratch(spark, "working")
-    import_log(tables, log, read_dataset(spark, data_dir, log))
-    return tables.dated(RAW_TABLE_OF_LOG[log]).read().select(*log.columns)
+    table, _ = _append(spark, data_dir, log)
+    return table.read().drop("ingest_date")
 
 
 def append_trending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +143,10 @@ def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and dates that appending each of the four logs reports."""
-    tables = TableFolder.in_scratch(spark, "working")
 
     def append(log: TableSpec) -> tuple[str, int, int]:
-        written = import_log(tables, log, read_dataset(spark, data_dir, log))
+        _, written = _append(spark, data_dir, log)
         return log.name, written.rows, len(written.dates)
 
-    reports = for_each(spark, append, RAW_TABLE_OF_LOG)
+    reports = for_each(spark, append, RAW_LOGS)
     return spark.createDataFrame(reports, "table_name string, row_count bigint, date_count bigint")

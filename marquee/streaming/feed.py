@@ -8,12 +8,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee.functions.dates import day_of, hour_start
 from marquee.ingest.feed import Feed, parse_pages, pull_records, raw_trending_rows
 from marquee.operators.calendar import dates_of
-from marquee.schemas import FEED_POSITION, RAW_TRENDING, TableSpec
+from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec
 from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming import pulls
 from marquee.streaming.runtime import checkpointed, upsert_into
 
+SIGHTINGS = TRENDING_LOG.only("ingested_at", "media_type", "tmdb_id", "title", "popularity", "raw_json")
+DETAILS = DETAILS_LOG.without("source", "budget", "genres", "networks")
+
 FEED_HEALTH = TableSpec(
     "feed_health",
     {

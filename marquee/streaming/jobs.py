@@ -5,14 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from marquee.schemas import DETAILS_LOG, FEED_PAGES, RATINGS_LOG, TITLE_HISTORY, TRENDING_LOG, TableSpec
+from marquee.schemas import FEED_PAGES, RATINGS_LOG, TableSpec
 from marquee.sources.tables import TableFolder
 from marquee.streaming import feed, sessions, snapshots
 from marquee.streaming.runtime import read_arrivals
 
 
 class StreamJob(NamedTuple):
-    """A job and the tables whose streams it takes, in order."""
+    """A job and the tables whose streams it takes, in order, each with the columns that it reads."""
 
     build: Callable[..., DataStreamWriter]
     sources: tuple[TableSpec, ...]
@@ -24,10 +24,10 @@ class StreamJob(NamedTuple):
 
 STREAM_JOBS = {
     "feed": StreamJob(feed.load_trending, (FEED_PAGES,)),
-    "health": StreamJob(feed.watch_health, (TRENDING_LOG,)),
-    "enrichment": StreamJob(feed.enrich_sightings, (TRENDING_LOG, DETAILS_LOG)),
-    "snapshot": StreamJob(snapshots.maintain_snapshot, (TRENDING_LOG, DETAILS_LOG, RATINGS_LOG)),
-    "tracker": StreamJob(snapshots.maintain_tracker, (TRENDING_LOG,)),
-    "genres": StreamJob(snapshots.maintain_genres, (TITLE_HISTORY,)),
-    "sessions": StreamJob(sessions.follow_sessions, (TRENDING_LOG,)),
+    "health": StreamJob(feed.watch_health, (feed.SIGHTINGS,)),
+    "enrichment": StreamJob(feed.enrich_sightings, (feed.SIGHTINGS, feed.DETAILS)),
+    "snapshot": StreamJob(snapshots.maintain_snapshot, (snapshots.SIGHTINGS, snapshots.DETAILS, RATINGS_LOG)),
+    "tracker": StreamJob(snapshots.maintain_tracker, (snapshots.SIGHTINGS,)),
+    "genres": StreamJob(snapshots.maintain_genres, (snapshots.GENRE_ROWS,)),
+    "sessions": StreamJob(sessions.follow_sessions, (sessions.SIGHTINGS,)),
 }

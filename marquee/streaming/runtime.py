@@ -49,8 +49,7 @@ class BatchLog(DatedTable):
     def record(self, rows: DataFrame, batch_id: int) -> set[date]:
         """Store the rows of one batch and return their dates."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.spec.columns)
-        laid_out = stamped.hint("rebalance", self.spec.date_column)
-        return set(self._write(laid_out, "overwrite", "batch_id").dates)
+        return set(self._write(self._by_date(stamped), "overwrite", "batch_id").dates)
 
     def current(self, days: Collection[date] | None = None, before_batch: int | None = None) -> DataFrame:
         """The last row recorded for each key on `days`, optionally as it was before some batch."""

@@ -12,12 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.functions.dates import day_of
 from marquee.operators.calendar import dates_of
-from marquee.schemas import TableSpec
+from marquee.schemas import TRENDING_LOG, TableSpec
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import BatchLog, checkpointed
 
 MAX_GAP = timedelta(hours=24)
 
+SIGHTINGS = TRENDING_LOG.only("ingested_at", "tmdb_id", "popularity")
+
 # A session is known by its title and its end. When it grows, a row that is not `live` retires the old end.
 TITLE_SESSIONS = TableSpec(
     "title_sessions",
@@ -90,5 +92,5 @@ def follow_sessions(tables: TableFolder, trending: DataFrame) -> DataStreamWrite
             known = _live(log.current(within_reach, before_batch=batch_id))
             log.record(_session_changes(known, _daily_spans(batch)), batch_id)
 
-    sightings = trending.where(F.col("tmdb_id") != 0).select("tmdb_id", "ingested_at", "popularity")
+    sightings = trending.where(F.col("tmdb_id") != 0)
     return checkpointed(sightings, tables, TITLE_SESSIONS.name).foreachBatch(apply)

@@ -25,16 +25,9 @@ from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import BatchLog, checkpointed, upsert_into
 
-
-def _daily_winners(name: str, raw_log: TableSpec, *unused: str) -> TableSpec:
-    columns = {column: kind for column, kind in raw_log.columns.items() if column not in unused}
-    return TableSpec(name, {**columns, "snapshot_date": "date"}, date_column="snapshot_date")
-
-
-_UNUSED = ("source", "original_title", "overview", "genre_ids")
-SNAPSHOT_SIGHTINGS = _daily_winners("snapshot_sightings", schemas.TRENDING_LOG, *_UNUSED)
-SNAPSHOT_DETAILS = _daily_winners("snapshot_details", schemas.DETAILS_LOG, *_UNUSED)
-TRACKER_SIGHTINGS = _daily_winners("tracker_sightings", schemas.TRENDING_LOG, *_UNUSED)
+SIGHTINGS = schemas.TRENDING_LOG.without("source", "original_title", "overview", "genre_ids")
+DETAILS = schemas.DETAILS_LOG.without("source", "media_type")
+GENRE_ROWS = schemas.TITLE_HISTORY.only(*TITLE_DAY, "genres", "popularity", "imdb_rating", "imdb_vote_count")
 
 LIVE_TRACKER = TableSpec(
     "live_tracker",
@@ -44,55 +37,48 @@ LIVE_TRACKER = TableSpec(
 )
 
 
+def _winners_log(tables: TableFolder, name: str, source: TableSpec) -> BatchLog:
+    columns = {**source.columns, "snapshot_date": "date"}
+    return BatchLog.of(tables, TableSpec(name, columns, date_column="snapshot_date"))
+
+
 def maintain_snapshot(
     tables: TableFolder, trending: DataFrame, details: DataFrame, ratings: DataFrame
 ) -> DataStreamWriter:
     """Keep the snapshot table current, rebuilding the days that each batch of the three raw logs affects."""
-    sightings_log = BatchLog.of(tables, SNAPSHOT_SIGHTINGS)
-    details_log = BatchLog.of(tables, SNAPSHOT_DETAILS)
+    sightings_log = _winners_log(tables, "snapshot_sightings", SIGHTINGS)
+    details_log = _winners_log(tables, "snapshot_details", DETAILS)
     current_ratings = tables.versioned(schemas.CURRENT_RATINGS)
 
-    def merge_ratings(load: DataFrame) -> None:
-        if not load.isEmpty():
-            merge_load(current_ratings, load)
-
-    def days_showing(load: DataFrame, other_than: set[date]) -> set[date]:
-        others = set(details_log.dates()) - other_than
-        if not others:
-            return set()
+    def days_showing(load: DataFrame, days: set[date]) -> list[date]:
         rated_ids = load.select(F.col("tconst").alias("imdb_id")).distinct()
-        return set(dates_of(lookup(details_log.read(others), rated_ids, ["imdb_id"], "left_semi")))
+        return dates_of(lookup(details_log.read(days), rated_ids, ["imdb_id"], "left_semi"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def part(kind: str) -> DataFrame:
-            return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
-
+        sightings, fetched, load = (batch.where(F.col("stream") == number) for number in range(3))
         with cached(batch):
-            sighted, detailed, _ = together(
+            sighted, detailed, rated = together(
                 tables.spark,
-                lambda: sightings_log.record(newest_per_day(part("sighting")), batch_id),
-                lambda: details_log.record(newest_per_day(part("detail")), batch_id),
-                lambda: merge_ratings(part("rating")),
+                lambda: sightings_log.record(newest_per_day(sightings), batch_id),
+                lambda: details_log.record(newest_per_day(fetched), batch_id),
+                lambda: None if load.isEmpty() else merge_load(current_ratings, load),
             )
-            days = sighted | detailed | days_showing(part("rating"), sighted | detailed)
+            days = sighted | detailed
+            if rated:
+                days.update(days_showing(load, set(details_log.dates()) - days))
         logs = RawLogs(sightings_log.read(days), details_log.read(days), current_ratings.read())
         build_snapshot(tables.dated(schemas.SNAPSHOT), logs, days)
 
-    def wrapped(stream: DataFrame, kind: str) -> DataFrame:
-        return stream.drop(*_UNUSED).select(F.struct("*").alias(kind))
-
     # One query over all three streams has one sequence of batches, so no two rebuilds can race.
-    arrivals = (
-        wrapped(trending, "sighting")
-        .unionByName(wrapped(details, "detail"), allowMissingColumns=True)
-        .unionByName(wrapped(ratings, "rating"), allowMissingColumns=True)
-    )
+    arrivals = trending.withColumn("stream", F.lit(0))
+    for number, stream in enumerate((details, ratings), 1):
+        arrivals = arrivals.unionByName(stream.withColumn("stream", F.lit(number)), allowMissingColumns=True)
     return checkpointed(arrivals, tables, schemas.SNAPSHOT.name).foreachBatch(apply)
 
 
 def maintain_tracker(tables: TableFolder, trending: DataFrame) -> DataStreamWriter:
     """Keep direction and velocity current from the sightings. A row revises its own day and the next."""
-    log = BatchLog.of(tables, TRACKER_SIGHTINGS)
+    log = _winners_log(tables, "tracker_sightings", SIGHTINGS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sighted = log.record(newest_per_day(batch), batch_id)
@@ -102,7 +88,7 @@ def maintain_tracker(tables: TableFolder, trending: DataFrame) -> DataStreamWrit
         with cached(changes.select(*schemas.TRENDING_TRACKER.columns)) as tracked:
             tables.dated(LIVE_TRACKER).replace(with_velocity(tracked), days)
 
-    return checkpointed(trending.drop(*_UNUSED), tables, LIVE_TRACKER.name).foreachBatch(apply)
+    return checkpointed(trending, tables, LIVE_TRACKER.name).foreachBatch(apply)
 
 
 def maintain_genres(tables: TableFolder, snapshots: DataFrame) -> DataStreamWriter:

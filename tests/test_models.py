@@ -214,9 +214,10 @@ def weeks(sample_dir):
 def test_comparable_launches_are_the_nearest_curves(spark, sample_dir, weeks):
     curves = np.log(weeks.to_numpy())
     distances = np.linalg.norm(curves[:, None] - curves, axis=2)
+    np.fill_diagonal(distances, np.inf)
     result = to_pandas(queries.comparable_launches(spark, sample_dir), "tmdb_id", "rank")
-    assert np.allclose(result.distance, np.sort(distances, axis=1)[:, 1:6].ravel())
-    assert list(result.similar_id) == list(weeks.index[distances.argsort(axis=1)[:, 1:6].ravel()])
+    assert np.allclose(result.distance, np.sort(distances)[:, :5].ravel())
+    assert list(result.similar_id) == list(weeks.index[distances.argsort(kind="stable")[:, :5].ravel()])
 
 
 def test_shape_clusters_are_tight_and_measured_from_their_true_means(spark, sample_dir, weeks):
