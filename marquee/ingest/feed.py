@@ -32,14 +32,13 @@ class Feed:
 
 
 def parse_pages(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
-    """Each chart page of `feed` with its `records`, its `defect` if any, and whether it `ends_pull`."""
+    """Each page of `feed` with its `records`, its `defect` if any, and whether it `ends_pull`."""
     body, parsed, page_no = F.col("body"), F.col("parsed"), F.col("page_no")
     defect = F.when(body.isNull(), "null_page").when(~is_object(body, parsed), "unparsable_page")
     records = F.coalesce(parsed["results"], F.array())
     last_page = F.least(F.coalesce(parsed["total_pages"], F.lit(1)), F.lit(CHART_PAGES))
     return (
         pages.where((F.col("feed_media") == feed.media) & (F.col("feed_window") == feed.window))
-        .where(page_no.between(1, CHART_PAGES))
         .withColumn("parsed", parse_object(body, PAGE_FIELDS))
         .select(
             "pull_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee.functions.json_fields import joined_names
 from marquee.ingest import details, dumps, jobs
 from marquee.ingest.dumps import Dump
-from marquee.ingest.feed import Feed, assemble_pulls, pull_records
+from marquee.ingest.feed import Feed, assemble_pulls, failed_pulls, pull_records
 from marquee.schemas import DETAIL_RESPONSES, FEED_PAGES, RAW_DETAILS, RAW_TRENDING
 from marquee.sources.datasets import read_dataset, read_history
 from marquee.sources.replay import replay_landing
@@ -50,6 +50,21 @@ def ingest_ratings_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_dump(spark, data_dir, dumps.RATINGS)
 
 
+def failed_feed_pulls(spark: SparkSession, data_dir: str, feed: Feed = Feed()) -> DataFrame:
+    """The pulls that load nothing, each with the page to fetch again and the reason."""
+    return failed_pulls(assemble_pulls(read_dataset(spark, data_dir, FEED_PAGES), feed))
+
+
+def rejected_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines of both dumps, each with the reason."""
+
+    def rejected(dump: Dump) -> DataFrame:
+        parsed = dumps.parse_lines(read_dataset(spark, data_dir, dump.landed), dump)
+        return dumps.rejected_lines(parsed).select(F.lit(dump.landed.name).alias("dump"), "*")
+
+    return rejected(dumps.BASICS).unionByName(rejected(dumps.RATINGS))
+
+
 def failed_detail_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail requests that brought nothing usable, with the reason, as a list to retry."""
     records = pull_records(assemble_pulls(read_dataset(spark, data_dir, FEED_PAGES)))

@@ -1,17 +1,31 @@
 """What the load jobs return, stated in DuckDB SQL. The tests compare each job with its statement."""
 
-FEED_RECORDS = """
-WITH page AS (
-    SELECT DISTINCT pull_id, pulled_at, page_no,
+_PAGES = """
+SELECT *, coalesce(json_array_length(doc, '$.results'), 0) = 0
+          OR page_no >= least(5, coalesce(CAST(doc ->> 'total_pages' AS INTEGER), 1)) AS stops
+FROM (
+    SELECT DISTINCT pull_id, pulled_at, page_no, body,
            CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
-    FROM feed_pages
-    WHERE feed_media = 'all' AND feed_window = 'day' AND page_no BETWEEN 1 AND 5
+    FROM feed_pages WHERE feed_media = 'all' AND feed_window = 'day'
+)
+"""
+
+FAILED_FEED_PULLS = f"""
+WITH page AS ({_PAGES})
+SELECT pull_date, pull_id, page_no,
+       CASE WHEN stops IS NULL THEN 'missing_page' WHEN body IS NULL THEN 'null_page'
+            ELSE 'unparsable_page' END AS reason
+FROM (SELECT DISTINCT pull_id, pulled_at::DATE AS pull_date, unnest([1, 2, 3, 4, 5]) AS page_no FROM page)
+LEFT JOIN page USING (pull_id, page_no)
+WHERE stops IS NOT false
+QUALIFY page_no = min(page_no) OVER (PARTITION BY pull_id) AND doc IS NULL
+"""
+
+FEED_RECORDS = f"""
+WITH page AS (
+    SELECT * FROM ({_PAGES}) WHERE page_no >= 1
 ), ending AS (
-    SELECT pull_id, min(page_no) AS last_page
-    FROM page
-    WHERE coalesce(json_array_length(doc, '$.results'), 0) = 0
-       OR page_no >= least(5, coalesce(CAST(doc ->> 'total_pages' AS INTEGER), 1))
-    GROUP BY pull_id
+    SELECT pull_id, min(page_no) AS last_page FROM page WHERE stops GROUP BY pull_id
 ), needed AS (
     SELECT * FROM page JOIN ending USING (pull_id)
     WHERE page_no <= last_page
@@ -144,3 +158,19 @@ INGEST_RATINGS_DUMP = f"""
 SELECT dump_date + TIME '06:00:00' AS ingested_at, 'imdb_ratings' AS source, * EXCLUDE (dump_date)
 FROM ({RATINGS_LINES})
 """
+
+REJECTED_DUMP_LINES = r"""
+SELECT dump, dump_date, line_text,
+       CASE WHEN len(cell) <> if(dump = 'basics_dump', 9, 3) THEN 'wrong_field_count'
+            WHEN dump = 'basics_dump' THEN NULL
+            WHEN NOT regexp_full_match(cell[2], '|\\N|[0-9]+([.][0-9]+)?') THEN 'bad_average_rating'
+            WHEN NOT regexp_full_match(cell[3], '|\\N|[0-9]+') THEN 'bad_num_votes'
+            WHEN TRY_CAST(cell[3] AS DOUBLE) > 2147483647 THEN 'bad_num_votes' END AS reason
+FROM (
+    SELECT *, string_split(line_text, chr(9)) AS cell
+    FROM (
+        SELECT 'basics_dump' AS dump, * FROM basics_dump UNION ALL SELECT 'ratings_dump', * FROM ratings_dump
+    )
+)
+WHERE line_text <> '' AND cell[1] <> 'tconst' AND reason IS NOT NULL
+"""

@@ -74,8 +74,17 @@ def build_metrics(
     read = on_dates(snapshots, with_days_before(days))
     require_valid_keys(read, schemas.SNAPSHOT.key, schemas.SNAPSHOT.name)
 
-    def build(metric: Metric) -> tuple[str, Written]:
-        tables.dated(metric.table).create()
-        return metric.table.name, build_metric(tables, metric, snapshots, days)
+    # Velocity is the tracker's change, scaled. Scaling the stored changes spares it the shuffle by title.
+    from_tracker = TRACKER in metrics and VELOCITY in metrics
+    written = {}
+
+    def build(metric: Metric) -> None:
+        written[metric] = build_metric(tables, metric, snapshots, days)
+        if from_tracker and metric is TRACKER:
+            tracker, velocity = tables.dated(TRACKER.table), tables.dated(VELOCITY.table)
+            written[VELOCITY] = velocity.replace_from(tracker, days, movement.with_velocity)
 
-    return dict(for_each(tables.spark, build, metrics))
+    for metric in metrics:
+        tables.dated(metric.table).create()
+    for_each(tables.spark, build, [metric for metric in metrics if not (from_tracker and metric is VELOCITY)])
+    return {metric.table.name: written[metric] for metric in metrics}

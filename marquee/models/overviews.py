@@ -1,5 +1,6 @@
 """Models of the plot overviews. Every word of an overview counts, once."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -9,11 +10,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json_fields import parse_list
 from marquee.models.regression import subset_of
-from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
-from marquee.operators.ranking import top_per_group
 from marquee.snapshot.titles import BY_RECORD_TEXT, daily_sightings
-from marquee.sources.scratch import materialize, materialize_measured
+from marquee.sources.scratch import materialize_measured
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -61,56 +60,57 @@ def predict_genres(trending: DataFrame) -> DataFrame:
     return scored.select("tmdb_id", "subset", "genre_id", prediction.cast("int").alias("predicted_genre_id"))
 
 
-def _telling_words(trending: DataFrame) -> DataFrame:
-    """Each title with those of its `words` that are neither unique to it nor in most overviews."""
-    titles, seen = materialize_measured(described_titles(trending), "overviews", count=F.count("*"))
-    uses = titles.select("tmdb_id", F.explode("words").alias("word"))
-    spread = uses.groupBy("word").count()
-    telling = spread.where(F.col("count").between(MIN_THEME_TITLES, MAX_THEME_SHARE * seen["count"]))
-    vocabulary = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    kept = uses.join(F.broadcast(vocabulary), "word", "left_semi")
-    return materialize(kept.groupBy("tmdb_id").agg(F.collect_list("word").alias("words")), "telling-words")
-
-
-def assign_themes(trending: DataFrame, themes: int = 20) -> DataFrame:
-    """Each title's telling `words` and its `theme_id`, by spherical k-means on their TF-IDF weights."""
-    titles = _telling_words(trending)
-    if titles.isEmpty():
-        return titles.withColumn("theme_id", F.lit(NO_THEME))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="features"),
-        KMeans(k=themes, distanceMeasure="cosine", seed=SEED, solver="row", predictionCol="theme_id"),
+def _keywords(centres: np.ndarray, vocabulary: list[str], count: int = 5) -> list[str]:
+    """For each theme, the words whose weight in it is furthest above their mean over all themes."""
+    standing_out = centres - centres.mean(axis=0) if len(centres) > 1 else centres
+    best = np.argsort(-standing_out, axis=1, kind="stable")[:, :count]
+    return [
+        ", ".join(sorted(vocabulary[word] for word in words if weights[word] > 0))
+        for words, weights in zip(best, standing_out)
     ]
-    assigned = Pipeline(stages=stages).fit(titles).transform(titles)
-    return materialize(assigned.select("tmdb_id", "words", "theme_id"), "themes")
 
 
-def theme_keywords(assigned: DataFrame, count: int = 5) -> DataFrame:
-    """Each theme's `keywords`: the words that it uses often and other themes rarely."""
-    uses = assigned.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count()
-    overall = uses.groupBy("word").agg(F.sum("count").alias("overall"))
-    typical_first = [(F.col("count") / F.col("overall") * F.col("count")).desc(), "word"]
-    best = top_per_group(lookup(uses, overall, ["word"]), ["theme_id"], typical_first, count)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return best.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("keywords"))
+def assign_themes(trending: DataFrame, themes: int = 20) -> tuple[DataFrame, list[str]]:
+    """The `theme_id` of each title that has a telling word, and the keywords of each theme.
+
+    Themes are found by spherical k-means on the TF-IDF weights of the words. Genres play no part.
+    """
+    titles, seen = materialize_measured(described_titles(trending), "overviews", count=F.count("*"))
+    unthemed = titles.limit(0).select("tmdb_id", F.lit(NO_THEME).alias("theme_id")), []
+    if seen["count"] * MAX_THEME_SHARE < MIN_THEME_TITLES:
+        return unthemed
+    words = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        minDF=MIN_THEME_TITLES,
+        maxDF=MAX_THEME_SHARE,
+        vocabSize=VOCABULARY_SIZE,
+    ).fit(titles)
+    if not words.vocabulary:
+        return unthemed
+    telling = words.transform(titles).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
+    weighted = IDF(inputCol="counts", outputCol="features").fit(telling).transform(telling)
+    kmeans = KMeans(k=themes, distanceMeasure="cosine", seed=SEED, solver="row", predictionCol="theme_id")
+    model = kmeans.fit(weighted)
+    keywords = _keywords(np.array(model.clusterCenters()), words.vocabulary)
+    return model.transform(weighted).select("tmdb_id", "theme_id"), keywords
 
 
 def theme_shares(trending: DataFrame, themes: int = 20) -> DataFrame:
     """Each theme's titles and share of popularity per day. Titles without a theme are counted under -1."""
-    assigned = assign_themes(trending, themes)
-    daily = (
+    assigned, keywords = assign_themes(trending, themes)
+    day_total = F.sum("total_popularity").over(Window.partitionBy("snapshot_date"))
+    return (
         daily_sightings(trending)
-        .join(assigned.select("tmdb_id", "theme_id"), "tmdb_id", "left")
+        .join(assigned, "tmdb_id", "left")
         .groupBy("snapshot_date", F.coalesce("theme_id", F.lit(NO_THEME)).alias("theme_id"))
         .agg(F.count("*").alias("title_count"), F.sum("popularity").alias("total_popularity"))
-    )
-    day_total = F.sum("total_popularity").over(Window.partitionBy("snapshot_date"))
-    return daily.join(F.broadcast(theme_keywords(assigned)), "theme_id", "left").select(
-        "snapshot_date",
-        "theme_id",
-        "keywords",
-        "title_count",
-        "total_popularity",
-        F.try_divide("total_popularity", day_total).alias("popularity_share"),
+        .select(
+            "snapshot_date",
+            "theme_id",
+            F.get(F.lit(keywords).cast("array<string>"), F.col("theme_id")).alias("keywords"),
+            "title_count",
+            "total_popularity",
+            F.try_divide("total_popularity", day_total).alias("popularity_share"),
+        )
     )

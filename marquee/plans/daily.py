@@ -30,7 +30,8 @@ WORKING_TABLES = (*schemas.RAW_TABLES, schemas.SNAPSHOT, *schemas.METRIC_TABLES)
 
 def create_tables(working: TableFolder) -> None:
     """Create those of the raw, snapshot and metric tables that are absent."""
-    for_each(working.spark, lambda spec: working.dated(spec).create(), WORKING_TABLES)
+    for spec in WORKING_TABLES:
+        working.dated(spec).create()
 
 
 def _load_ratings(landing: Landing, working: TableFolder, days: Collection[date]) -> Written:

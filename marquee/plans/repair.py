@@ -7,10 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from marquee.concurrency import for_each
-from marquee.metrics.jobs import ALL_METRICS, Metric, build_metric, build_metrics
+from marquee.metrics.jobs import ALL_METRICS, Metric, build_metrics
 from marquee.operators.calendar import shifted, spanned_days
-from marquee.schemas import SNAPSHOT
+from marquee.schemas import SNAPSHOT, TRENDING_TRACKER
 from marquee.snapshot.jobs import build_snapshot
 from marquee.snapshot.titles import RawLogs
 from marquee.sources.tables import TableFolder, Written
@@ -39,18 +38,15 @@ def refresh_metrics(
 ) -> dict[str, Written]:
     """Rebuild the metrics of the `changed` snapshot dates.
 
-    The day after a changed date was compared with the old snapshot, so it is rebuilt too in the tables
-    that look back and already hold it.
+    If the day after a changed date has been scored, it was compared with the old snapshot, so the metrics
+    that look back are rebuilt for it too.
     """
     written = build_metrics(working, snapshots, changed, metrics)
-    following = shifted(changed, 1) - set(changed)
-
-    def repair(metric: Metric) -> None:
-        stale = following.intersection(working.dated(metric.table).dates())
-        if stale:
-            written[metric.table.name] += build_metric(working, metric, snapshots, stale)
-
-    for_each(working.spark, repair, [metric for metric in metrics if metric.looks_back])
+    stale = shifted(changed, 1).intersection(working.dated(TRENDING_TRACKER).dates()) - set(changed)
+    if stale:
+        looking_back = [metric for metric in metrics if metric.looks_back]
+        for name, repaired in build_metrics(working, snapshots, stale, looking_back).items():
+            written[name] += repaired
     return written
 
 

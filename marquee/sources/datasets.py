@@ -1,5 +1,7 @@
 """Parquet input that the library reads but does not own."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
@@ -8,6 +10,8 @@ from marquee.functions.dates import utc_time
 from marquee.schemas import TITLE_HISTORY, TableSpec
 from marquee.sources import folders
 
+log = logging.getLogger(__name__)
+
 
 def dataset_path(data_dir: str, spec: TableSpec) -> str:
     """Where a data folder keeps a table: a file or folder named `<table>.parquet`."""
@@ -22,6 +26,7 @@ def read_dataset(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published snapshots of a data folder. Before the first publication there are no rows."""
     if not folders.exists(spark, dataset_path(data_dir, TITLE_HISTORY)):
+        log.warning("%s has no %s; reading it as empty", data_dir, TITLE_HISTORY.name)
         return no_rows(spark, TITLE_HISTORY)
     return read_dataset(spark, data_dir, TITLE_HISTORY)
 

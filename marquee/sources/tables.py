@@ -5,7 +5,8 @@ overwrite modes, so a write that loses an executor is retried and one that fails
 """
 
 import logging
-from collections.abc import Collection
+import secrets
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -82,9 +83,18 @@ class DatedTable:
         wanted = _typed(rows, self.spec).where(is_one_of(self.spec.date_column, days))
         with valid_keys(wanted, self.spec.key, self.spec.name) as checked:
             written = self._write(self._by_date(checked) if len(days) > 1 else checked, "overwrite")
-        for day in sorted(set(days) - set(written.dates)):
-            if folders.exists(self.spark, self._folder(day)):
-                self._overwrite_with_nothing(day)
+        self._clear(set(days) - set(written.dates))
+        return written
+
+    def replace_from(
+        self, source: "DatedTable", days: Collection[date], derive: Callable[[DataFrame], DataFrame]
+    ) -> Written:
+        """`replace` with the rows of a table that has the same key, to which `derive` only adds columns.
+
+        Those rows are checked and laid out by date already, so they are not shuffled again.
+        """
+        written = self._write(_typed(derive(source.read(days)), self.spec), "overwrite")
+        self._clear(set(days) - set(written.dates))
         return written
 
     def merge(self, stored: DataFrame, partitioned: bool = False) -> Written:
@@ -115,20 +125,25 @@ class DatedTable:
         writer = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(day).alias("dates")).write
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
+        else:
+            # Appends stage their files by attempt number. Under the default, always 0, this job would
+            # also commit the finished tasks of one that was killed.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode=mode, partitionBy=[day, *subfolders])
         measured = seen.get
         log.info("%s: wrote %d rows on %d dates", self.path, measured["rows"], len(measured["dates"]))
         return Written(measured["rows"], tuple(sorted(measured["dates"])))
 
-    def _overwrite_with_nothing(self, day: date) -> None:
-        # A dynamic overwrite skips dates without rows, so the partition has to be named.
-        reader = self.spark.read.schema(self.spec.ddl).option("partitionOverwriteMode", "static")
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({self.spec.date_column} = DATE'{day}') TABLE {{nothing}}",
-            table=reader.parquet(self.path),
-            nothing=no_rows(self.spark, self.spec).drop(self.spec.date_column),
-        )
-        log.info("%s: %s is now empty", self.path, day)
+    def _clear(self, days: Collection[date]) -> None:
+        # A dynamic overwrite skips dates without rows, so each is overwritten by name.
+        for day in sorted(day for day in days if folders.exists(self.spark, self._folder(day))):
+            reader = self.spark.read.schema(self.spec.ddl).option("partitionOverwriteMode", "static")
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({self.spec.date_column} = '{day}') TABLE {{nothing}}",
+                table=reader.parquet(self.path),
+                nothing=no_rows(self.spark, self.spec).drop(self.spec.date_column),
+            )
+            log.info("%s: %s is now empty", self.path, day)
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions.dates import day_of, hour_start
-from marquee.ingest.feed import Feed, parse_pages, pull_records, raw_trending_rows
+from marquee.ingest.feed import CHART_PAGES, Feed, parse_pages, pull_records, raw_trending_rows
 from marquee.operators.calendar import dates_of
 from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec
 from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming import pulls
-from marquee.streaming.runtime import checkpointed, upsert_into
+from marquee.streaming.runtime import BatchLog, checkpointed, upsert_into
 
 SIGHTINGS = TRENDING_LOG.only("ingested_at", "media_type", "tmdb_id", "title", "popularity", "raw_json")
 DETAILS = DETAILS_LOG.without("source", "budget", "genres", "networks")
@@ -60,7 +60,7 @@ def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) ->
             table.append(raw_trending_rows(unseen))
 
     released = (
-        parse_pages(pages, feed)
+        parse_pages(pages.where(F.col("page_no").between(1, CHART_PAGES)), feed)
         .withColumn("pulled_at", F.col("pulled_at").cast("string"))
         .groupBy("pull_id", "pulled_at")
         .applyInPandasWithState(
@@ -102,9 +102,11 @@ def enrich_sightings(tables: TableFolder, trending: DataFrame, details: DataFram
     sightings = _without_copies(trending.dropna(subset=identity), *identity, "title", "popularity")
     fetched = _without_copies(details.dropna(subset=identity), *identity, "imdb_id", "runtime", "revenue")
     pairs = sightings.join(fetched, ["ingested_at", *identity])
-    return (
-        checkpointed(pairs.withColumn("ingest_date", day_of("ingested_at")), tables, ENRICHED_SIGHTINGS.name)
-        .format("parquet")
-        .partitionBy("ingest_date")
-        .option("path", tables.dated(ENRICHED_SIGHTINGS).path)
-    )
+    dated = pairs.withColumn("ingest_date", day_of("ingested_at"))
+    table = BatchLog.of(tables, ENRICHED_SIGHTINGS)
+    return checkpointed(dated, tables, ENRICHED_SIGHTINGS.name).foreachBatch(table.record)
+
+
+def read_enriched(tables: TableFolder) -> DataFrame:
+    """The pairs that `enrich_sightings` has stored so far."""
+    return BatchLog.of(tables, ENRICHED_SIGHTINGS).read().drop("ingest_date", "batch_id")

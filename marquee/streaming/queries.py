@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.schemas import GENRE_PERFORMANCE, RAW_TRENDING, SNAPSHOT
 from marquee.sources.replay import replay_arrivals
 from marquee.sources.tables import TableFolder
-from marquee.streaming.feed import ENRICHED_SIGHTINGS, FEED_HEALTH
+from marquee.streaming.feed import FEED_HEALTH, read_enriched
 from marquee.streaming.jobs import STREAM_JOBS
 from marquee.streaming.runtime import drain
 from marquee.streaming.sessions import read_sessions
@@ -35,7 +35,7 @@ def stream_hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting with the details that its run fetched."""
-    return _replayed(spark, data_dir, "enrichment").dated(ENRICHED_SIGHTINGS).read().drop("ingest_date")
+    return read_enriched(_replayed(spark, data_dir, "enrichment"))
 
 
 def stream_silver_titles(spark: SparkSession, data_dir: str) -> DataFrame:

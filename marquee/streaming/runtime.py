@@ -60,11 +60,12 @@ class BatchLog(DatedTable):
 
 
 def upsert_into(tables: TableFolder, spec: TableSpec) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` sink that inserts and updates rows by key, rewriting only the dates they are on."""
+    """A `foreachBatch` sink that upserts aggregates by key, rewriting only the dates they are on."""
     log, table = BatchLog.of(tables, spec), tables.dated(spec)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        days = log.record(changes, batch_id)
+        # Spark does not rebalance a stateful batch, and a date's few aggregates belong in one file.
+        days = log.record(changes.repartition(spec.date_column), batch_id)
         if days:
             table.replace(log.current(days), days)
 

@@ -37,10 +37,14 @@ def test_pages_are_read_in_order_up_to_the_first_that_ends_the_pull(spark):
 
 def test_failed_pulls_are_reported_and_yield_nothing(spark, working):
     pages = [*full_pages(1, 1, 3), page(2, 1, body=None), *full_pages(3, 1), page(3, 2, body='{"results": [')]
-    written = jobs.load_trending(working, pulls_of(spark, [*pages, page(4, 1, [record(1)])]))
-    assert written == Written(1, (day(),), rejected=3)
-    failures = values(working.dated(schemas.FAILED_PULLS).read(), "pull_id", "page_no", "reason")
-    assert failures == [(1, 2, "missing_page"), (2, 1, "null_page"), (3, 2, "unparsable_page")]
+    pages += [*full_pages(4, 6), page(5, 1, [record(1)])]
+    assert jobs.load_trending(working, pulls_of(spark, pages)) == Written(1, (day(),), rejected=4)
+    assert values(working.dated(schemas.FAILED_PULLS).read(), "pull_id", "page_no", "reason") == [
+        (1, 2, "missing_page"),
+        (2, 1, "null_page"),
+        (3, 2, "unparsable_page"),
+        (4, 1, "missing_page"),
+    ]
 
 
 def test_movies_and_shows_get_one_shape_and_keep_their_whole_record(spark, working):

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from marquee import schemas
-from marquee.streaming.feed import ENRICHED_SIGHTINGS, FEED_HEALTH
+from marquee.streaming.feed import FEED_HEALTH, read_enriched
 from marquee.streaming.jobs import STREAM_JOBS
 from marquee.streaming.runtime import drain
 from marquee.streaming.sessions import read_sessions
@@ -103,7 +103,7 @@ def test_each_pair_is_appended_once_whichever_side_comes_first(deliver, working)
     sightings = [sighting(1), sighting(2), sighting(2, title="Renamed"), sighting(2, media_type="tv")]
     details = [detail(1, runtime=1), detail(1, at(1), runtime=9), detail(2, runtime=2)]
     deliver("enrichment", sightings, details)
-    pairs = values(working.dated(ENRICHED_SIGHTINGS).read(), "title", "runtime")
+    pairs = values(read_enriched(working), "title", "runtime")
     assert pairs == [("Renamed", 2), ("Title 1", 1), ("Title 2", 2)]
 
 

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from marquee.operators.keys import KeyViolationError, key_violations
-from marquee.schemas import CURRENT_RATINGS, SNAPSHOT
+from marquee.schemas import CURRENT_RATINGS, RATINGS_LOG, RAW_RATINGS, SNAPSHOT
 from marquee.sources.scratch import scratch_path
 from marquee.sources.tables import SCHEMA_FILE, Written
-from tests.rows import course, day, history, title
-from tests.support import frame, values
+from tests.rows import course, day, history, rating, title
+from tests.support import frame, values, write_parquet
 
 KEY = ("snapshot_date", "tmdb_id")
 
@@ -58,6 +58,14 @@ def test_bad_keys_are_refused_before_any_date_changes(spark, table, bad):
     assert sorted(table.read().inputFiles()) == before
 
 
+def test_append_does_not_commit_what_a_killed_job_left_behind(spark, working):
+    table = working.dated(RAW_RATINGS)
+    leftover = f"{table.path}/_temporary/0/task_202401150000_0001_m_000000/ingest_date={day()}/part.parquet"
+    write_parquet(leftover, RATINGS_LOG, [rating("tt1", 7.0)])
+    table.append(frame(spark, RAW_RATINGS, [{**rating("tt1", 7.0), "ingest_date": day()}]))
+    assert values(table.read(), "tconst") == ["tt1"]
+
+
 def test_reading_a_date_lists_no_other(table):
     assert {Path(name).parent.name for name in table.read([day(1), day(9)]).inputFiles()} == {
         f"snapshot_date={day(1)}"
