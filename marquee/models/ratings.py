@@ -35,7 +35,7 @@ def _features() -> list[Column]:
 
 
 def estimate_ratings(snapshots: DataFrame) -> DataFrame:
-    """A rating for each unrated movie and show, and for a held-out fifth of the rated ones to judge it by."""
+    """A rating for each unrated movie and show, and for a held-out fifth of the rated ones to check it by."""
     genres = distinct_names(F.col("genres"))
     slots = F.transform(genres, lambda name: F.pmod(F.hash(name), F.lit(GENRE_SLOTS)))
     titles = latest_title_rows(snapshots).where(is_movie_or_show())

@@ -1,4 +1,7 @@
-"""The per-task part of the neighbour search: cutting space into boxes, and searching those within reach."""
+"""The per-task part of the neighbour search: cutting space into boxes, and searching those within reach.
+
+A `reach` is always a squared distance.
+"""
 
 import sys
 from collections.abc import Iterator
@@ -15,14 +18,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BOX_SIZE = 128
 QUERY_CHUNK = 50_000
 
+# A reach that no distance is within, which keeps a point to its own box.
+HOME_ONLY = -1.0
+
 
 class Cut(NamedTuple):
     """A box cut in two along an axis. A side that is not cut further is the array of its points' rows."""
 
     axis: int
     at: float
-    lower: "Cut | np.ndarray"
-    upper: "Cut | np.ndarray"
+    lower: "Boxes"
+    upper: "Boxes"
+
+
+Boxes = Cut | np.ndarray
 
 
 def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -30,7 +39,7 @@ def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1 if len(rows) else 0)
 
 
-def cut_into_boxes(vectors: np.ndarray, rows: np.ndarray | None = None) -> Cut | np.ndarray:
+def cut_into_boxes(vectors: np.ndarray, rows: np.ndarray | None = None) -> Boxes:
     """Halve the points along their widest axis until no box holds more than `BOX_SIZE` different ones."""
     rows = np.arange(len(vectors)) if rows is None else rows
     if len(rows) <= BOX_SIZE or not (widths := np.ptp(vectors[rows], axis=0)).any():
@@ -42,9 +51,10 @@ def cut_into_boxes(vectors: np.ndarray, rows: np.ndarray | None = None) -> Cut |
     return Cut(axis, at, cut_into_boxes(vectors, lower), cut_into_boxes(vectors, upper))
 
 
-def _visits(boxes: Cut | np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
-    """Each box with the rows of `vectors` that lie in it or within the squared distance `reach` of it."""
-    pending = [(boxes, np.arange(len(vectors)), np.zeros_like(vectors))]
+def _visits(boxes: Boxes, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each box with the rows of `vectors` that lie in it or within `reach` of it."""
+    # `gaps` holds each row's squared distance to the box, axis by axis.
+    pending = [(boxes, np.arange(len(vectors)), np.zeros(vectors.shape[::-1]))]
     while pending:
         box, rows, gaps = pending.pop()
         if isinstance(box, np.ndarray):
@@ -53,47 +63,58 @@ def _visits(boxes: Cut | np.ndarray, vectors: np.ndarray, reach: np.ndarray) ->
         offset = vectors[rows, box.axis] - box.at
         for side, inside in ((box.lower, offset <= 0), (box.upper, offset > 0)):
             widened = gaps.copy()
-            widened[~inside, box.axis] = offset[~inside] ** 2
-            going = inside | (sum(widened.T) <= reach[rows])
-            if going.any():
-                pending.append((side, rows[going], widened[going]))
+            widened[box.axis] = np.where(inside, gaps[box.axis], offset**2)
+            going = np.flatnonzero(inside | (sum(widened) <= reach[rows]))
+            if len(going):
+                pending.append((side, rows[going], widened.take(going, axis=1)))
 
 
-def send_to_cells(cells: Cut | np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for its own `cell` and for every other within its `reach`, a squared distance."""
+def send_to_cells(cells: Boxes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for its own `cell` and for every other within its `reach`."""
     for batch in batches:
         boxes, rows = zip(*_visits(cells, vectors_of(batch), batch["reach"].to_numpy()))
-        names = np.repeat([box.max(initial=0) for box in boxes], list(map(len, rows)))
-        yield batch.take(np.concatenate(rows)).append_column("cell", pa.array(names))
+        numbers = np.repeat([box.max(initial=0) for box in boxes], list(map(len, rows)))
+        yield batch.take(np.concatenate(rows)).append_column("cell", pa.array(numbers))
+
 
+def _squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    total, part = np.zeros((2, len(some), len(others)))
+    for one, other in zip(some.T, np.ascontiguousarray(others.T)):
+        total += np.square(np.subtract(one[:, None], other, out=part), out=part)
+    return total
 
-def _nearest(points: np.ndarray, ids: np.ndarray, boxes, queries: pa.RecordBatch, count: int) -> pa.Array:
+
+def _nearest(boxes: Boxes, points: pa.Table, queries: pa.RecordBatch, count: int) -> pa.ListArray:
+    """For each query, its `count` nearest points within reach, as (squared distance, id)."""
+    vectors, ids = vectors_of(points), points["id"].to_numpy()
     wanted, reach = vectors_of(queries), queries["reach"].to_numpy().copy()
 
-    def hits(box: np.ndarray, rows: np.ndarray) -> tuple:
-        squared = sum((one[:, None] - other) ** 2 for one, other in zip(wanted[rows].T, points[box].T))
-        crowded = (squared <= reach[rows, None]).sum(axis=1) > count
+    def look_into(box: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs within reach, after shrinking the reach of queries that find more than enough here."""
+        squared = _squared_distances(wanted[rows], vectors[box])
+        crowded = np.count_nonzero(squared <= reach[rows, None], axis=1) > count
         if crowded.any():
             reach[rows[crowded]] = np.partition(squared[crowded], count - 1, axis=1)[:, count - 1]
-        query, point = np.nonzero(squared <= reach[rows, None])
+        query, point = np.divmod(np.flatnonzero(squared <= reach[rows, None]), len(box))
         return rows[query], squared[query, point], ids[box[point]]
 
-    # A first look at its own box shrinks each query's reach, so that it has few other boxes to visit.
-    for home in _visits(boxes, wanted, np.full(len(wanted), -1.0)):
-        hits(*home)
-    per_box = [hits(*visit) for visit in _visits(boxes, wanted, reach)]
-    query, squared, found = map(np.concatenate, zip(*per_box))
+    # A first look into its own box leaves each query few other boxes to visit.
+    for box, rows in _visits(boxes, wanted, np.full(len(wanted), HOME_ONLY)):
+        look_into(box, rows)
+    pairs = [look_into(box, rows) for box, rows in _visits(boxes, wanted, reach)]
+
+    query, squared, found = map(np.concatenate, zip(*pairs))
     order = np.lexsort((found, squared, query))
-    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
+    place_in_query = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    kept = order[place_in_query < count]
     entries = pa.StructArray.from_arrays([squared[kept], found[kept]], ["squared", "neighbour"])
     return pa.ListArray.from_arrays(np.searchsorted(query[kept], np.arange(len(wanted) + 1)), entries)
 
 
 def search_cell(points: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     """Add to `queries` the `count` nearest of `points` that are within their `reach`, as the list `found`."""
-    vectors, ids = vectors_of(points), points["id"].to_numpy()
-    boxes = cut_into_boxes(vectors)
+    boxes = cut_into_boxes(vectors_of(points))
     chunks = queries.combine_chunks().to_batches(QUERY_CHUNK)
+    found = [_nearest(boxes, points, chunk, count) for chunk in chunks if len(chunk)]
     entry = pa.struct([("squared", pa.float64()), ("neighbour", pa.int64())])
-    found = [_nearest(vectors, ids, boxes, chunk, count) for chunk in chunks if len(chunk)]
     return queries.append_column("found", pa.chunked_array(found, pa.list_(entry)))

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.box_search import BOX_SIZE, cut_into_boxes, search_cell, send_to_cells, vectors_of
+from marquee.operators import box_search
 from marquee.operators.joins import lookup
 from marquee.operators.ranking import top_per_group
 from marquee.sources.scratch import materialize, materialize_measured
@@ -21,8 +21,12 @@ from marquee.sources.scratch import materialize, materialize_measured
 MIN_CELL_POINTS = 1_000
 TARGET_CELL_POINTS = 200_000
 
-# Cell borders come from a sample of `BOX_SIZE` points per cell, which this bounds. They affect only speed.
+# Cell borders come from a sample, which these bound. They affect only the speed, never the result.
 MAX_CELLS = 16_384
+SAMPLE_PER_CELL = box_search.BOX_SIZE * 3 // 4
+
+# Cells are hashed to tasks; with spare tasks few of them have to share one.
+TASKS_PER_CELL = 4
 
 _QUERY = "id bigint, vector array<double>, reach double"
 _ANSWER = f"{_QUERY}, cell bigint, found array<struct<squared:double,neighbour:bigint>>"
@@ -35,16 +39,18 @@ def _nearest_to_each_vector(points: DataFrame, count: int) -> DataFrame:
     sites, seen = materialize_measured(firsts, "sites", size=F.count("*"))
     size, partitions = seen["size"], int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell_count = min(max(1, min(size // MIN_CELL_POINTS, partitions), size // TARGET_CELL_POINTS), MAX_CELLS)
-    sample = sites.sample(min(1.0, 0.75 * BOX_SIZE * cell_count / max(size, 1)), seed=0)
-    send = partial(send_to_cells, cut_into_boxes(vectors_of(sample.toArrow())))
+    sample = sites.sample(min(1.0, SAMPLE_PER_CELL * cell_count / max(size, 1)), seed=0)
+    cells = box_search.cut_into_boxes(box_search.vectors_of(sample.toArrow()))
+    send, search = partial(box_search.send_to_cells, cells), partial(box_search.search_cell, count=count)
+    tasks = TASKS_PER_CELL * cell_count
 
     at_home = materialize(
-        sites.withColumn("reach", F.lit(-1.0))
+        sites.withColumn("reach", F.lit(box_search.HOME_ONLY))
         .mapInArrow(send, f"{_QUERY}, cell bigint")
         .withColumn("reach", F.lit(math.inf))
-        .repartition(cell_count, "cell")
+        .repartition(tasks, "cell")
         .groupBy("cell")
-        .applyInArrow(lambda cell: search_cell(cell, cell, count), _ANSWER),
+        .applyInArrow(lambda cell: search(cell, cell), _ANSWER),
         "home-neighbours",
     )
     reach = F.coalesce(F.get("found", count - 1)["squared"], F.lit(math.inf))
@@ -56,10 +62,10 @@ def _nearest_to_each_vector(points: DataFrame, count: int) -> DataFrame:
     )
     residents = at_home.select("cell", "id", "vector")
     abroad = (
-        residents.repartition(cell_count, "cell")
+        residents.repartition(tasks, "cell")
         .groupBy("cell")
-        .cogroup(visitors.repartition(cell_count, "cell").groupBy("cell"))
-        .applyInArrow(lambda cell, guests: search_cell(cell, guests, count), _ANSWER)
+        .cogroup(visitors.repartition(tasks, "cell").groupBy("cell"))
+        .applyInArrow(lambda cell, guests: search(cell, guests), _ANSWER)
     )
     candidates = at_home.unionByName(abroad).select("vector", F.explode("found").alias("candidate"))
     nearest = F.slice(F.sort_array(F.collect_set("candidate")), 1, count)

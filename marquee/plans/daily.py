@@ -88,14 +88,18 @@ def run_daily_refresh(
     )
 
     report[schemas.SNAPSHOT.name] = build_snapshot(snapshots, stored_logs(working, days), days)
-    publish(working, published, [schemas.SNAPSHOT], days)
 
     metrics = ALL_METRICS[: names.index(stop_after) + 1] if stop_after else ALL_METRICS
-    report |= refresh_metrics(working, snapshots.read(with_neighbours(days)), days, metrics)
+    scored, _ = together(
+        working.spark,
+        lambda: refresh_metrics(working, snapshots.read(with_neighbours(days)), days, metrics),
+        lambda: publish(working, published, [schemas.SNAPSHOT], days),
+    )
+    report |= scored
     if stop_after:
         log.warning("the run for %s stopped after %s; start it again to finish", run_date, stop_after)
         return report
 
-    publish(working, published, schemas.METRIC_TABLES, {day for name in names for day in report[name].dates})
+    publish(working, published, schemas.METRIC_TABLES, sum(scored.values(), Written()).dates)
     log.info("refreshed %s: %s", run_date, {name: written.rows for name, written in report.items()})
     return report

@@ -1,12 +1,18 @@
 """Folder operations through Hadoop's file system API, so that every path Spark can read works here."""
 
+import re
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,8 +27,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    # Fetched from the JVM as one text, `{path,path}`: asking for thousands of entries in turn takes seconds.
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(re.findall(f"/{column}=([^/,}}]+)[,}}]", listing))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

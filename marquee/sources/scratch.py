@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -23,11 +23,11 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under `spark.checkpoint.dir` that nothing else uses.
+    """A path under `spark.checkpoint.dir` that nothing else uses, in a folder named for the application.
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    return f"{_scratch_root(spark)}/marquee/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/marquee/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -61,15 +61,12 @@ class DatedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows on `days`, or all rows. A table that does not exist yet has none."""
-        if days is None:
-            wanted = [self.path]
-        else:
-            wanted = [self._folder(day) for day in sorted(set(days))]
-        present = [path for path in wanted if folders.exists(self.spark, path)]
+        present = [day for day in self.dates() if days is None or day in days]
         if not present:
             return no_rows(self.spark, self.spec)
+        paths = [self.path] if days is None else [self._folder(day) for day in present]
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.path)
-        return reader.parquet(*present).select(*self.spec.columns)
+        return reader.parquet(*paths).selectExpr(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> Written:
         """Add `rows` to a keyless table and leave stored ones untouched. No rows, no files."""
@@ -134,9 +131,9 @@ class DatedTable:
         log.info("%s: wrote %d rows on %d dates", self.path, measured["rows"], len(measured["dates"]))
         return Written(measured["rows"], tuple(sorted(measured["dates"])))
 
-    def _clear(self, days: Collection[date]) -> None:
+    def _clear(self, days: set[date]) -> None:
         # A dynamic overwrite skips dates without rows, so each is overwritten by name.
-        for day in sorted(day for day in days if folders.exists(self.spark, self._folder(day))):
+        for day in sorted(days.intersection(self.dates())):
             reader = self.spark.read.schema(self.spec.ddl).option("partitionOverwriteMode", "static")
             self.spark.sql(
                 f"INSERT OVERWRITE {{table}} PARTITION ({self.spec.date_column} = '{day}') TABLE {{nothing}}",

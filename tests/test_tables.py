@@ -91,13 +91,13 @@ def test_rows_that_differ_only_in_which_column_is_null_conflict(spark):
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_path(session, "x").startswith("hdfs:///shared/marquee/x-")
+    assert scratch_path(session, "x").startswith("hdfs:///shared/marquee/app-1/x-")
 
 
 def test_cluster_without_a_shared_folder_is_refused():
