@@ -8,11 +8,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee.functions.dates import day_of, hour_start
 from marquee.ingest.feed import CHART_PAGES, Feed, parse_pages, pull_records, raw_trending_rows
 from marquee.operators.calendar import dates_of
-from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec
+from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec, by_ingest_date
 from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming import pulls
-from marquee.streaming.runtime import BatchLog, checkpointed, upsert_into
+from marquee.streaming.runtime import STREAM_NO, BatchLog, checkpointed, combined, separated
 
 SIGHTINGS = TRENDING_LOG.only("ingested_at", "media_type", "tmdb_id", "title", "popularity", "raw_json")
 DETAILS = DETAILS_LOG.without("source", "budget", "genres", "networks")
@@ -71,40 +71,61 @@ def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) ->
     return checkpointed(released, tables, RAW_TRENDING.name).foreachBatch(append_new_records)
 
 
-def _without_copies(raw: DataFrame, *columns: str) -> DataFrame:
-    """`columns` of each raw row once, however far apart its copies arrive. Only a digest is remembered."""
-    digest = F.unhex(F.sha2("raw_json", 256)).alias("digest")
-    narrow = raw.select("ingested_at", digest, *columns)
-    return narrow.dropDuplicates(["ingested_at", "digest"]).drop("digest")
+def _digest_log(tables: TableFolder, name: str, columns: dict[str, str]) -> BatchLog:
+    """A log of raw rows in which a digest stands in for the record's text."""
+    spec = by_ingest_date(name, {**columns, "digest": "binary"})
+    return BatchLog.of(tables, spec.without("raw_json"))
 
 
-def watch_health(tables: TableFolder, trending: DataFrame) -> DataStreamWriter:
-    """Keep a table of the feed's volume and defects per hour. A late row counts in its own hour."""
-    hours = (
-        _without_copies(trending, "tmdb_id", "title", "popularity")
-        .groupBy(hour_start("ingested_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("sightings"),
-            F.count_if(F.zeroifnull("tmdb_id") == 0).alias("no_id"),
-            F.count_if(F.isnull("title")).alias("no_title"),
-            F.count_if(F.isnull("popularity")).alias("no_popularity"),
-            F.max("popularity").alias("max_popularity"),
-        )
-        .withColumn("ingest_date", day_of("hour_start"))
+def _digested(raw: DataFrame) -> DataFrame:
+    """Raw rows for a digest log. Copies fold together inside each task, however many there are."""
+    stamps = {"digest": F.unhex(F.sha2("raw_json", 256)), "ingest_date": day_of("ingested_at")}
+    return raw.withColumns(stamps).drop("raw_json").distinct()
+
+
+def _first_arrivals(logged: DataFrame) -> DataFrame:
+    """Each logged row once, with the `batch_id` that first brought it."""
+    return logged.groupBy(*logged.drop("batch_id").columns).agg(F.min("batch_id").alias("batch_id"))
+
+
+def hourly_health(sightings: DataFrame) -> DataFrame:
+    """The number of sightings per clock hour, how many lack an id, title or popularity, and the peak."""
+    return sightings.groupBy("ingest_date", hour_start("ingested_at").alias("hour_start")).agg(
+        F.count("*").alias("sightings"),
+        F.count_if(F.zeroifnull("tmdb_id") == 0).alias("no_id"),
+        F.count_if(F.isnull("title")).alias("no_title"),
+        F.count_if(F.isnull("popularity")).alias("no_popularity"),
+        F.max("popularity").alias("max_popularity"),
     )
-    writer = checkpointed(hours, tables, FEED_HEALTH.name)
-    return writer.outputMode("update").foreachBatch(upsert_into(tables, FEED_HEALTH))
+
+
+def watch_health(tables: TableFolder, trending: DataFrame) -> DataStreamWriter:
+    """Keep a table of the feed's hourly health. Copies count once, and a late row in its own hour."""
+    seen = _digest_log(tables, "health_sightings", SIGHTINGS.columns)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = seen.record(_digested(batch), batch_id)
+        tables.dated(FEED_HEALTH).replace(hourly_health(_first_arrivals(seen.read(days))), days)
+
+    return checkpointed(trending, tables, FEED_HEALTH.name).foreachBatch(apply)
 
 
 def enrich_sightings(tables: TableFolder, trending: DataFrame, details: DataFrame) -> DataStreamWriter:
-    """Append each sighting with the details that its run fetched, whichever of the two arrives first."""
-    identity = ["media_type", "tmdb_id"]
-    sightings = _without_copies(trending.dropna(subset=identity), *identity, "title", "popularity")
-    fetched = _without_copies(details.dropna(subset=identity), *identity, "imdb_id", "runtime", "revenue")
-    pairs = sightings.join(fetched, ["ingested_at", *identity])
-    dated = pairs.withColumn("ingest_date", day_of("ingested_at"))
-    table = BatchLog.of(tables, ENRICHED_SIGHTINGS)
-    return checkpointed(dated, tables, ENRICHED_SIGHTINGS.name).foreachBatch(table.record)
+    """Append each sighting with the details that its run fetched, in the batch that brings the later one."""
+    key = ["tmdb_id", "media_type", "ingested_at", "ingest_date"]
+    seen = _digest_log(tables, "enrichment_rows", {**SIGHTINGS.columns, **DETAILS.columns, STREAM_NO: "int"})
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = seen.record(_digested(batch), batch_id)
+        sightings, fetched = separated(_first_arrivals(seen.read(days)), 2)
+        pairs = sightings.select(*key, "title", "popularity", F.col("batch_id").alias("sighted_in")).join(
+            fetched.select(*key, "imdb_id", "runtime", "revenue", F.col("batch_id").alias("fetched_in")), key
+        )
+        completed = pairs.where(F.greatest("sighted_in", "fetched_in") == batch_id)
+        BatchLog.of(tables, ENRICHED_SIGHTINGS).record(completed, batch_id)
+
+    joinable = combined(trending, details).dropna(subset=["tmdb_id", "media_type"])
+    return checkpointed(joinable, tables, ENRICHED_SIGHTINGS.name).foreachBatch(apply)
 
 
 def read_enriched(tables: TableFolder) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from marquee.sources.tables import DatedTable, TableFolder
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+STREAM_NO = "stream_no"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """The Parquet files that arrive anywhere below `<inbox>/<table>`, as a stream with a declared schema."""
@@ -23,6 +26,17 @@ def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame
     return reader.options(**options, maxFileAge="36500d").parquet(f"{inbox}/{spec.name}")
 
 
+def combined(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a job over them has a single sequence of batches and cannot race."""
+    numbered = (stream.withColumn(STREAM_NO, F.lit(number)) for number, stream in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+
+
+def separated(rows: DataFrame, count: int) -> list[DataFrame]:
+    """The rows that came from each of `count` combined streams."""
+    return [rows.where(F.col(STREAM_NO) == number) for number in range(count)]
+
+
 def checkpointed(rows: DataFrame, tables: TableFolder, name: str) -> DataStreamWriter:
     """A writer for `rows` that keeps its progress and state in the table folder, under `name`."""
     return rows.writeStream.option("checkpointLocation", f"{tables.path}/checkpoints/{name}")

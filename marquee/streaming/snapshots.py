@@ -1,8 +1,4 @@
-"""Streams that keep the daily snapshot and its metrics current, by the same rules as the batch jobs.
-
-The winning row per title and day is kept in date-partitioned logs rather than in the state store. It could
-never be evicted from there, whereas a log costs nothing for the days that a batch does not touch.
-"""
+"""Streams that keep the daily snapshot and its metrics current, by the same rules as the batch jobs."""
 
 from datetime import date
 
@@ -23,7 +19,7 @@ from marquee.snapshot.jobs import build_snapshot
 from marquee.snapshot.titles import RawLogs, daily_sightings, newest_per_day
 from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
-from marquee.streaming.runtime import BatchLog, checkpointed, upsert_into
+from marquee.streaming.runtime import BatchLog, checkpointed, combined, separated, upsert_into
 
 SIGHTINGS = schemas.TRENDING_LOG.without("source", "original_title", "overview", "genre_ids")
 DETAILS = schemas.DETAILS_LOG.without("source", "media_type")
@@ -55,24 +51,20 @@ def maintain_snapshot(
         return dates_of(lookup(details_log.read(days), rated_ids, ["imdb_id"], "left_semi"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sightings, fetched, load = (batch.where(F.col("stream") == number) for number in range(3))
-        with cached(batch):
-            sighted, detailed, rated = together(
-                tables.spark,
-                lambda: sightings_log.record(newest_per_day(sightings), batch_id),
-                lambda: details_log.record(newest_per_day(fetched), batch_id),
-                lambda: None if load.isEmpty() else merge_load(current_ratings, load),
-            )
-            days = sighted | detailed
-            if rated:
-                days.update(days_showing(load, set(details_log.dates()) - days))
+        sightings, fetched, load = separated(batch, 3)
+        sighted, detailed, rated = together(
+            tables.spark,
+            lambda: sightings_log.record(newest_per_day(sightings), batch_id),
+            lambda: details_log.record(newest_per_day(fetched), batch_id),
+            lambda: None if load.isEmpty() else merge_load(current_ratings, load),
+        )
+        days = sighted | detailed
+        if rated:
+            days.update(days_showing(load, set(details_log.dates()) - days))
         logs = RawLogs(sightings_log.read(days), details_log.read(days), current_ratings.read())
         build_snapshot(tables.dated(schemas.SNAPSHOT), logs, days)
 
-    # One query over all three streams has one sequence of batches, so no two rebuilds can race.
-    arrivals = trending.withColumn("stream", F.lit(0))
-    for number, stream in enumerate((details, ratings), 1):
-        arrivals = arrivals.unionByName(stream.withColumn("stream", F.lit(number)), allowMissingColumns=True)
+    arrivals = combined(trending, details, ratings)
     return checkpointed(arrivals, tables, schemas.SNAPSHOT.name).foreachBatch(apply)
 
 
