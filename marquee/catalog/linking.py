@@ -68,12 +68,26 @@ def match_by_name(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(*sources: DataFrame) -> DataFrame:
-    """Group the movies and shows of `sources` that shared an external id, directly or through a chain.
+def _roots_of_linked(entries: DataFrame) -> DataFrame:
+    """The `root` of each `entry` that shares an `imdb_id` with another.
 
-    Entries with one external id are tied to the smallest of them rather than to each other, so an id
-    shared by very many entries adds one link for each.
+    The holders of an id are tied to the smallest of them, its anchor, rather than to each other. Only
+    entries with several anchors join groups, so the iterations never carry the many holders of one id.
     """
+    shared_ids = (
+        entries.groupBy("imdb_id")
+        .agg(F.min("entry").alias("anchor"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    ties = materialize(lookup(entries, shared_ids, ["imdb_id"], "inner").select("entry", "anchor"), "ties")
+    smallest_anchors = ties.groupBy("entry").agg(F.min("anchor").alias("node"))
+    joined_groups = connected_components(lookup(ties, smallest_anchors, ["entry"]), "anchor", "node")
+    rooted = lookup(smallest_anchors, joined_groups, ["node"])
+    return rooted.select("entry", F.coalesce("root", "node").alias("root"))
+
+
+def identity_clusters(*sources: DataFrame) -> DataFrame:
+    """Group the movies and shows of `sources` that shared an external id, directly or through a chain."""
     mentioned = [
         source.where(is_movie_or_show() & F.col("tmdb_id").isNotNull()).select(
             "tmdb_id", "media_type", F.nullif("imdb_id", F.lit("")).alias("imdb_id")
@@ -81,18 +95,13 @@ def identity_clusters(*sources: DataFrame) -> DataFrame:
         for source in sources
     ]
     distinct = materialize(reduce(DataFrame.unionByName, mentioned).distinct(), "external-ids")
-    entries = distinct.select(F.struct("tmdb_id", "media_type").alias("node"), "imdb_id")
-    shared_ids = (
-        entries.groupBy("imdb_id")
-        .agg(F.min("node").alias("first"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    followers = connected_components(lookup(entries, shared_ids, ["imdb_id"], "inner"), "node", "first")
-    sizes = followers.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
-    placed = lookup(entries.select("node").distinct(), followers, ["node"])
-    return lookup(placed.withColumn("root", F.coalesce("root", "node")), sizes, ["root"]).select(
-        "node.media_type",
-        "node.tmdb_id",
+    entries = distinct.select(F.struct("tmdb_id", "media_type").alias("entry"), "imdb_id")
+    linked = _roots_of_linked(entries)
+    sizes = linked.groupBy("root").agg(F.count("*").alias("cluster_size"))
+    placed = lookup(entries.select("entry").distinct(), linked, ["entry"])
+    return lookup(placed.withColumn("root", F.coalesce("root", "entry")), sizes, ["root"]).select(
+        "entry.media_type",
+        "entry.tmdb_id",
         F.col("root.media_type").alias("root_media_type"),
         F.col("root.tmdb_id").alias("root_tmdb_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

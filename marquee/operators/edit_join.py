@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shuffle_partitions
+
 MAX_EDITS = 2
 SEGMENTS = 5
 
@@ -46,8 +48,10 @@ def _signed(names: DataFrame, patterns: Column, block: Sequence[str]) -> DataFra
     middle = F.substr(name, cut(first + 1) + shift + 1, cut(second) - cut(first + 1))
     tail = F.right(name, length - cut(second + 1))
     signature = F.xxhash64(*block, "edits", first, second, length, head, middle, tail)
+    # Spark would size these tasks by the names going in, not by the many more signatures coming out.
     return (
-        names.withColumn("length", F.length(name))
+        names.repartition(shuffle_partitions(names.sparkSession))
+        .withColumn("length", F.length(name))
         .select("*", F.inline(patterns).alias("edits", "first", "second", "shift", "growth"))
         .select(*names.columns, signature.alias("signature"))
     )

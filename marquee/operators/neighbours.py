@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.operators import box_search
 from marquee.operators.joins import lookup
 from marquee.operators.ranking import top_per_group
+from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize, materialize_measured
 
 # Larger cells send fewer points across borders, so there are only as many as parallelism and memory need.
@@ -37,7 +38,7 @@ def _nearest_to_each_vector(points: DataFrame, count: int) -> DataFrame:
     # Of many points on one spot only the first few can be anyone's neighbours, so no spot overloads a cell.
     firsts = top_per_group(points, ["vector"], ["id"], count).select("id", "vector")
     sites, seen = materialize_measured(firsts, "sites", size=F.count("*"))
-    size, partitions = seen["size"], int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size, partitions = seen["size"], shuffle_partitions(points.sparkSession)
     cell_count = min(max(1, min(size // MIN_CELL_POINTS, partitions), size // TARGET_CELL_POINTS), MAX_CELLS)
     sample = sites.sample(min(1.0, SAMPLE_PER_CELL * cell_count / max(size, 1)), seed=0)
     cells = box_search.cut_into_boxes(box_search.vectors_of(sample.toArrow()))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
+from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
 BANDS_PER_PARTITION = 4
@@ -32,8 +33,7 @@ def _with_bands(rows: DataFrame, value: str) -> DataFrame:
     Bands are cut at quantiles. A frequent value is bound to be a cut, and gets a band to itself; since
     all its rows tie, they need not meet and are spread over slices.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = min(BANDS_PER_PARTITION * partitions, MAX_BANDS)
+    bands = min(BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BANDS)
     # Adding zero turns -0.0 into 0.0, which the bucket search would otherwise tell apart.
     valued = rows.withColumn("_value", F.col(value).cast("double") + 0.0)
     quantiles = valued.approxQuantile("_value", [step / bands for step in range(1, bands)], 0.25 / bands)

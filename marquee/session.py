@@ -1,4 +1,4 @@
-"""The Spark session of the command line."""
+"""The Spark session: how the command line builds it, and what operators read from it."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -22,6 +22,11 @@ DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session as it is, or a new one with `settings`.
 

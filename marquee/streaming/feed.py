@@ -59,8 +59,9 @@ def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) ->
             unseen = pull_records(batch).join(stored, list(FEED_POSITION), "left_anti")
             table.append(raw_trending_rows(unseen))
 
+    chart_pages = pages.where(F.col("page_no").between(1, CHART_PAGES))
     released = (
-        parse_pages(pages.where(F.col("page_no").between(1, CHART_PAGES)), feed)
+        parse_pages(chart_pages.mapInArrow(pulls.drop_copies, pages.schema), feed)
         .withColumn("pulled_at", F.col("pulled_at").cast("string"))
         .groupBy("pull_id", "pulled_at")
         .applyInPandasWithState(

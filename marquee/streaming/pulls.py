@@ -4,16 +4,28 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
-# This function travels with the job, so executors do not need this package installed.
+# These functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE = "settled boolean, pages array<struct<page_no:int,broken:boolean,last:boolean,records:array<string>>>"
 RELEASED = "pull_id bigint, pulled_at string, records array<string>"
 
 
+def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass each page of a task on once, so that a flood of copies never reaches one pull's state."""
+    seen = set()
+    for batch in batches:
+        pages = zip(batch["pull_id"].to_pylist(), batch["page_no"].to_pylist())
+        fresh = {page: row for row, page in enumerate(pages) if page not in seen}
+        seen.update(fresh)
+        if fresh:
+            yield batch.take(list(fresh.values()))
+
+
 def release_when_complete(
     pull: tuple[int, str], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

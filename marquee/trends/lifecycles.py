@@ -150,7 +150,7 @@ def smoothed(snapshots: DataFrame, retention: float = DAILY_RETENTION) -> DataFr
     def extend(series: Column, reading: Column) -> Column:
         last = F.element_at(series, -1)
         kept = F.pow(F.lit(retention), F.datediff(reading["snapshot_date"], last["snapshot_date"]))
-        value = kept * last["smoothed"] + (1 - kept) * reading["popularity"]
+        value = reading["popularity"] + kept * (last["smoothed"] - reading["popularity"])
         return F.array_append(series, entry(reading, value))
 
     first = F.col("readings")[0]

@@ -91,8 +91,8 @@ WITH RECURSIVE reading AS (
 ), series AS (
     SELECT *, popularity AS smoothed FROM reading WHERE place = 1
     UNION ALL
-    SELECT reading.*, reading.popularity
-           + pow(0.7, reading.snapshot_date - series.snapshot_date) * (smoothed - reading.popularity)
+    SELECT reading.*, pow(0.7, reading.snapshot_date - series.snapshot_date) * smoothed
+           + (1 - pow(0.7, reading.snapshot_date - series.snapshot_date)) * reading.popularity
     FROM series JOIN reading ON reading.tmdb_id = series.tmdb_id AND reading.place = series.place + 1
 )
 SELECT * EXCLUDE (place) FROM series

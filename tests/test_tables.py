@@ -7,6 +7,7 @@ import pytest
 
 from marquee.operators.keys import KeyViolationError, key_violations
 from marquee.schemas import CURRENT_RATINGS, RATINGS_LOG, RAW_RATINGS, SNAPSHOT
+from marquee.sources.datasets import conform
 from marquee.sources.scratch import scratch_path
 from marquee.sources.tables import SCHEMA_FILE, Written
 from tests.rows import course, day, history, rating, title
@@ -66,6 +67,15 @@ def test_append_does_not_commit_what_a_killed_job_left_behind(spark, working):
     assert values(table.read(), "tconst") == ["tt1"]
 
 
+def test_a_large_date_is_written_by_many_tasks_and_a_small_one_by_one(spark, working, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    keys = spark.range(60_000).selectExpr("id AS tmdb_id", f"DATE'{day()}' + int(id > 99) AS snapshot_date")
+    table = working.dated(SNAPSHOT)
+    table.replace(conform(keys, SNAPSHOT), [day(0), day(1)])
+    assert len(table.read([day(0)]).inputFiles()) == 1
+    assert len(table.read([day(1)]).inputFiles()) >= 4
+
+
 def test_reading_a_date_lists_no_other(table):
     assert {Path(name).parent.name for name in table.read([day(1), day(9)]).inputFiles()} == {
         f"snapshot_date={day(1)}"
