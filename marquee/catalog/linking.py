@@ -10,8 +10,8 @@ from marquee.functions.text import comparable_name, is_filled
 from marquee.operators.components import connected_components
 from marquee.operators.edit_join import join_similar_names
 from marquee.operators.joins import lookup
+from marquee.scratch import materialize
 from marquee.snapshot.titles import latest_title_rows
-from marquee.sources.scratch import materialize
 
 # The catalog's title types that each media type of the feed can be.
 MOVIE_TYPES = ("movie", "tvMovie")

@@ -11,8 +11,8 @@ from marquee.operators.calendar import timeline
 from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
 from marquee.schemas import TITLE_DAY, TableSpec
+from marquee.scratch import materialize
 from marquee.snapshot.titles import RATING_RECENCY, latest_title_rows, rating_readings
-from marquee.sources.scratch import materialize
 from marquee.sources.tables import DatedTable, VersionedTable, Written
 
 log = logging.getLogger(__name__)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import release_decade
+from marquee.functions.ordering import best_rated_first
 from marquee.functions.scoring import weighted_rating
 from marquee.functions.text import distinct_names, whole_number
 from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
 from marquee.operators.ranking import top_per_group
-from marquee.reports.boards import best_rated_first
 from marquee.schemas import BASICS_FIELDS, RATED_CATALOG
-from marquee.sources.scratch import materialize
+from marquee.scratch import materialize
 
 GENRE_SEPARATOR = ","
 

@@ -46,7 +46,8 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 def refresh(args: Arguments) -> None:
     """Load, conform, score and publish one day."""
     folders = Landing(build_session(), args.landing), _tables(args.working), _tables(args.published)
-    _print(daily.run_daily_refresh(args.date, *folders, Feed(args.media, args.window), args.stop_after))
+    feed = Feed(args.media, args.window)
+    _print(daily.run_daily_refresh(args.date, *folders, feed, args.stop_after, args.restore == "all"))
 
 
 def load(args: Arguments) -> None:
@@ -87,7 +88,7 @@ def publish(args: Arguments) -> None:
 def report(args: Arguments) -> None:
     """Serve a report from the published tables."""
     rows = published_report(_tables(args.published), args.report, args.day)
-    _deliver(rows if args.output else for_display(rows.orderBy(*rows.columns[:2])), args)
+    _deliver(rows if args.output else for_display(rows), args)
 
 
 def sql(args: Arguments) -> None:
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "--media": {"choices": ("all", "movie", "tv"), "default": Feed.media},
         "--window": {"choices": ("day", "week"), "default": Feed.window},
         "--stop-after": {"choices": [spec.name for spec in METRIC_TABLES], "help": "end after this table"},
+        "--restore": {"choices": ("all", "nearby"), "default": "all", "help": "archived dates to restore"},
         "--every": {"help": "keep running at an interval such as '5 minutes' (default: catch up and stop)"},
         "--output": {"help": "write Parquet to this new folder instead of printing"},
         "--rows": {"type": int, "default": 50, "help": "rows to print"},
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {},
     }
     commands: dict[Callable[[Arguments], None], str] = {
-        refresh: "--landing --working --published --date --media --window --stop-after",
+        refresh: "--landing --working --published --date --media --window --stop-after --restore",
         load: "--landing --working --first --last --media --window",
         restore: "--archive --working",
         rebuild: "--working --first --last",

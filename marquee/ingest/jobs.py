@@ -13,7 +13,7 @@ from marquee.concurrency import for_each
 from marquee.ingest import details, dumps, feed
 from marquee.ingest.dumps import Dump
 from marquee.schemas import FAILED_LOOKUPS, FAILED_PULLS, RAW_DETAILS, RAW_TRENDING, TableSpec
-from marquee.sources.scratch import cached
+from marquee.scratch import cached
 from marquee.sources.tables import TableFolder, Written
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from marquee.ingest import details, dumps, jobs
 from marquee.ingest.dumps import Dump
 from marquee.ingest.feed import Feed, assemble_pulls, failed_pulls, pull_records
 from marquee.schemas import DETAIL_RESPONSES, FEED_PAGES, RAW_DETAILS, RAW_TRENDING
+from marquee.scratch import cached
 from marquee.sources.datasets import read_dataset, read_history
 from marquee.sources.replay import replay_landing
-from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 
 

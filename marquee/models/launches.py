@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.neighbours import nearest_neighbours
-from marquee.sources.scratch import materialize
+from marquee.scratch import materialize
 
 LAUNCH_DAYS = 7
 SEED = 7

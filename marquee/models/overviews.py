@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from marquee.functions.json_fields import parse_list
 from marquee.models.regression import subset_of
 from marquee.operators.latest import latest_per_key
+from marquee.scratch import materialize_measured
 from marquee.snapshot.titles import BY_RECORD_TEXT, daily_sightings
-from marquee.sources.scratch import materialize_measured
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.scratch import materialize_measured
+from marquee.scratch import materialize_measured
 
 # One labelled title in this many is kept out of training, so that every run shows its own accuracy.
 HOLDOUT_EVERY = 5

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.ordering import most_popular_first
 from marquee.functions.text import distinct_names
 from marquee.metrics.scorecards import shows
 from marquee.operators.joins import lookup
 from marquee.operators.tag_system import solve_tag_system
-from marquee.reports.boards import most_popular_first
+from marquee.scratch import materialize_measured
 from marquee.snapshot.titles import latest_title_rows
-from marquee.sources.scratch import materialize_measured
 
 TAG_COLUMNS = {"genre": "genres", "network": "networks"}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.sources.scratch import materialize_measured
+from marquee.scratch import materialize_measured
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

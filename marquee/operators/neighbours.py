@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marquee.operators import box_search
 from marquee.operators.joins import lookup
 from marquee.operators.ranking import top_per_group
+from marquee.scratch import materialize, materialize_measured
 from marquee.session import shuffle_partitions
-from marquee.sources.scratch import materialize, materialize_measured
 
 # Larger cells send fewer points across borders, so there are only as many as parallelism and memory need.
 MIN_CELL_POINTS = 1_000

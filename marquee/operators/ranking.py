@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
+from marquee.scratch import materialize
 from marquee.session import shuffle_partitions
-from marquee.sources.scratch import materialize
 
 BANDS_PER_PARTITION = 4
 MAX_BANDS = 10_000

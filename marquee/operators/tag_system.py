@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.sources.scratch import materialize, materialize_measured
+from marquee.scratch import materialize, materialize_measured
 
 # Up to these sizes the tag-by-tag coefficients are summed in one pass and the small system solved in memory.
 MAX_TAGS_PER_ITEM = 64

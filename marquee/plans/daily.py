@@ -5,7 +5,7 @@ start the same run again.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from marquee import schemas
@@ -14,13 +14,13 @@ from marquee.concurrency import for_each, together
 from marquee.ingest import dumps
 from marquee.ingest.feed import Feed, assemble_pulls
 from marquee.ingest.jobs import load_details, load_dump, load_trending
-from marquee.metrics.jobs import ALL_METRICS
+from marquee.metrics.jobs import ALL_METRICS, Metric
 from marquee.plans.publishing import publish
 from marquee.plans.repair import refresh_metrics, with_neighbours
+from marquee.scratch import cached
 from marquee.snapshot.jobs import build_snapshot, restore_history
 from marquee.snapshot.logs import stored_logs
 from marquee.sources.landing import Landing
-from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder, Written
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,13 @@ def load_landed(
         return dict(for_each(working.spark, lambda spec: (spec.name, loads[spec]()), loads))
 
 
+def _metrics_up_to(last: str | None) -> Sequence[Metric]:
+    names = [metric.table.name for metric in ALL_METRICS]
+    if last not in (None, *names):
+        raise ValueError(f"{last!r} is none of the metric tables {names}")
+    return ALL_METRICS[: names.index(last) + 1] if last else ALL_METRICS
+
+
 def run_daily_refresh(
     run_date: date,
     landing: Landing,
@@ -68,34 +75,35 @@ def run_daily_refresh(
     published: TableFolder,
     feed: Feed = Feed(),
     stop_after: str | None = None,
+    full_restore: bool = True,
 ) -> dict[str, Written]:
     """Load, conform, score and publish one day, and report what each working table received.
 
     `stop_after` names a metric table after which the run ends, with the snapshot published but no
     metric. It serves to inspect a table before readers see it, or to rehearse a recovery.
+
+    Without `full_restore`, only the days next to the run date are taken from the archive. The published
+    result is the same, so this suits a working folder that is thrown away after each run.
     """
-    names = [metric.table.name for metric in ALL_METRICS]
-    if stop_after not in (None, *names):
-        raise ValueError(f"stop_after must be one of {names}, not {stop_after!r}")
-    days = [run_date]
-    snapshots = working.dated(schemas.SNAPSHOT)
+    days, metrics = [run_date], _metrics_up_to(stop_after)
+    nearby = with_neighbours(days)
+    snapshots, archive = working.dated(schemas.SNAPSHOT), published.dated(schemas.SNAPSHOT)
 
     create_tables(working)
-    report, _ = together(
+    loaded, _ = together(
         working.spark,
         lambda: load_landed(landing, working, days, feed),
-        lambda: restore_history(snapshots, published.dated(schemas.SNAPSHOT).path, run_date),
+        lambda: restore_history(snapshots, archive.path, run_date, None if full_restore else nearby),
     )
+    conformed = build_snapshot(snapshots, stored_logs(working, days), days)
 
-    report[schemas.SNAPSHOT.name] = build_snapshot(snapshots, stored_logs(working, days), days)
-
-    metrics = ALL_METRICS[: names.index(stop_after) + 1] if stop_after else ALL_METRICS
+    already_published = published.dated(schemas.TRENDING_TRACKER).dates()
     scored, _ = together(
         working.spark,
-        lambda: refresh_metrics(working, snapshots.read(with_neighbours(days)), days, metrics),
+        lambda: refresh_metrics(working, snapshots.read(nearby), days, metrics, already_published),
         lambda: publish(working, published, [schemas.SNAPSHOT], days),
     )
-    report |= scored
+    report = {**loaded, schemas.SNAPSHOT.name: conformed, **scored}
     if stop_after:
         log.warning("the run for %s stopped after %s; start it again to finish", run_date, stop_after)
         return report

@@ -35,14 +35,16 @@ def refresh_metrics(
     snapshots: DataFrame,
     changed: Collection[date],
     metrics: Sequence[Metric] = ALL_METRICS,
+    scored_elsewhere: Collection[date] = (),
 ) -> dict[str, Written]:
     """Rebuild the metrics of the `changed` snapshot dates.
 
-    If the day after a changed date has been scored, it was compared with the old snapshot, so the metrics
-    that look back are rebuilt for it too.
+    If the day after a changed date has been scored, here or elsewhere, it was compared with the old
+    snapshot, so the metrics that look back are rebuilt for it too.
     """
     written = build_metrics(working, snapshots, changed, metrics)
-    stale = shifted(changed, 1).intersection(working.dated(TRENDING_TRACKER).dates()) - set(changed)
+    scored = {*working.dated(TRENDING_TRACKER).dates(), *scored_elsewhere}
+    stale = (shifted(changed, 1) & scored) - set(changed)
     if stale:
         looking_back = [metric for metric in metrics if metric.looks_back]
         for name, repaired in build_metrics(working, snapshots, stale, looking_back).items():

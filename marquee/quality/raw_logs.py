@@ -11,8 +11,8 @@ from marquee.functions.media import MOVIE, TV, is_movie_or_show, media_type_or_u
 from marquee.operators.joins import lookup
 from marquee.operators.keys import key_violations
 from marquee.operators.latest import latest_per_key
+from marquee.scratch import materialize
 from marquee.snapshot.titles import BY_RECORD_TEXT, newest_per_day
-from marquee.sources.scratch import materialize
 
 NEWEST = ("ingested_at", *BY_RECORD_TEXT)
 

@@ -9,7 +9,7 @@ from marquee.functions.media import TV
 from marquee.functions.text import is_filled
 from marquee.operators.calendar import dates_of, on_dates
 from marquee.schemas import TITLE_DAY
-from marquee.sources.scratch import materialize_measured
+from marquee.scratch import materialize_measured
 
 # What describes a title. Popularity and vote counts move from hour to hour and are no sign of drift.
 DESCRIPTIVE_COLUMNS = (

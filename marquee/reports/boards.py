@@ -1,7 +1,4 @@
-"""Reports as functions of a metric table. Each serves all dates it is given, one or many.
-
-Every order ends in the table's key, so ties never depend on how the data is partitioned.
-"""
+"""Reports as functions of a metric table. Each serves all dates it is given, one or many."""
 
 from collections.abc import Sequence
 
@@ -9,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import decade_label
+from marquee.functions.ordering import best_rated_first, fastest_first, most_popular_first
 from marquee.functions.scoring import direction_symbol
 from marquee.operators.calendar import dates_of, on_dates, timeline
 from marquee.operators.ranking import top_per_group
@@ -16,9 +14,6 @@ from marquee.operators.ranking import top_per_group
 DAY = ["snapshot_date"]
 TOP_TITLES = 20
 
-# Means are compared at this many decimals, so that the order of a floating-point sum cannot break a tie.
-RATING_DECIMALS = 9
-
 # The velocity lists are all drawn from this many of the day's highest scores.
 VELOCITY_POOL = 50
 GAINING_LABELS = ("breakout", "climbing")
@@ -38,22 +33,13 @@ DISPLAY_NAMES = {
 
 
 def for_display(report: DataFrame) -> DataFrame:
-    """A report with readable column headings."""
+    """A report for people: from the newest date, in the order of its ranks, under readable headings."""
+    if "snapshot_date" in report.columns:
+        within_date = "rank" if "rank" in report.columns else report.columns[1]
+        report = report.orderBy(F.desc("snapshot_date"), within_date)
     return report.withColumnsRenamed(DISPLAY_NAMES)
 
 
-def most_popular_first() -> list[Column]:
-    return [F.desc_nulls_last("popularity"), F.asc("tmdb_id")]
-
-
-def fastest_first() -> list[Column]:
-    return [F.desc("velocity_score"), F.asc("tmdb_id")]
-
-
-def best_rated_first(rating: str, name: str) -> list[Column]:
-    return [F.round(rating, RATING_DECIMALS).desc_nulls_last(), F.asc(name)]
-
-
 def rated(groups: DataFrame, rating: str) -> DataFrame:
     """The groups that have a rating."""
     return groups.where(F.col(rating).isNotNull())

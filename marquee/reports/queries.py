@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.ordering import most_popular_first
 from marquee.metrics.jobs import CATALOG, GENRES, NETWORKS, TRACKER, VELOCITY, Metric
 from marquee.operators.calendar import on_dates
 from marquee.operators.ranking import top_per_group
@@ -40,7 +41,7 @@ def top_trending(spark: SparkSession, data_dir: str, day: date | None = None) ->
     history = read_history(spark, data_dir)
     shown = history if day is None else on_dates(history, [day])
     # Only titles that make a list, 20 per date, need to be shuffled to their previous day.
-    listed = top_per_group(shown, boards.DAY, boards.most_popular_first(), boards.TOP_TITLES)
+    listed = top_per_group(shown, boards.DAY, most_popular_first(), boards.TOP_TITLES)
     contenders = history.join(F.broadcast(listed.select("tmdb_id")), "tmdb_id", "left_semi")
     return boards.top_trending(_rows(TRACKER, contenders, day))
 

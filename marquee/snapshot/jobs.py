@@ -42,8 +42,10 @@ def _read_archive(spark: SparkSession, path: str, partitions: Collection[str]) -
     return conform(stored, SNAPSHOT)
 
 
-def restore_history(table: DatedTable, archive_path: str, run_date: date | None = None) -> Written:
-    """Add the archived dates that the working table lacks, except the one about to be rebuilt.
+def restore_history(
+    table: DatedTable, archive_path: str, run_date: date | None = None, only: Collection[date] | None = None
+) -> Written:
+    """Add the archived dates, or `only` some, that the working table lacks, except the one to be rebuilt.
 
     The archive is any Parquet file or folder with the snapshot's columns; without one this is a first
     run. Each date is added whole or not at all, so restoring again after a failure completes the work.
@@ -53,10 +55,14 @@ def restore_history(table: DatedTable, archive_path: str, run_date: date | None
         return Written()
     skipped = {*table.dates(), run_date} - {None}
     partitions = set(folders.partition_values(table.spark, archive_path, "snapshot_date"))
-    wanted = partitions - {str(day) for day in skipped}
+    wanted = partitions - set(map(str, skipped))
+    is_wanted = ~is_one_of("snapshot_date", skipped)
+    if only is not None:
+        wanted &= set(map(str, only))
+        is_wanted &= is_one_of("snapshot_date", only)
     if partitions and not wanted:
         return Written()
-    rows = _read_archive(table.spark, archive_path, wanted).where(~is_one_of("snapshot_date", skipped))
+    rows = _read_archive(table.spark, archive_path, wanted).where(is_wanted)
     restored = table.merge(rows, partitioned=bool(partitions))
     log.info("restored %d rows on %d dates from %s", restored.rows, len(restored.dates), archive_path)
     return restored

@@ -1 +1 @@
-"""Reading and writing: landed files, input datasets, stored tables and scratch space."""
+"""Reading and writing: landed files, input datasets and stored tables."""

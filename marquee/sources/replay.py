@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from marquee.concurrency import for_each
 from marquee.schemas import TableSpec
+from marquee.scratch import scratch_path
 from marquee.sources import folders
 from marquee.sources.datasets import read_dataset
 from marquee.sources.landing import Landing
-from marquee.sources.scratch import scratch_path
 
 DELIVERIES = 3
 

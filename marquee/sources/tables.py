@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from marquee.operators.calendar import is_one_of
 from marquee.operators.keys import require_valid_keys, valid_keys
 from marquee.schemas import TableSpec
+from marquee.scratch import scratch_path
 from marquee.sources import folders
 from marquee.sources.datasets import no_rows
-from marquee.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 

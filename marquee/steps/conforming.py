@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from marquee.functions import dates
 from marquee.operators import calendar
 from marquee.schemas import SNAPSHOT, TITLE_DAY, TITLE_HISTORY
+from marquee.scratch import materialize
 from marquee.snapshot import titles
 from marquee.snapshot.logs import read_logs
 from marquee.sources.datasets import conform, dataset_path, read_history
-from marquee.sources.scratch import materialize
 from marquee.sources.tables import TableFolder
 
 SIGHTING = (*TITLE_DAY, "ingested_at", "media_type", "title", "popularity")

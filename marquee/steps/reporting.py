@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import dates, scoring
+from marquee.functions import dates, ordering, scoring
 from marquee.metrics import movement, scorecards
 from marquee.operators import calendar
 from marquee.operators.ranking import top_per_group
@@ -55,7 +55,7 @@ def semi_join_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The most popular titles of each date, ranked."""
     entries = read_history(spark, data_dir).select(*ENTRY)
-    return top_per_group(entries, boards.DAY, boards.most_popular_first(), count)
+    return top_per_group(entries, boards.DAY, ordering.most_popular_first(), count)
 
 
 def bottom_k(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -88,7 +88,7 @@ def drop_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre table in reading order: by date, then from the best rated, the unrated last."""
     genres = scorecards.genre_performance(read_history(spark, data_dir))
-    return genres.orderBy("snapshot_date", *boards.best_rated_first("weighted_imdb_rating", "genre"))
+    return genres.orderBy("snapshot_date", *ordering.best_rated_first("weighted_imdb_rating", "genre"))
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from marquee.functions.dates import day_of, hour_start
 from marquee.ingest.feed import CHART_PAGES, Feed, parse_pages, pull_records, raw_trending_rows
 from marquee.operators.calendar import dates_of
 from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec, by_ingest_date
-from marquee.sources.scratch import cached
+from marquee.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming import pulls
 from marquee.streaming.runtime import STREAM_NO, BatchLog, checkpointed, combined, separated

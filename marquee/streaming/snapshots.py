@@ -15,9 +15,9 @@ from marquee.metrics.scorecards import genre_performance
 from marquee.operators.calendar import dates_of, shifted
 from marquee.operators.joins import lookup
 from marquee.schemas import TITLE_DAY, TableSpec
+from marquee.scratch import cached
 from marquee.snapshot.jobs import build_snapshot
 from marquee.snapshot.titles import RawLogs, daily_sightings, newest_per_day
-from marquee.sources.scratch import cached
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import BatchLog, checkpointed, combined, separated, upsert_into
 

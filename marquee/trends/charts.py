@@ -10,7 +10,7 @@ from marquee.metrics.movement import day_over_day
 from marquee.operators.calendar import timeline
 from marquee.operators.ranking import rank_within, top_per_group
 from marquee.schemas import TITLE_DAY
-from marquee.sources.scratch import materialize
+from marquee.scratch import materialize
 from marquee.trends.lifecycles import CATALOG_AGE, title_timeline
 
 # Weekly totals are compared at this many decimals, so that the order of a sum cannot break a tie.

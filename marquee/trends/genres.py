@@ -8,8 +8,8 @@ from marquee.functions.text import distinct_names
 from marquee.metrics.scorecards import mentions, shows, well_mentioned
 from marquee.operators.joins import lookup
 from marquee.operators.ranking import median_of_ranked, rank_within
+from marquee.scratch import materialize, materialize_measured
 from marquee.snapshot.titles import latest_title_rows
-from marquee.sources.scratch import materialize, materialize_measured
 
 WEEK = 7
 

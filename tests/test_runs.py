@@ -100,6 +100,17 @@ def test_late_data_for_an_old_day_also_corrects_the_next_day(land, marquee, publ
     assert values(tracker, "snapshot_date", "popularity_change") == [(day(0), 0.0), (day(1), -30.0)]
 
 
+def test_a_rerun_in_a_new_working_folder_needs_only_nearby_days(spark, land, marquee, working, published):
+    archived = history(spark, course(1, [1.0, 10.0, 40.0, 60.0, 2.0], start=-2))
+    published.dated(SNAPSHOT).merge(archived)
+    build_metrics(published, archived, published.dated(SNAPSHOT).dates())
+    land(0, 90.0)
+    marquee(REFRESH, "--date", day(0), "--restore", "nearby")
+    assert working.dated(SNAPSHOT).dates() == [day(-1), day(0), day(1)]
+    changes = values(published.dated(TRENDING_TRACKER).read(), "snapshot_date", "popularity_change")
+    assert [change for _, change in changes] == [0.0, 9.0, 80.0, -30.0, -58.0]
+
+
 def test_a_stopped_run_publishes_no_metric_and_takes_yesterday_from_the_archive(
     spark, land, marquee, working, published
 ):

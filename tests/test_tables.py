@@ -7,8 +7,8 @@ import pytest
 
 from marquee.operators.keys import KeyViolationError, key_violations
 from marquee.schemas import CURRENT_RATINGS, RATINGS_LOG, RAW_RATINGS, SNAPSHOT
+from marquee.scratch import scratch_path
 from marquee.sources.datasets import conform
-from marquee.sources.scratch import scratch_path
 from marquee.sources.tables import SCHEMA_FILE, Written
 from tests.rows import course, day, history, rating, title
 from tests.support import frame, values, write_parquet
