@@ -76,7 +76,10 @@ SELECT snapshot_date, tmdb_id, imdb_id, average_rating AS as_of_rating, num_vote
        ingested_at AS rated_at, imdb_rating AS latest_rating,
        average_rating IS DISTINCT FROM imdb_rating AS restated
 FROM ({SILVER_TITLES})
-LEFT JOIN ratings_log ON tconst = imdb_id AND CAST(ingested_at AS DATE) <= snapshot_date
+LEFT JOIN (
+    FROM ratings_log
+    QUALIFY row_number() OVER (PARTITION BY tconst, ingested_at ORDER BY {BEST_READING_FIRST}) = 1
+) ON tconst = imdb_id AND CAST(ingested_at AS DATE) <= snapshot_date
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, tmdb_id ORDER BY {BEST_READING_FIRST}) = 1
 """
 

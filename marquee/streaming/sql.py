@@ -38,7 +38,7 @@ WITH moment AS (
            - lag(epoch_us(ingested_at)) OVER (PARTITION BY tmdb_id ORDER BY ingested_at) AS silence
     FROM trending_log WHERE tmdb_id <> 0 GROUP BY tmdb_id, ingested_at
 ), numbered AS (
-    SELECT *, count(*) FILTER (silence > 86400e6) OVER (PARTITION BY tmdb_id ORDER BY ingested_at) AS spell
+    SELECT *, sum(if(silence > 86400e6, 1, 0)) OVER (PARTITION BY tmdb_id ORDER BY ingested_at) AS spell
     FROM moment
 )
 SELECT tmdb_id, min(ingested_at) AS first_seen_at, max(ingested_at) AS last_seen_at,

@@ -11,8 +11,9 @@ from marquee.plans.repair import Backfill, backfill_holes
 from marquee.schemas import METRIC_TABLES, SNAPSHOT, TRENDING_TRACKER
 from marquee.sources.landing import Landing
 from marquee.sources.tables import DatedTable
+from marquee.streaming.snapshots import LIVE_TRACKER
 from tests.rows import at, course, day, history, lines, page, raw_logs, record, response, sighting
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, values, write_parquet
 
 
 @pytest.fixture
@@ -157,6 +158,12 @@ def test_an_archive_can_be_restored_and_scored(spark, marquee, tmp_path):
     assert json.loads(marquee("backfill --working")) == {"filled": [], "unfilled": [str(day(1))]}
 
 
+def test_a_stream_catches_up_on_its_inbox_and_stops(marquee, working, tmp_path):
+    write_parquet(tmp_path / "inbox" / "trending_log" / "first.parquet", schemas.TRENDING_LOG, [sighting(1)])
+    marquee("stream --inbox --working", "tracker")
+    assert values(working.dated(LIVE_TRACKER).read(), "tmdb_id", "trend_direction") == [(1, "new")]
+
+
 def test_queries_can_be_listed_and_run(spark, marquee, sample_dir, tmp_path):
     assert "chart_turnover: Debuts" in marquee("queries")
     marquee("query --output", "refresh_status", "--data", sample_dir)
