@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import genres, linking, ratings, titles
+from marquee.catalog.vote_growth import vote_growth
 from marquee.schemas import BASICS_LOG, CURRENT_RATINGS, DETAILS_LOG, RATED_CATALOG, RATINGS_LOG, TRENDING_LOG
 from marquee.snapshot.titles import daily_details, daily_sightings, newest_ratings, with_details
 from marquee.sources.datasets import read_dataset, read_history
@@ -31,6 +32,12 @@ def catalog_trending_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.trending_reach(_catalog(spark, data_dir), read_history(spark, data_dir))
 
 
+def trending_vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog votes that each trending title gained, against similar titles that did not trend."""
+    logs = (read_dataset(spark, data_dir, log) for log in (RATINGS_LOG, DETAILS_LOG))
+    return vote_growth(_catalog(spark, data_dir), *logs)
+
+
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one ratings load after another into a new table of current ratings and return it."""
     table = TableFolder.in_scratch(spark, "working").versioned(CURRENT_RATINGS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
 from marquee.functions.media import media_type_or_unknown
-from marquee.operators.calendar import timeline
+from marquee.operators.calendar import neighbouring_stamps
 from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
 from marquee.schemas import TITLE_DAY, TableSpec
@@ -23,9 +23,6 @@ MERGED_LOADS = TableSpec(
     date_column="ingest_date",
 )
 
-# Every merge rewrites the table, so a backlog longer than this is caught up on in one last merge.
-MAX_SINGLE_MERGES = 16
-
 
 def merge_load(table: VersionedTable, load: DataFrame) -> Written:
     """Insert the new titles of a load into the current ratings and update the known ones.
@@ -54,13 +51,29 @@ def merge_pending_loads(table: VersionedTable, ratings_log: DataFrame) -> int:
     unseen = loads.join(ledger.read(), ["ingested_at", "row_count"], "left_anti")
     pending = materialize(unseen.withColumn("ingest_date", day_of("ingested_at")), "pending-loads")
 
-    oldest = [row.ingested_at for row in pending.orderBy("ingested_at").take(MAX_SINGLE_MERGES + 1)]
-    for number, stamp in enumerate(oldest):
-        chosen = f"ingested_at {'=' if number < MAX_SINGLE_MERGES else '>='} TIMESTAMP_NTZ'{stamp}'"
+    merges, waiting = 0, pending
+    while (stamp := waiting.agg(F.min("ingested_at").cast("string")).first()[0]) is not None:
+        chosen = f"ingested_at = TIMESTAMP_NTZ'{stamp}'"
         merge_load(table, ratings_log.where(chosen))
         ledger.append(pending.where(chosen))
-    log.info("%s: %d merges", table.path, len(oldest))
-    return len(oldest)
+        merges, waiting = merges + 1, pending.where(f"ingested_at > TIMESTAMP_NTZ'{stamp}'")
+    log.info("%s: %d merges", table.path, merges)
+    return merges
+
+
+def news_in_load(current: DataFrame, load: DataFrame) -> DataFrame:
+    """The titles whose row of the `current` ratings a load would alter, and whether rating or votes `changed`."""
+    newest, stored = F.col("newest"), F.col("stored")
+    offered = rating_readings(load).groupBy("tconst")
+    offered = offered.agg(F.max(F.struct(*RATING_RECENCY)).alias("newest"), F.min("rated_at").alias("earliest"))
+    known = current.select("tconst", F.struct(*RATING_RECENCY).alias("stored"), "first_seen_at")
+    wins = stored.isNull() | (newest > stored)
+    same_values = newest.dropFields("rated_at").eqNullSafe(stored.dropFields("rated_at"))
+    return (
+        offered.join(known, "tconst", "left")
+        .where(wins | (F.col("earliest") < F.col("first_seen_at")))
+        .select("tconst", "newest.*", (wins & ~same_values).alias("changed"))
+    )
 
 
 def _change(stamp: Column, change_type: str, old: Column, new: Column) -> Column:
@@ -82,7 +95,7 @@ def dump_changes(ratings_log: DataFrame) -> DataFrame:
     neighbour is not from the neighbouring load marks an addition or a removal.
     """
     stamps = ratings_log.select(F.col("ingested_at").alias("rated_at"))
-    loads = materialize(timeline(stamps, "rated_at").select("rated_at", "previous", "next"), "loads")
+    loads = materialize(neighbouring_stamps(stamps, "rated_at"), "loads")
     per_load = latest_per_key(rating_readings(ratings_log), ["tconst", "rated_at"], RATING_RECENCY[1:])
     in_order = Window.partitionBy("tconst").orderBy("rated_at")
     readings = (

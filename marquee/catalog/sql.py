@@ -134,3 +134,22 @@ SELECT snapshot_date, tmdb_id, coalesce(array_to_string(names, '|'), '') AS genr
        CAST(len(names) - list_count(names) AS INTEGER) AS unknown_ids
 FROM (SELECT *, [name_of[CAST(id AS BIGINT)] FOR id IN ids] AS names FROM bare)
 """
+
+TRENDING_VOTE_GROWTH = f"""
+WITH votes AS (
+    SELECT tconst, ingested_at, max(num_votes) AS votes FROM ratings_log WHERE num_votes IS NOT NULL GROUP BY ALL
+), taken AS (
+    SELECT tconst, (title_type, start_year // 10, length(CAST(early.votes AS VARCHAR))) AS kind,
+           early.votes AS start_votes, CAST(late.votes AS BIGINT) - early.votes AS votes_gained,
+           tconst IN (SELECT imdb_id FROM details_log WHERE imdb_id IS NOT NULL) AS trended
+    FROM ({RATED_CATALOG}) JOIN votes AS early USING (tconst) JOIN votes AS late USING (tconst)
+    WHERE start_year IS NOT NULL AND early.ingested_at < late.ingested_at
+      AND early.ingested_at = (SELECT min(ingested_at) FROM ratings_log)
+      AND late.ingested_at = (SELECT max(ingested_at) FROM ratings_log)
+)
+SELECT own.tconst, own.start_votes, own.votes_gained, count(peer.tconst) AS peer_count,
+       median(CAST(peer.votes_gained AS DOUBLE)) AS peer_median_gain,
+       avg((sign(own.votes_gained - peer.votes_gained) + 1) / 2) AS outgrown_share
+FROM (FROM taken WHERE trended) AS own LEFT JOIN (FROM taken WHERE NOT trended) AS peer USING (kind)
+GROUP BY ALL
+"""

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from marquee.ingest.feed import Feed
 from marquee.operators.calendar import calendar_days
-from marquee.plans import daily, publishing, repair
+from marquee.plans import compaction, daily, publishing, repair, withdrawal
 from marquee.registry import all_queries
 from marquee.reports.boards import for_display
 from marquee.reports.published import REPORTS, published_report
-from marquee.schemas import METRIC_TABLES, SNAPSHOT
+from marquee.schemas import METRIC_TABLES, RAW_TABLES, SNAPSHOT
 from marquee.session import build_session
 from marquee.snapshot.jobs import restore_history
 from marquee.snapshot.logs import stored_logs
@@ -85,6 +85,18 @@ def publish(args: Arguments) -> None:
     _print(publishing.publish(_tables(args.working), _tables(args.published), (SNAPSHOT, *METRIC_TABLES)))
 
 
+def withdraw(args: Arguments) -> None:
+    """Take the titles in a Parquet table of `tmdb_id` out of the published snapshots and metrics."""
+    published = _tables(args.published)
+    _print(withdrawal.withdraw(published, published.spark.read.parquet(args.titles)))
+
+
+def compact(args: Arguments) -> None:
+    """Merge the small files of every day but the latest in the raw tables."""
+    working = _tables(args.working)
+    _print({spec.name: compaction.compact(working.dated(spec)) for spec in RAW_TABLES})
+
+
 def report(args: Arguments) -> None:
     """Serve a report from the published tables."""
     rows = published_report(_tables(args.published), args.report, args.day)
@@ -126,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         "--working": {"required": True, "help": "folder of the working tables"},
         "--published": {"required": True, "help": "folder of the published tables"},
         "--archive": {"required": True, "help": "Parquet file or folder of snapshots"},
+        "--titles": {"required": True, "help": "Parquet file or folder with the column tmdb_id"},
         "--inbox": {"required": True, "help": "folder in which Parquet files arrive, per table"},
         "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
         "--date": {**day, "default": datetime.now(UTC).date(), "help": "run date (default: today in UTC)"},
@@ -152,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
         score: "--working --first --last",
         backfill: "--working",
         publish: "--working --published",
+        withdraw: "--titles --published",
+        compact: "--working",
         report: "report --published --day --output --rows",
         sql: "statement --working --output --rows",
         query: "query --data --output --rows",

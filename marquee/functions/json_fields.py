@@ -1,12 +1,14 @@
 """Expressions that read JSON text without ever failing on malformed input."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.text import NAME_SEPARATOR
 
 _UNREAD = "_unread"
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNREAD}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
 _WHITESPACE = " \t\r\n"
 
 
@@ -14,6 +16,23 @@ def _stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITESPACE))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether `text` is one JSON value and nothing more; never null.
+
+    Spark's parser stops after the first value. So the text is set into a list between two copies of its own hash,
+    which it cannot contain, and the parser must find exactly those three.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit('{"values":["'), mark, F.lit('",'), text, F.lit(',"'), mark, F.lit('"]}'))
+
+    def is_whole(read: Column) -> Column:
+        values = read["values"]
+        return read[_UNREAD].isNull() & (F.size(values) == 3) & (F.get(values, 0) == mark) & (F.get(values, 2) == mark)
+
+    # As the argument of a lambda, the text is parsed once however often it is looked at.
+    return F.exists(F.array(parse_object(listed, "values array<string>")), is_whole).eqNullSafe(True)
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the declared `fields` (Spark DDL). Check it with `is_object` where the text may be bad."""
     return F.from_json(text, f"{fields}, {_UNREAD} string", _STRICT)
@@ -21,7 +40,12 @@ def parse_object(text: Column, fields: str) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether `text`, read by `parse_object` into `parsed`, was one complete JSON object; never null."""
-    return parsed.isNotNull() & parsed[_UNREAD].isNull() & _stripped(text).endswith("}")
+    return parsed.isNotNull() & parsed[_UNREAD].isNull() & _stripped(text).endswith("}") & _is_one_value(text)
+
+
+def finite(number: Column) -> Column:
+    """A parsed double, or null if it was written too large for one and so became infinite."""
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def default_if_absent(value: Column, text: Column, field: str, default: Column) -> Column:
@@ -42,8 +66,8 @@ def with_text_field(text: Column, field: str, value: Column) -> Column:
 
 def parse_list(text: Column, element: str) -> Column:
     """A JSON list as an array of `element` (a Spark type); empty for anything that is no such list."""
-    bracketed = _stripped(text).like("[%]")
-    return F.coalesce(F.when(bracketed, F.from_json(text, f"array<{element}>", _STRICT)), F.array())
+    is_list = _stripped(text).like("[%]") & _is_one_value(text)
+    return F.coalesce(F.when(is_list, F.from_json(text, f"array<{element}>", _STRICT)), F.array())
 
 
 def number_list_text(numbers: Column) -> Column:

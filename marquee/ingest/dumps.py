@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions.json_fields import finite
 from marquee.functions.text import matches
 from marquee.ingest.lineage import BASICS_SOURCE, RATINGS_SOURCE, stamp_lineage
 from marquee.operators.parsing import with_parsed
@@ -78,7 +79,7 @@ def parse_lines(lines: DataFrame, dump: Dump) -> DataFrame:
         cell = _cell(position)
         values[name] = cell.try_cast(kind)
         if kind in NUMBER_PATTERNS:
-            valid = matches(cell, NUMBER_PATTERNS[kind]) & values[name].isNotNull()
+            valid = matches(cell, NUMBER_PATTERNS[kind]) & finite(values[name]).isNotNull()
             reason = reason.when(cell.isNotNull() & ~valid, f"bad_{name}")
     data = lines.where((line != "") & (F.substring_index(line, "\t", 1) != HEADER_START))
     split = data.withColumn("cells", F.split(line, "\t"))

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
-from marquee.functions.json_fields import default_if_absent, is_object, number_list_text, parse_object
+from marquee.functions.json_fields import default_if_absent, finite, is_object, number_list_text, parse_object
 from marquee.functions.media import UNKNOWN
 from marquee.functions.text import first_non_empty
 from marquee.ingest.lineage import TRENDING_SOURCE, stamp_lineage
@@ -30,6 +30,10 @@ class Feed:
     media: str = "all"
     window: str = "day"
 
+    def selects(self) -> Column:
+        """Whether a page belongs to this chart."""
+        return (F.col("feed_media") == self.media) & (F.col("feed_window") == self.window)
+
 
 def parse_pages(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
     """Each page of `feed` with its `records`, its `defect` if any, and whether it `ends_pull`."""
@@ -38,14 +42,15 @@ def parse_pages(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
     records = F.coalesce(parsed["results"], F.array())
     last_page = F.least(F.coalesce(parsed["total_pages"], F.lit(1)), F.lit(CHART_PAGES))
     return (
-        pages.where((F.col("feed_media") == feed.media) & (F.col("feed_window") == feed.window))
+        pages.where(feed.selects())
         .withColumn("parsed", parse_object(body, PAGE_FIELDS))
+        .withColumn("defect", defect)
         .select(
             "pull_id",
             "pulled_at",
             "page_no",
-            defect.alias("defect"),
-            (defect.isNotNull() | (F.size(records) == 0) | (page_no >= last_page)).alias("ends_pull"),
+            "defect",
+            (F.col("defect").isNotNull() | (F.size(records) == 0) | (page_no >= last_page)).alias("ends_pull"),
             records.alias("records"),
         )
     )
@@ -98,8 +103,8 @@ def normalize_trending(records: DataFrame) -> DataFrame:
         "title": first_non_empty(record["title"], record["name"]),
         "original_title": first_non_empty(record["original_title"], record["original_name"]),
         "overview": record["overview"],
-        "popularity": record["popularity"],
-        "vote_average": record["vote_average"],
+        "popularity": finite(record["popularity"]),
+        "vote_average": finite(record["vote_average"]),
         "vote_count": record["vote_count"],
         "release_date": first_non_empty(record["release_date"], record["first_air_date"]),
         "genre_ids": number_list_text(genre_ids),

@@ -8,11 +8,12 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.concurrency import for_each
 from marquee.ingest import details, dumps, feed
 from marquee.ingest.dumps import Dump
-from marquee.schemas import FAILED_LOOKUPS, FAILED_PULLS, RAW_DETAILS, RAW_TRENDING, TableSpec
+from marquee.schemas import FAILED_LOOKUPS, FAILED_PULLS, RAW_DETAILS, RAW_TRENDING, TORN_LINES, TableSpec
 from marquee.scratch import cached
 from marquee.sources.tables import TableFolder, Written
 
@@ -48,6 +49,17 @@ def load_details(tables: TableFolder, pulls: DataFrame, responses: DataFrame) ->
 
 def load_dump(tables: TableFolder, lines: DataFrame, dump: Dump) -> Written:
     """Append the lines of full dumps to their raw table and quarantine the malformed ones."""
-    parsed = dumps.parse_lines(lines, dump)
-    rows, rejected = dumps.raw_dump_rows(parsed, dump), dumps.rejected_lines(parsed)
-    return _append_and_quarantine(tables, dump.raw_table, rows, dump.quarantine, rejected)
+    # Both writes read one cache, so each file is unzipped once. It holds the text of rejected lines only.
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    with cached(dumps.parse_lines(lines, dump).withColumn("line_text", rejected_text)) as parsed:
+        rows, rejected = dumps.raw_dump_rows(parsed, dump), dumps.rejected_lines(parsed)
+        return _append_and_quarantine(tables, dump.raw_table, rows, dump.quarantine, rejected)
+
+
+def quarantine_torn_lines(tables: TableFolder, lines: DataFrame) -> Written:
+    """Set aside the landed lines that could not be read at all."""
+    table = tables.dated(TORN_LINES)
+    written = table.append(lines)
+    if written.rows:
+        log.warning("%d unreadable lines are listed with reasons in %s", written.rows, table.path)
+    return written

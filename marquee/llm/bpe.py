@@ -1,19 +1,15 @@
-"""Byte-pair encoding with forced boundaries, and decoding.
-
-If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. Words are cut
-between all such pairs, the fragments are merged independently, and their ids are concatenated. Fragments are
-shorter and repeat more often than words, so most are merged once per task and then remembered.
+"""Byte-pair encoding and decoding of whole texts.
 
 The vocabulary is a byte-level BPE in the JSON format of the `tokenizers` library. That library applies the
-file's Unicode normalisation and word pattern, so that both follow its tables exactly; merging is done here.
+file's Unicode normalisation and word pattern, so that both follow its tables exactly. The words are then cut at
+forced boundaries and merged by `bpe_merges`, once for each distinct run of text that a task meets.
 """
 
-import heapq
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,110 +19,63 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.bpe_merges import Merges, merge_pairs
 from marquee.llm.texts import chunks, utf8
 
 CHUNK_SIZE = 1 << 20
-# A task remembers this many runs of text and as many fragments, and only short ones.
-MEMO_ENTRIES = 300_000
-MEMO_KEY_LENGTH = 48
+# A task remembers the ids of about this much distinct text, and then starts afresh.
+MEMO_BYTES = 5 << 20
 
 # Vocabularies show a printable byte as itself and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
-# Ends the last fragment of a word. A space is not printable, so no token shows it.
-_WORD_END = " "
 _BEFORE_SINGLE_SPACE = re.compile(rb"(?<=[!-~])(?= [!-~])")
 
 
-class _Memo(dict):
-    """The results of a function, forgotten all at once when there are too many."""
-
-    def __init__(self, compute: Callable) -> None:
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self.compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
-
-def _merge(ids: list[int | None], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply `merges` to a fragment, lowest rank and then leftmost first, in O(n log n)."""
-    queue = [(merges[pair], at) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-    heapq.heapify(queue)
-    ids = [*ids, None]
-    before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((ids[left], ids[right])) is not merge:
-            continue
-        ids[left], ids[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        if onward := merges.get((ids[before[left]], ids[left])):
-            heapq.heappush(queue, (onward, before[left]))
-        if onward := merges.get((ids[left], ids[after[left]])):
-            heapq.heappush(queue, (onward, left))
-    return [token for token in ids if token is not None]
-
-
 class Encoder:
     """One task's encoder. Ids are kept as packed 32-bit integers, so that joining them is a copy of bytes."""
 
     def __init__(self, description: str) -> None:
         spec = json.loads(description)
-        model = spec["model"]
-        self.ids, self.suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        bare = (token.removesuffix(self.suffix) for token in self.ids)
-        self.joinable = {token[at : at + 2] for token in bare for at in range(len(token) - 1)}
-
-        self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        self.merges = Merges(spec["model"])
+        self.special = {token["content"].encode(): np.int32(token["id"]).tobytes() for token in spec["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.around_special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-        text_rules = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
+
+        text_rules = {**spec, "added_tokens": [], "model": {**spec["model"], "vocab": {}, "merges": []}}
         rules = tokenizers.Tokenizer.from_str(json.dumps(text_rules))
         self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self.split_words = rules.pre_tokenizer.pre_tokenize_str
         # No word crosses these cuts: white space is either dropped or begins the next word.
         self.split_runs = _BEFORE_SINGLE_SPACE.split if self.split_words(" ") else bytes.split
-        self.runs, self.merged = _Memo(self._encode_run), _Memo(self._encode_fragment)
-
-    def fragments(self, word: str) -> list[str]:
-        """A word, in the vocabulary's characters, cut at its forced boundaries."""
-        cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self.joinable]
-        return [word[start:end] for start, end in zip([0, *cuts], [*cuts, None])] if cuts else [word]
-
-    def _encode_fragment(self, fragment: str) -> bytes:
-        symbols = list(fragment.removesuffix(_WORD_END))
-        if fragment.endswith(_WORD_END):
-            symbols[-1] += self.suffix
-        return array("i", _merge([self.ids[symbol] for symbol in symbols], self.merges)).tobytes()
-
-    def _encode_run(self, run: bytes) -> bytes:
-        fragments = []
-        for word, _ in self.split_words(self.normalize(run.decode(errors="replace"))):
-            fragments += self.fragments(word)
-            fragments[-1] += _WORD_END
-        return b"".join(map(self.merged.__getitem__, fragments))
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text in UTF-8."""
-        return b"".join(
-            array("i", [self.special[part]]).tobytes()
-            if place % 2
-            else b"".join(map(self.runs.__getitem__, self.split_runs(part)))
-            for place, part in enumerate(self.around_special.split(text))
-        )
+        self.known, self.known_bytes = dict(self.special), 0
+
+    def _runs(self, text: bytes) -> list[bytes]:
+        runs = []
+        for place, part in enumerate(self.around_special.split(text)):
+            runs += [part] if place % 2 else self.split_runs(part)
+        return runs
+
+    def _learn(self, runs: list[bytes]) -> None:
+        words, words_so_far = [], [0]
+        for run in runs:
+            words += [word for word, _ in self.split_words(self.normalize(run.decode(errors="replace")))]
+            words_so_far.append(len(words))
+        ids, starts = self.merges.encode(words)
+        bounds = 4 * starts.searchsorted(np.cumsum([0, *map(len, words)])[words_so_far])
+        packed = ids.astype(np.int32).tobytes()
+        self.known.update(zip(runs, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
+        self.known_bytes += sum(map(len, runs))
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of texts in UTF-8."""
+        if self.known_bytes > MEMO_BYTES:
+            self.known, self.known_bytes = dict(self.special), 0
+        runs = [self._runs(text) for text in texts]
+        self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(runs)))))
+        packed = [b"".join(map(self.known.__getitem__, own)) for own in runs]
+        offsets = pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
 
 def _spellings(spec: dict, readable: bool) -> pa.Array:
@@ -146,16 +95,20 @@ def _spellings(spec: dict, readable: bool) -> pa.Array:
 def _require_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
-    unsupported = [
+    if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
+        raise ValueError("the tokenizer is not a byte-level BPE")
+    pairs = merge_pairs(model)
+    made_at = {left + right: rank for rank, (left, right) in enumerate(pairs)}
+    if any(made_at.get(part, -1) > rank for rank, pair in enumerate(pairs) for part in pair):
+        raise ValueError("the tokenizer has a merge that ranks before the one that makes its input")
+    unsupported = {
         *(name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)),
         *(name for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip") if token[name]),
         *("normalized" for token in spec["added_tokens"] if token["normalized"] and spec["normalizer"]),
         *(["add_prefix_space"] if last_step.get("add_prefix_space") else []),
-    ]
-    if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
-        raise ValueError("the tokenizer is not a byte-level BPE")
+    }
     if unsupported:
-        raise ValueError(f"the tokenizer uses options that are not supported: {sorted(set(unsupported))}")
+        raise ValueError(f"the tokenizer uses options that are not supported: {sorted(unsupported)}")
 
 
 class BytePairTokenizer:
@@ -181,11 +134,7 @@ class BytePairTokenizer:
             encoder = Encoder(description.value)
             for batch in batches:
                 for chunk in chunks(batch, pc.binary_length(batch), CHUNK_SIZE):
-                    packed = [encoder.encode(each) for each in chunk.to_pylist()]
-                    offsets = pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int32())
-                    yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            # The memos refer back to their encoder, so they would outlive the task in a reused worker.
-            del encoder.runs, encoder.merged
+                    yield encoder.encode(chunk.to_pylist())
 
         return F.arrow_udf(run, "array<int>")(utf8(text))
 
@@ -207,6 +156,6 @@ class BytePairTokenizer:
                     tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
                     offsets = pc.subtract(chunk.offsets, chunk.offsets[0])
                     joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), separator)
-                    yield pa.array([each.decode(errors="replace") for each in joined.to_pylist()], pa.string())
+                    yield pa.array([each and each.decode(errors="replace") for each in joined.to_pylist()], pa.string())
 
         return F.arrow_udf(run, "string")(F.coalesce(ids, F.array()))

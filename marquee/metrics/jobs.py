@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from marquee import schemas
 from marquee.concurrency import for_each
 from marquee.metrics import movement, scorecards
-from marquee.operators.calendar import on_dates, shifted
+from marquee.operators.calendar import on_dates, shifted, unless_on_other_dates
 from marquee.operators.keys import require_valid_keys
 from marquee.schemas import TableSpec
+from marquee.scratch import cached
 from marquee.sources.tables import TableFolder, Written
 
 log = logging.getLogger(__name__)
@@ -36,10 +37,13 @@ class Metric:
     looks_back: bool = False
     rejects: Callable[[DataFrame], DataFrame] | None = None
 
+    def days_read(self, days: Collection[date]) -> Collection[date]:
+        """The snapshot dates from which the metric of `days` follows."""
+        return with_days_before(days) if self.looks_back else days
+
     def rows_on(self, snapshots: DataFrame, days: Collection[date]) -> DataFrame:
         """The metric for `days`, reading no more snapshots than those need."""
-        needed = with_days_before(days) if self.looks_back else days
-        return on_dates(self.compute(on_dates(snapshots, needed)), days)
+        return on_dates(self.compute(on_dates(snapshots, self.days_read(days))), days)
 
 
 TRACKER = Metric(schemas.TRENDING_TRACKER, movement.trending_tracker, looks_back=True)
@@ -56,7 +60,13 @@ def build_metric(
     tables: TableFolder, metric: Metric, snapshots: DataFrame, days: Collection[date]
 ) -> Written:
     """Rebuild `days` in one metric table. A rerun adds nothing; a day without a result ends up empty."""
-    written = tables.dated(metric.table).replace(metric.rows_on(snapshots, days), days)
+    table, read = tables.dated(metric.table), unless_on_other_dates(snapshots, metric.days_read(days))
+    if metric is VELOCITY:
+        # A cache keeps the changes partitioned by title, as the key check wants them.
+        with cached(movement.trending_tracker(read)) as changes:
+            written = table.replace(movement.with_velocity(changes), days)
+    else:
+        written = table.replace(metric.compute(read), days)
     rejected = metric.rejects(on_dates(snapshots, days)).count() if metric.rejects else 0
     if rejected:
         log.warning("%s: left out %d rows that would have had a null key", metric.table.name, rejected)
@@ -71,7 +81,7 @@ def build_metrics(
     Only a bad snapshot key can give a metric a bad key, so checking those first means that no table is
     replaced when another would refuse its rows.
     """
-    read = on_dates(snapshots, with_days_before(days))
+    read = unless_on_other_dates(snapshots, with_days_before(days))
     require_valid_keys(read, schemas.SNAPSHOT.key, schemas.SNAPSHOT.name)
 
     # Velocity is the tracker's change, scaled. Scaling the stored changes spares it the shuffle by title.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import scoring
 from marquee.schemas import CONTENT_VELOCITY, TRENDING_TRACKER
+from marquee.scratch import materialize
 
 
 def day_over_day(snapshots: DataFrame) -> DataFrame:
@@ -54,5 +55,8 @@ def trending_tracker(snapshots: DataFrame) -> DataFrame:
 
 
 def content_velocity(snapshots: DataFrame) -> DataFrame:
-    """Each title's change, scaled from 0 for the day's biggest loss to 100 for its biggest gain."""
-    return with_velocity(day_over_day(snapshots)).select(*CONTENT_VELOCITY.columns)
+    """Each title's change, scaled from 0 for the day's biggest loss to 100 for its biggest gain.
+
+    The changes are stored, so that the bounds come from two of their columns and not from a second shuffle.
+    """
+    return with_velocity(materialize(trending_tracker(snapshots), "changes")).select(*CONTENT_VELOCITY.columns)

@@ -1,114 +1,169 @@
-"""Models of the plot overviews. Every word of an overview counts, once."""
-
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame, Window
+"""Models of the plot overviews. Every word of an overview counts, once.
+
+The models are tables with a row per word and genre, or per word and theme, and are applied by joining them
+to the words. So the vocabulary may be of any size.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.json_fields import parse_list
+from marquee.functions.text import first_non_empty
 from marquee.models.regression import subset_of
+from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
-from marquee.scratch import materialize_measured
+from marquee.operators.ranking import top_per_group
+from marquee.scratch import Iterates, materialize, materialize_measured
 from marquee.snapshot.titles import BY_RECORD_TEXT, daily_sightings
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The size of a model is bounded by giving weights to this many of the commonest words.
-VOCABULARY_SIZE = 1 << 16
-
 SMOOTHING = 0.3
-SEED = 7
 
 # A word says something about a theme if it is in at least this many overviews, and at most this share.
 MIN_THEME_TITLES = 2
 MAX_THEME_SHARE = 0.5
+# Themes are settled when a pass brings the titles less than this much closer to them.
+MIN_THEME_GAIN = 0.005
+KEYWORDS = 5
 NO_THEME = -1
 
 
+def _words(overview: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(overview), F.lit(WORD), 0)).alias("words")
+
+
+def _best(choice: str, score: Column) -> Column:
+    """Aggregate: the `choice` with the highest score; of equals, the smallest."""
+    return F.min_by(choice, F.struct(-score, choice))
+
+
 def described_titles(trending: DataFrame) -> DataFrame:
-    """Each title's newest overview as distinct lower-case `words`, with its main `genre_id` if it has one."""
+    """Each title's newest `overview`, with its main `genre_id` if it has one."""
     described = trending.where((F.col("overview") != "") & (F.col("tmdb_id") != 0))
     return latest_per_key(described, ["tmdb_id"], ["ingested_at", *BY_RECORD_TEXT]).select(
-        "tmdb_id",
-        F.get(parse_list(F.col("genre_ids"), "int"), 0).alias("genre_id"),
-        F.array_distinct(F.regexp_extract_all(F.lower("overview"), F.lit(WORD), 0)).alias("words"),
+        "tmdb_id", F.get(parse_list(F.col("genre_ids"), "int"), 0).alias("genre_id"), "overview"
     )
 
 
 def predict_genres(trending: DataFrame) -> DataFrame:
-    """A main genre, by naive Bayes, for each untagged title and for a held-out fifth of the tagged ones."""
-    in_training = F.col("subset") == "training"
-    titles, training = materialize_measured(
-        described_titles(trending).withColumn("subset", subset_of("genre_id")),
-        "overviews",
-        words=F.sum(F.when(in_training, F.size("words"))),
-        genre=F.min(F.when(in_training, F.col("genre_id"))),
+    """A main genre, by naive Bayes, for each untagged title and for a held-out fifth of the tagged ones.
+
+    A title gets the likeliest of the genres that share a word with it, or else the commonest genre.
+    """
+    described = described_titles(trending).withColumn("subset", subset_of("genre_id"))
+    titles = materialize(described.select("tmdb_id", "subset", "genre_id", _words(F.col("overview"))), "overviews")
+    training, scored = titles.where("subset = 'training'"), titles.where("subset != 'training'")
+    uses = training.select(F.explode("words").alias("word"), "genre_id")
+    counts = materialize(uses.groupBy("word", "genre_id").count(), "genre-words")
+    genres, seen = materialize_measured(
+        training.groupBy("genre_id").agg(F.count("*").alias("titles"), F.sum(F.size("words")).alias("length")),
+        "genres",
+        commonest=_best("genre_id", F.col("titles")),
+    )
+    vocabulary = counts.select("word").distinct()
+    unseen_word = F.log(SMOOTHING / (F.col("length") + SMOOTHING * vocabulary.count()))
+
+    words = scored.select("tmdb_id", F.explode("words").alias("word"))
+    known = lookup(words, vocabulary, ["word"], "left_semi").groupBy("tmdb_id").agg(F.count("*").alias("known"))
+    shared = (
+        lookup(words, counts, ["word"], "inner")
+        .groupBy("tmdb_id", "genre_id")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain"))
     )
-    scored, prediction = titles.where(~in_training), F.lit(training["genre"])
-    if training["words"]:
-        stages = [
-            StringIndexer(inputCol="genre_id", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(smoothing=SMOOTHING),
-        ]
-        genres, vocabulary, classifier = Pipeline(stages=stages).fit(titles.where(in_training)).stages
-        scored = classifier.transform(vocabulary.transform(scored))
-        prediction = F.get(F.lit(genres.labels), F.col("prediction").cast("int"))
-    return scored.select("tmdb_id", "subset", "genre_id", prediction.cast("int").alias("predicted_genre_id"))
-
-
-def _keywords(centres: np.ndarray, vocabulary: list[str], count: int = 5) -> list[str]:
+    likelihood = F.round(F.log("titles") + F.col("known") * unseen_word + F.col("gain"), 9)
+    likeliest = (
+        lookup(shared, genres, ["genre_id"], "inner")
+        .join(known, "tmdb_id")
+        .groupBy("tmdb_id")
+        .agg(_best("genre_id", likelihood).alias("likeliest"))
+    )
+    prediction = F.coalesce("likeliest", F.lit(seen["commonest"]).cast("int")).alias("predicted_genre_id")
+    return scored.join(likeliest, "tmdb_id", "left").select("tmdb_id", "subset", "genre_id", prediction)
+
+
+def _unit_length(weights: DataFrame, owner: str) -> DataFrame:
+    norms = weights.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    return lookup(weights, norms, [owner]).select(owner, "word", (F.col("weight") / F.col("norm")).alias("weight"))
+
+
+def _word_weights(titles: DataFrame) -> DataFrame:
+    """The TF-IDF `weight` of each telling `word` of each title, scaled to unit length."""
+    worded = titles.select("tmdb_id", _words(F.col("overview")))
+    worded, seen = materialize_measured(worded, "overviews", titles=F.count("words"))
+    words = worded.select("tmdb_id", F.explode("words").alias("word"))
+    telling = words.groupBy("word").count()
+    telling = telling.where(F.col("count").between(MIN_THEME_TITLES, MAX_THEME_SHARE * seen["titles"]))
+    rarity = telling.select("word", F.log((seen["titles"] + 1) / (F.col("count") + 1)).alias("weight"))
+    return materialize(_unit_length(lookup(words, rarity, ["word"], "inner"), "tmdb_id"), "word-weights")
+
+
+def _seed_titles(weights: DataFrame, themes: int) -> DataFrame:
+    """A title to start each theme from, picked by a hash of its words so that no two are the same."""
+    by_content = weights.groupBy("tmdb_id").agg(F.bit_xor(F.xxhash64("word")).alias("content"))
+    picked = by_content.groupBy("content").agg(F.min("tmdb_id")).orderBy("content").take(themes)
+    seeds = [(tmdb_id, theme_id) for theme_id, (_, tmdb_id) in enumerate(picked)]
+    return weights.sparkSession.createDataFrame(seeds, "tmdb_id bigint, theme_id int")
+
+
+def _keywords(centres: DataFrame) -> DataFrame:
     """For each theme, the words whose weight in it is furthest above their mean over all themes."""
-    standing_out = centres - centres.mean(axis=0) if len(centres) > 1 else centres
-    best = np.argsort(-standing_out, axis=1, kind="stable")[:, :count]
-    return [
-        ", ".join(sorted(vocabulary[word] for word in words if weights[word] > 0))
-        for words, weights in zip(best, standing_out)
-    ]
+    themes = max(centres.select("theme_id").distinct().count(), 2)
+    lead = F.col("weight") - F.sum("weight").over(Window.partitionBy("word")) / themes
+    standing_out = centres.withColumn("lead", F.round(lead, 12)).where("lead > 0")
+    return (
+        top_per_group(standing_out, ["theme_id"], [F.desc("lead"), "word"], KEYWORDS)
+        .groupBy("theme_id")
+        .agg(F.array_join(F.sort_array(F.collect_list("word")), ", ").alias("keywords"))
+    )
 
 
-def assign_themes(trending: DataFrame, themes: int = 20) -> tuple[DataFrame, list[str]]:
-    """The `theme_id` of each title that has a telling word, and the keywords of each theme.
+def find_themes(titles: DataFrame, themes: int = 20) -> tuple[DataFrame, DataFrame]:
+    """The `theme_id` of each title whose `overview` shares a telling word with a theme, and the themes' `keywords`.
 
     Themes are found by spherical k-means on the TF-IDF weights of the words. Genres play no part.
     """
-    titles, seen = materialize_measured(described_titles(trending), "overviews", count=F.count("*"))
-    unthemed = titles.limit(0).select("tmdb_id", F.lit(NO_THEME).alias("theme_id")), []
-    if seen["count"] * MAX_THEME_SHARE < MIN_THEME_TITLES:
-        return unthemed
-    words = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=MIN_THEME_TITLES,
-        maxDF=MAX_THEME_SHARE,
-        vocabSize=VOCABULARY_SIZE,
-    ).fit(titles)
-    if not words.vocabulary:
-        return unthemed
-    telling = words.transform(titles).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(telling).transform(telling)
-    kmeans = KMeans(k=themes, distanceMeasure="cosine", seed=SEED, solver="row", predictionCol="theme_id")
-    model = kmeans.fit(weighted)
-    keywords = _keywords(np.array(model.clusterCenters()), words.vocabulary)
-    return model.transform(weighted).select("tmdb_id", "theme_id"), keywords
-
-
-def theme_shares(trending: DataFrame, themes: int = 20) -> DataFrame:
-    """Each theme's titles and share of popularity per day. Titles without a theme are counted under -1."""
-    assigned, keywords = assign_themes(trending, themes)
+    weights = _word_weights(titles)
+    assignments, centre_tables = Iterates(titles.sparkSession, "themed"), Iterates(titles.sparkSession, "themes")
+    assigned, closeness = _seed_titles(weights, themes), 0.0
+    while True:
+        sums = weights.join(assigned, "tmdb_id").groupBy("theme_id", "word").agg(F.sum("weight").alias("weight"))
+        centres, _ = centre_tables.store(_unit_length(sums, "theme_id"))
+        nearest = (
+            lookup(weights, centres.withColumnRenamed("weight", "centre"), ["word"], "inner")
+            .groupBy("tmdb_id", "theme_id")
+            .agg(F.round(F.sum(F.col("weight") * F.col("centre")), 12).alias("cosine"))
+            .groupBy("tmdb_id")
+            .agg(_best("theme_id", F.col("cosine")).alias("theme_id"), F.max("cosine").alias("cosine"))
+        )
+        assigned, seen = assignments.store(nearest, closeness=F.zeroifnull(F.sum("cosine")))
+        if seen["closeness"] <= closeness * (1 + MIN_THEME_GAIN):
+            return assigned.drop("cosine"), _keywords(centres)
+        closeness = seen["closeness"]
+
+
+def theme_shares(trending: DataFrame, plots: DataFrame | None = None, themes: int = 20) -> DataFrame:
+    """Each theme's titles and share of popularity per day. Titles without a theme are counted under -1.
+
+    A title's `full_overview` in `plots` is read in place of the feed's short one, and those of titles that never
+    trended help to shape the themes.
+    """
+    titles = described_titles(trending)
+    if plots is not None:
+        overview = first_non_empty(F.col("full_overview"), F.col("overview"))
+        titles = titles.join(plots, "tmdb_id", "full").withColumn("overview", overview)
+    assigned, keywords = find_themes(titles, themes)
     day_total = F.sum("total_popularity").over(Window.partitionBy("snapshot_date"))
     return (
         daily_sightings(trending)
         .join(assigned, "tmdb_id", "left")
         .groupBy("snapshot_date", F.coalesce("theme_id", F.lit(NO_THEME)).alias("theme_id"))
         .agg(F.count("*").alias("title_count"), F.sum("popularity").alias("total_popularity"))
+        .join(F.broadcast(keywords), "theme_id", "left")
         .select(
             "snapshot_date",
             "theme_id",
-            F.get(F.lit(keywords).cast("array<string>"), F.col("theme_id")).alias("keywords"),
+            "keywords",
             "title_count",
             "total_popularity",
             F.try_divide("total_popularity", day_total).alias("popularity_share"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.models import launches, next_day, overviews, ratings, tags
-from marquee.schemas import TRENDING_LOG
-from marquee.sources.datasets import read_dataset, read_history
+from marquee.schemas import TITLE_OVERVIEWS, TRENDING_LOG
+from marquee.sources.datasets import read_dataset, read_history, read_if_present
 
 
 def forecast_next_day_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,5 @@ def predict_genre_from_overview(spark: SparkSession, data_dir: str) -> DataFrame
 
 def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Story themes found in the plot overviews, with each theme's share of daily popularity."""
-    return overviews.theme_shares(read_dataset(spark, data_dir, TRENDING_LOG))
+    plots = read_if_present(spark, data_dir, TITLE_OVERVIEWS)
+    return overviews.theme_shares(read_dataset(spark, data_dir, TRENDING_LOG), plots)

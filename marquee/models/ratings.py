@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marquee.functions.media import TV, is_movie_or_show
 from marquee.functions.text import distinct_names
 from marquee.models.regression import clamp, subset_of, with_prediction
+from marquee.operators.joins import lookup
 from marquee.snapshot.titles import latest_title_rows
 
 RATING_SCALE = (1.0, 10.0)
@@ -14,8 +15,8 @@ MID_SCALE = sum(RATING_SCALE) / 2
 # Vote counts at which the feed's score is trusted halfway. The model blends between them.
 TRUST_VOTES = (3, 30)
 
-# Genres are hashed into this many indicators, so that no list of genres has to be kept.
-GENRE_SLOTS = 32
+# A genre's effect is taken as if this many more of its titles had shown none.
+GENRE_PRIOR_TITLES = 10
 
 
 def _features() -> list[Column]:
@@ -30,24 +31,31 @@ def _features() -> list[Column]:
         F.log1p("popularity"),
         F.col("media_type") == TV,
         clamp(F.year("snapshot_date").cast("double") - F.col("release_year"), 0.0, 75.0),
-        *(F.array_contains("genre_slots", slot) for slot in range(GENRE_SLOTS)),
     ]
 
 
+def _genre_effects(predicted: DataFrame) -> DataFrame:
+    """For each title with genres, the mean `effect` of them: how far their training titles beat the prediction."""
+    mentions = predicted.withColumn("genre", F.explode(distinct_names(F.col("genres"))))
+    surplus = F.sum(F.col("imdb_rating") - F.col("prediction"))
+    effects = (
+        mentions.where("subset = 'training'")
+        .groupBy("genre")
+        .agg((surplus / (F.count("*") + GENRE_PRIOR_TITLES)).alias("effect"))
+    )
+    scored = lookup(mentions.where("subset != 'training'"), effects, ["genre"], "inner")
+    return scored.groupBy("tmdb_id").agg(F.avg("effect").alias("effect"))
+
+
 def estimate_ratings(snapshots: DataFrame) -> DataFrame:
-    """A rating for each unrated movie and show, and for a held-out fifth of the rated ones to check it by."""
-    genres = distinct_names(F.col("genres"))
-    slots = F.transform(genres, lambda name: F.pmod(F.hash(name), F.lit(GENRE_SLOTS)))
-    titles = latest_title_rows(snapshots).where(is_movie_or_show())
+    """A rating for each unrated movie and show, and for a held-out fifth of the rated ones to check it by.
+
+    A linear model reads the feed's score and the metadata, and every genre adds an effect of its own.
+    """
+    titles = latest_title_rows(snapshots).where(is_movie_or_show()).withColumn("subset", subset_of("imdb_rating"))
     in_training = F.col("subset") == "training"
     keep = ["tmdb_id", "subset", "imdb_rating"]
-    predicted = with_prediction(
-        titles.withColumns({"subset": subset_of("imdb_rating"), "genre_slots": slots}),
-        keep,
-        _features(),
-        F.when(in_training, F.col("imdb_rating")),
-        family="gaussian",
-        untrained=MID_SCALE,
-    )
-    estimate = clamp(F.col("prediction"), *RATING_SCALE).alias("estimated_rating")
-    return predicted.where(~in_training).select(*keep, estimate)
+    label = F.when(in_training, F.col("imdb_rating"))
+    predicted = with_prediction(titles, [*keep, "genres"], _features(), label, "gaussian", untrained=MID_SCALE)
+    estimate = clamp(F.col("prediction") + F.zeroifnull("effect"), *RATING_SCALE).alias("estimated_rating")
+    return predicted.where(~in_training).join(_genre_effects(predicted), "tmdb_id", "left").select(*keep, estimate)

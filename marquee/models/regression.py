@@ -37,8 +37,8 @@ def with_prediction(
 ) -> DataFrame:
     """The `keep` columns with the `prediction` of a linear (`gaussian`) or logistic (`binomial`) model.
 
-    The model is fitted to all rows whose `label` is not null. Null features count as 0. With too little
-    to learn from, it answers the mean label, or `untrained` if there is none.
+    The model is fitted to all rows whose `label` is not null. Null features count as 0. If all labels are
+    the same it answers that label, and if there is none, `untrained`.
     """
     inputs = {f"_x{index}": F.zeroifnull(feature.cast("double")) for index, feature in enumerate(features)}
     table, labels = materialize_measured(
@@ -48,7 +48,7 @@ def with_prediction(
         mean=F.avg("label"),
         vary=F.min("label") < F.max("label"),
     )
-    if labels["count"] <= len(features) or not labels["vary"]:
+    if not labels["vary"]:
         constant = labels["mean"] if labels["count"] else untrained
         return table.select(*keep, F.lit(constant).alias("prediction"))
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(table)

@@ -7,7 +7,7 @@ A table may hold any number of rows per date, but its dates are bounded by the c
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
@@ -60,8 +60,13 @@ def on_dates(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(is_one_of("snapshot_date", days))
 
 
+def unless_on_other_dates(rows: DataFrame, days: Collection[date], column: str = "snapshot_date") -> DataFrame:
+    """The rows on `days` and those without a date, which a writer has to refuse rather than lose."""
+    return rows.where(is_one_of(column, days) | F.col(column).isNull())
+
+
 def timeline(rows: DataFrame, column: str = "snapshot_date") -> DataFrame:
-    """The distinct values of `column` with their neighbours `previous` and `next`.
+    """The distinct dates in `column` with their neighbours `previous` and `next`.
 
     `position` counts from 1 at the oldest value and `recency` from 1 at the newest.
     """
@@ -76,6 +81,24 @@ def timeline(rows: DataFrame, column: str = "snapshot_date") -> DataFrame:
     )
 
 
+def neighbouring_stamps(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct timestamps in `column` with their neighbours `previous` and `next`.
+
+    Unlike dates, stamps have no bound. They are ordered within each day, and the days are linked by their ends.
+    """
+    stamps = rows.select(column, day_of(column).alias("day")).dropna().distinct()
+    ends = stamps.groupBy("day").agg(F.min(column).alias("first"), F.max(column).alias("last"))
+    links = timeline(ends.select(F.struct("day", "first", "last").alias("ends")), "ends").selectExpr(
+        "ends.day", "previous.last AS day_before", "next.first AS day_after"
+    )
+    in_day = Window.partitionBy("day").orderBy(column)
+    return stamps.join(F.broadcast(links), "day").select(
+        column,
+        F.coalesce(F.lag(column).over(in_day), "day_before").alias("previous"),
+        F.coalesce(F.lead(column).over(in_day), "day_after").alias("next"),
+    )
+
+
 def last_dates(rows: DataFrame, count: int) -> DataFrame:
     """The `count` most recent snapshot dates present; days without rows do not use up a place."""
     return rows.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(count)

@@ -3,21 +3,29 @@
 A target name is cut into a few segments. Two edits can spoil at most two of them, so the others reappear
 unchanged, slightly shifted, in any name within that distance. Both sides emit a signature of what is left
 for each choice of spoiled segments, and only names with a signature in common are compared. This extends
-the partition filter of Li, Deng, Wang and Feng, "PASS-JOIN" (2011), to signatures covering most of a name,
-so that a common start such as "the " does not pair up a large part of the catalog.
+the partition filter of Li, Deng, Wang and Feng, "PASS-JOIN" (2011), to signatures covering most of a name.
+
+Many names may still share a signature, as those of a long series do. They can only differ in their spoiled
+segments, so that rest is cut and signed in the same way, again and again until the crowd has parted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import lookup, pair_up
+from marquee.scratch import materialize, materialize_measured
 from marquee.session import shuffle_partitions
 
 MAX_EDITS = 2
 SEGMENTS = 5
 
+# A signature is crowded if it has more pairs per name than this, which is about the cost of signing a name again.
+MAX_PAIRS_PER_NAME = 40
+
 
 def _patterns(edits: int, growths: Sequence[int]) -> str:
     """An SQL array of the ways to spoil `edits` segments, each growing by one of `growths` characters.
@@ -30,55 +38,121 @@ def _patterns(edits: int, growths: Sequence[int]) -> str:
         for grown in product(growths, repeat=edits):
             first, second = (*spoiled, SEGMENTS, SEGMENTS)[:MAX_EDITS]
             shift = grown[0] if grown and second > first + 1 else 0
-            patterns.add((edits, first, second, shift, sum(grown)))
+            patterns.add((first, second, shift, sum(grown)))
     structs = ", ".join(f"struct{pattern}" for pattern in sorted(patterns))
     return f"array({structs})"
 
 
-def _signed(names: DataFrame, patterns: Column, block: Sequence[str]) -> DataFrame:
-    """One row per name and pattern, with a hash of the block and of the segments left intact."""
-    name, shift, growth = F.col("name"), F.col("shift"), F.col("growth")
+def _signed(names: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """One row per name and pattern: the intact segments join the `signature`, and the spoiled ones are the `rest`.
+
+    `room` is the length of that rest in a target.
+    """
+    rest, shift, growth = F.col("rest"), F.col("shift"), F.col("growth")
+    first, second = F.col("first"), F.col("second")
     length = F.col("length") - growth
 
     def cut(segment: Column) -> Column:
         return F.floor(F.least(segment, F.lit(SEGMENTS)) * length / SEGMENTS).cast("int")
 
-    first, second = F.col("first"), F.col("second")
-    head = F.left(name, cut(first))
-    middle = F.substr(name, cut(first + 1) + shift + 1, cut(second) - cut(first + 1))
-    tail = F.right(name, length - cut(second + 1))
-    signature = F.xxhash64(*block, "edits", first, second, length, head, middle, tail)
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(rest, start + 1, end - start)
+
+    head, middle = F.left(rest, cut(first)), between(cut(first + 1) + shift, cut(second) + shift)
+    tail_start = cut(second + 1) + growth
+    spoiled = F.when(second == first + 1, between(cut(first), tail_start)).otherwise(
+        F.concat(between(cut(first), cut(first + 1) + shift), between(cut(second) + shift, tail_start))
+    )
+    intact = (head, middle, F.right(rest, length - cut(second + 1)))
+    patterns = F.get(F.array(*(F.expr(_patterns(edits, growths)) for edits in range(MAX_EDITS + 1))), "edits")
+    signed = {
+        "signature": F.xxhash64("signature", first, second, length, *intact),
+        "rest": spoiled,
+        "room": cut(first + 1) - cut(first) + cut(second + 1) - cut(second),
+    }
     # Spark would size these tasks by the names going in, not by the many more signatures coming out.
     return (
         names.repartition(shuffle_partitions(names.sparkSession))
-        .withColumn("length", F.length(name))
-        .select("*", F.inline(patterns).alias("edits", "first", "second", "shift", "growth"))
-        .select(*names.columns, signature.alias("signature"))
+        .withColumn("length", F.length(rest))
+        .select("*", F.inline(patterns).alias("first", "second", "shift", "growth"))
+        .withColumns(signed)
+        .drop("length", "first", "second", "shift", "growth")
+    )
+
+
+def _crowded_signatures(probes: DataFrame, targets: DataFrame, max_pairs_per_name: int) -> DataFrame:
+    """Each crowded `signature`, and whether its rests are long enough to be `divisible`."""
+    sides = probes.selectExpr("signature", "true AS is_probe", "room > edits AS divisible").unionByName(
+        targets.selectExpr("signature", "false AS is_probe", "room > edits AS divisible")
     )
+    pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
+    crowded = (pairs > max_pairs_per_name * F.count("*")).alias("crowded")
+    return sides.groupBy("signature", "divisible").agg(crowded).where("crowded").drop("crowded")
+
+
+def candidate_pairs(
+    probes: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    chars_per_edit: int,
+    max_pairs_per_name: int = MAX_PAIRS_PER_NAME,
+) -> DataFrame:
+    """The pairs to compare: a `probe` and a `target` row as structs, with the `edits` that the probe is allowed."""
+    length, edits = F.length("name"), F.col("edits")
+
+    def unsigned(names: DataFrame, side: str) -> DataFrame:
+        row = F.struct(*names.drop("edits").columns).alias(side)
+        return names.select(row, edits, F.xxhash64(*block, edits).alias("signature"), F.col("name").alias("rest"))
+
+    allowed = F.least(F.floor(length / chars_per_edit), F.lit(MAX_EDITS)).cast("int")
+    in_reach = (length >= edits * (chars_per_edit - 1)) & (
+        (edits == MAX_EDITS) | (length < (edits + 1) * chars_per_edit + edits)
+    )
+    with_each_allowance = targets.withColumn("edits", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+    asking = unsigned(probes.withColumn("edits", allowed), "probe")
+    offered = unsigned(with_each_allowance.where(in_reach), "target")
+
+    found, on = [], ["signature"]
+    while True:
+        asking, offered = _signed(asking, (-1, 0, 1)), _signed(offered, (0,))
+        crowded, seen = materialize_measured(
+            _crowded_signatures(asking, offered, max_pairs_per_name),
+            "crowded-signatures",
+            divisible=F.count_if("divisible"),
+            final=F.count_if(~F.col("divisible")),
+        )
+        asked, answers = asking.select(*on, "probe", "edits"), offered.select(*on, "target")
+        found.append(asked.join(lookup(answers, crowded, on, "left_anti"), on))
+        if seen["final"]:
+            # These names differ in no more characters than may be edited, so their pairs are the result.
+            final = crowded.where("NOT divisible")
+            found.append(pair_up(*(lookup(side, final, on, "left_semi") for side in (asked, answers)), on))
+        if not seen["divisible"]:
+            return reduce(DataFrame.unionByName, found).drop(*on)
+        asking, offered = (
+            materialize(lookup(side, crowded.where("divisible"), on, "left_semi"), "crowded-names")
+            for side in (asking, offered)
+        )
 
 
 def join_similar_names(
-    probes: DataFrame, targets: DataFrame, block: Sequence[str], chars_per_edit: int
+    probes: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    chars_per_edit: int,
+    max_pairs_per_name: int = MAX_PAIRS_PER_NAME,
 ) -> DataFrame:
     """Pair probes and targets of one `block` whose `name` is nearly the same, adding the `distance`.
 
     A probe is allowed one edit per `chars_per_edit` characters, and two at most. The result has the
     columns of both sides, with the probe's name; a pair may come up more than once.
     """
-    length = F.length("name")
-    allowed = F.least(F.floor(length / chars_per_edit), F.lit(MAX_EDITS)).cast("int")
-    by_edits = F.array(*(F.expr(_patterns(edits, (-1, 0, 1))) for edits in range(MAX_EDITS + 1)))
-
-    def reachable_with(edits: int) -> Column:
-        shortest, longest = edits * chars_per_edit - edits, (edits + 1) * chars_per_edit - 1 + edits
-        in_reach = (length >= shortest) if edits == MAX_EDITS else length.between(shortest, longest)
-        return F.when(in_reach, F.expr(_patterns(edits, (0,)))).otherwise(F.array())
-
-    signed_probes = _signed(probes, F.get(by_edits, allowed), block)
-    signed_targets = _signed(targets, F.concat(*map(reachable_with, range(MAX_EDITS + 1))), block)
+    same_block = F.expr(" AND ".join(f"probe.{name} = target.{name}" for name in block))
+    distance = F.levenshtein("probe.name", "target.name", MAX_EDITS)
+    of_target = (f"target.{name}" for name in targets.columns if name not in ("name", *block))
     return (
-        signed_probes.join(signed_targets.withColumnRenamed("name", "_target"), ["signature", *block])
-        .withColumn("distance", F.levenshtein("name", "_target", MAX_EDITS))
-        .where(F.col("distance").between(0, allowed))
-        .drop("signature", "_target")
+        candidate_pairs(probes, targets, block, chars_per_edit, max_pairs_per_name)
+        .withColumn("distance", distance)
+        .where(same_block & F.col("distance").between(0, F.col("edits")))
+        .select("probe.*", *of_target, "distance")
     )

@@ -1,10 +1,15 @@
-"""An equi-join whose hot keys Spark can split."""
+"""Equi-joins whose hot keys are spread over many tasks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shuffle_partitions
+
+# A tile of `pair_up` takes about this many rows of a key from either side.
+TILE_ROWS = 1_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` to `rows` on the columns `on`, where one key may hold much of `rows`.
@@ -20,3 +25,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     renamed = {name: f"_lookup_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(keyed.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join of two tables that may both have many rows of one key.
+
+    Spark splits partitions by the bytes going in, and misses a key whose few megabytes make billions of
+    pairs. Here each side of a key is salted into strips by its number of rows, and every two strips meet in
+    a tile of their own. Both sides are read twice.
+    """
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    def own_strip(rows: DataFrame, count: str) -> Column:
+        return F.pmod(F.xxhash64(*rows.columns), F.coalesce(count, F.lit(1)))
+
+    def every_strip(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
+
+    grids = strips(left, "_rows").join(strips(right, "_columns"), list(on)).where("_rows * _columns > 1")
+    tiled_left = lookup(left, grids, on).select(
+        *left.columns, own_strip(left, "_rows").alias("_row"), every_strip("_columns").alias("_column")
+    )
+    tiled_right = lookup(right, grids, on).select(
+        *right.columns, every_strip("_rows").alias("_row"), own_strip(right, "_columns").alias("_column")
+    )
+    # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
+    tile, tasks = [*on, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    joined = tiled_left.repartition(tasks, *tile).join(tiled_right.repartition(tasks, *tile), tile)
+    return joined.drop("_row", "_column")

@@ -69,6 +69,23 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return placed.select(*rows.columns, (F.col("_above") + F.col("_in_band")).alias("rank"), "group_size")
 
 
+def running_total(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add the `running_total` of `count` up to each `value` of a group, and the `group_total`.
+
+    `counts` has one row per group and value. It is summed in bands, as in `rank_within`, and read three times.
+    """
+    banded, bands = _with_bands(counts, value), Window.partitionBy(*group)
+    offsets = (
+        banded.groupBy(*group, "_band")
+        .agg(F.sum(count).alias("_sum"))
+        .withColumn("_below", F.sum("_sum").over(bands.orderBy("_band")) - F.col("_sum"))
+        .withColumn("group_total", F.sum("_sum").over(bands))
+    )
+    summed = banded.withColumn("_in_band", F.sum(count).over(Window.partitionBy("_band", *group).orderBy(value)))
+    placed = lookup(summed, materialize(offsets, "total-offsets"), [*group, "_band"], "inner")
+    return placed.select(*counts.columns, (F.col("_below") + F.col("_in_band")).alias("running_total"), "group_total")
+
+
 def median_of_ranked(value: str) -> Column:
     """Aggregate: the exact median of a group that went through `rank_within`."""
 

@@ -3,110 +3,63 @@
 With `A` marking which item has which tag, the system is `(diag(d) + Aᵀ diag(w) A) x = b`. Ridge regression
 on tags and random walks through tags both take this form. It must be positive definite, and is solved by
 conjugate gradients with the diagonal as preconditioner.
+
+An iteration sends one number per tag to the items and one per item back to the tags. Tags are never paired,
+so an item costs as much as it has tags, and only four sums leave the cluster.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.scratch import materialize, materialize_measured
-
-# Up to these sizes the tag-by-tag coefficients are summed in one pass and the small system solved in memory.
-MAX_TAGS_PER_ITEM = 64
-MAX_COEFFICIENTS = 2_000_000
+from marquee.scratch import Iterates, materialize
 
-TOLERANCE = 1e-14
+TOLERANCE = 1e-13
 MAX_ITERATIONS = 10_000
 
+_STATE = ("diagonal", "pivot", "value", "residual", "direction")
 
-def solve_tag_system(
-    items: DataFrame, terms: DataFrame, max_coefficients: int = MAX_COEFFICIENTS
-) -> DataFrame:
-    """The `value` of each `tag`.
 
-    `items` has an array of distinct `tags` and a `weight`; `terms` has each `tag` with its `diagonal` and
-    `target`. Beyond the size limits every iteration runs as joins, and nothing is collected.
-    """
-    # Items with equal tags act as one item with the sum of their weights.
+def _memberships(items: DataFrame) -> DataFrame:
+    """Each `tag` of each `item`, with its `weight`. Items with equal tags act as one with the sum of their weights."""
     merged = items.groupBy(F.sort_array("tags").alias("tags")).agg(F.sum("weight").alias("weight"))
-    tag_sets, seen = materialize_measured(merged, "tag-sets", widest=F.max(F.size("tags")))
-    if (seen["widest"] or 0) <= MAX_TAGS_PER_ITEM:
-        system, seen = materialize_measured(_coefficients(tag_sets, terms), "tag-system", size=F.count("*"))
-        if seen["size"] <= max_coefficients:
-            return items.sparkSession.createDataFrame(_solve_in_memory(system.toArrow()))
-    return _solve_with_joins(tag_sets, terms)
+    numbered = merged.withColumn("item", F.monotonically_increasing_id())
+    return materialize(numbered.select("item", F.explode("tags").alias("tag"), "weight"), "tag-sets")
 
 
-def _coefficients(tag_sets: DataFrame, terms: DataFrame) -> DataFrame:
-    """The system's non-zero entries, with each tag's `target` on its diagonal entry."""
-    couplings = tag_sets.withColumn("tag", F.explode("tags")).select(
-        "tag", F.explode("tags").alias("other"), "weight", F.lit(0.0).alias("target")
+def _with_image(state: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the product of the system with the `direction`."""
+    pulls = (
+        lookup(members, state.select("tag", "direction"), ["tag"], "inner")
+        .groupBy("item")
+        .agg(F.collect_list("tag").alias("tags"), F.sum(F.col("weight") * F.col("direction")).alias("image"))
+        .select(F.explode("tags").alias("tag"), "image")
     )
-    diagonal = terms.select("tag", F.col("tag").alias("other"), F.col("diagonal").alias("weight"), "target")
-    return (
-        couplings.unionByName(diagonal)
-        .groupBy("tag", "other")
-        .agg(F.sum("weight").alias("weight"), F.sum("target").alias("target"))
-    )
-
-
-def _solve_in_memory(system: pa.Table) -> pa.Table:
-    tags = pc.unique(system["tag"])
-    row, column = (pc.index_in(system[name], tags).to_numpy() for name in ("tag", "other"))
-    weight = system["weight"].to_numpy()
-
-    def by_tag(values: np.ndarray) -> np.ndarray:
-        return np.bincount(row, values, len(tags))
+    own = state.selectExpr("tag", *_STATE, "diagonal * direction AS image")
+    summed = (F.sum(name).alias(name) for name in (*_STATE, "image"))
+    return own.unionByName(pulls, allowMissingColumns=True).groupBy("tag").agg(*summed)
 
-    pivot, residual = by_tag(weight * (row == column)), by_tag(system["target"].to_numpy())
-    value, direction = np.zeros(len(tags)), residual / pivot
-    error = residual @ direction
-    goal = error * TOLERANCE**2
-    for _ in range(MAX_ITERATIONS):
-        if error <= goal:
-            return pa.table({"tag": tags, "value": value})
-        image = by_tag(weight * direction[column])
-        step = error / (direction @ image)
-        value, residual = value + step * direction, residual - step * image
-        error, previous_error = residual @ (residual / pivot), error
-        direction = residual / pivot + error / previous_error * direction
-    raise ArithmeticError(f"no solution within {MAX_ITERATIONS} iterations")
 
+def solve_tag_system(items: DataFrame, terms: DataFrame) -> DataFrame:
+    """The `value` of each `tag`.
 
-def _solve_with_joins(tag_sets: DataFrame, terms: DataFrame) -> DataFrame:
-    members = tag_sets.withColumn("tag", F.explode("tags"))
-    residual, direction, image, pivot = map(F.col, ("residual", "direction", "image", "pivot"))
+    `items` has an array of distinct `tags` and a `weight`; `terms` has each `tag` with its `diagonal` and `target`.
+    """
+    members = _memberships(items)
     own_weight = members.groupBy("tag").agg(F.sum("weight").alias("own"))
-    state = materialize(
-        terms.join(own_weight, "tag", "left")
-        .withColumn("pivot", F.col("diagonal") + F.zeroifnull("own"))
-        .withColumns({"value": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / pivot})
-        .drop("own", "target"),
-        "tag-state",
-    )
-    goal = None
+    pivots = terms.join(own_weight, "tag", "left").withColumn("pivot", F.col("diagonal") + F.zeroifnull("own"))
+    state = pivots.selectExpr("*", "0D AS value", "target AS residual", "target / pivot AS direction")
+    states, goal = Iterates(items.sparkSession, "tag-state"), None
+    residual, direction, image, pivot = map(F.col, ("residual", "direction", "image", "pivot"))
+    # These sums also give the error after the step, so one pass over the data makes one iteration.
+    measures = {
+        "error": F.sum(residual * residual / pivot),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(residual * image / pivot),
+        "reach": F.sum(image * image / pivot),
+    }
     for _ in range(MAX_ITERATIONS):
-        coupled = (
-            lookup(members, state.select("tag", "direction"), ["tag"])
-            .groupBy("tags")
-            .agg(F.sum(F.col("weight") * direction).alias("pull"))
-            .select(F.explode("tags").alias("tag"), "pull")
-            .groupBy("tag")
-            .agg(F.sum("pull").alias("pull"))
-        )
-        mapped = state.join(coupled, "tag", "left")
-        # These sums also give the error after the step, so one pass over the data makes one iteration.
-        state, sums = materialize_measured(
-            mapped.withColumn("image", F.col("diagonal") * direction + F.zeroifnull("pull")).drop("pull"),
-            "tag-state",
-            error=F.sum(residual * residual / pivot),
-            curvature=F.sum(direction * image),
-            overlap=F.sum(residual * image / pivot),
-            reach=F.sum(image * image / pivot),
-        )
+        state, sums = states.store(_with_image(state, members), **measures)
         error = sums["error"] or 0.0
         goal = error * TOLERANCE**2 if goal is None else goal
         if error <= goal:

@@ -13,10 +13,11 @@ from marquee.catalog.ratings import merge_load
 from marquee.concurrency import for_each, together
 from marquee.ingest import dumps
 from marquee.ingest.feed import Feed, assemble_pulls
-from marquee.ingest.jobs import load_details, load_dump, load_trending
+from marquee.ingest.jobs import load_details, load_dump, load_trending, quarantine_torn_lines
 from marquee.metrics.jobs import ALL_METRICS, Metric
 from marquee.plans.publishing import publish
 from marquee.plans.repair import refresh_metrics, with_neighbours
+from marquee.schemas import TableSpec
 from marquee.scratch import cached
 from marquee.snapshot.jobs import build_snapshot, restore_history
 from marquee.snapshot.logs import stored_logs
@@ -46,9 +47,13 @@ def _load_ratings(landing: Landing, working: TableFolder, days: Collection[date]
 
 
 def load_landed(
-    landing: Landing, working: TableFolder, days: Collection[date], feed: Feed = Feed()
+    landing: Landing,
+    working: TableFolder,
+    days: Collection[date],
+    feed: Feed = Feed(),
+    tables: Sequence[TableSpec] = (*schemas.RAW_TABLES, schemas.TORN_LINES),
 ) -> dict[str, Written]:
-    """Append everything that landed on `days` to the four raw tables."""
+    """Append what landed on `days` to the four raw tables, or only some `tables`, and quarantine what is unfit."""
     responses = landing.read(schemas.DETAIL_RESPONSES, days)
     basics = landing.read(schemas.BASICS_DUMP, days)
     with cached(assemble_pulls(landing.read(schemas.FEED_PAGES, days), feed)) as pulls:
@@ -57,8 +62,9 @@ def load_landed(
             schemas.RAW_DETAILS: lambda: load_details(working, pulls, responses),
             schemas.RAW_BASICS: lambda: load_dump(working, basics, dumps.BASICS),
             schemas.RAW_RATINGS: lambda: _load_ratings(landing, working, days),
+            schemas.TORN_LINES: lambda: quarantine_torn_lines(working, landing.torn_lines(days)),
         }
-        return dict(for_each(working.spark, lambda spec: (spec.name, loads[spec]()), loads))
+        return dict(for_each(working.spark, lambda spec: (spec.name, loads[spec]()), tables))
 
 
 def _metrics_up_to(last: str | None) -> Sequence[Metric]:

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.concurrency import for_each, together
+from marquee.functions.dates import day_of
+from marquee.functions.json_fields import parse_object
 from marquee.metrics.jobs import build_metrics
 from marquee.operators.calendar import dates_of, is_one_of, shifted
+from marquee.plans.compaction import compact, data_files
 from marquee.plans.daily import run_daily_refresh
 from marquee.plans.publishing import publish
 from marquee.plans.repair import backfill_holes
+from marquee.plans.withdrawal import withdraw
 from marquee.schemas import METRIC_TABLES, SNAPSHOT, TITLE_DAY, TableSpec
+from marquee.scratch import materialize
 from marquee.snapshot.jobs import build_snapshot
 from marquee.snapshot.logs import read_logs
-from marquee.sources.datasets import read_history
+from marquee.sources.datasets import read_dataset, read_history
 from marquee.sources.landing import Landing
 from marquee.sources.replay import replay_landing
-from marquee.sources.tables import TableFolder, Written
+from marquee.sources.tables import DatedTable, TableFolder, Written
 
 LANDED_SOURCES = (schemas.FEED_PAGES, schemas.DETAIL_RESPONSES, schemas.BASICS_DUMP, schemas.RATINGS_DUMP)
+RAW_LOGS = (schemas.TRENDING_LOG, schemas.DETAILS_LOG, schemas.BASICS_LOG, schemas.RATINGS_LOG)
 
 # The column of each metric whose sum serves as a control total of a publication.
 CONTROL_COLUMNS = {
@@ -146,3 +152,60 @@ def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = _movement(working, {*filled, *shifted(filled, 1)})
     reason = F.when(is_one_of("snapshot_date", filled), "filled").otherwise("next_day")
     return repaired.select(*TITLE_DAY, reason.alias("reason"), *repaired.drop(*TITLE_DAY).columns)
+
+
+def _control_totals(tables: TableFolder) -> DataFrame:
+    """The `rows` and `value_sum` of the snapshot and of each metric, per date."""
+
+    def values(entry: tuple[TableSpec, str]) -> DataFrame:
+        spec, column = entry
+        rows = tables.dated(spec).read()
+        return rows.selectExpr(f"'{spec.name}' AS table_name", "snapshot_date", f"{column} AS value")
+
+    stored = for_each(tables.spark, values, {SNAPSHOT: "popularity", **CONTROL_COLUMNS}.items())
+    by_date = reduce(DataFrame.unionByName, stored).groupBy("table_name", "snapshot_date")
+    return by_date.agg(F.count("*").alias("rows"), F.sum("value").alias("value_sum"))
+
+
+def withdraw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the titles that the feed flags as adult out of the published history; return control totals per date."""
+    published, history = TableFolder.in_scratch(spark, "published"), read_history(spark, data_dir)
+    together(
+        spark,
+        lambda: published.dated(SNAPSHOT).merge(history),
+        lambda: build_metrics(published, history, dates_of(history)),
+    )
+    key = ["table_name", "snapshot_date"]
+    before = materialize(_control_totals(published).selectExpr(*key, "rows AS rows_before"), "totals")
+    sightings = read_dataset(spark, data_dir, schemas.TRENDING_LOG)
+    withdraw(published, sightings.where(parse_object(F.col("raw_json"), "adult boolean")["adult"]))
+    return before.join(_control_totals(published), key, "left").select(
+        *key, "rows_before", F.zeroifnull("rows").alias("rows_after"), "value_sum"
+    )
+
+
+def _file_counts(table: DatedTable, name: str) -> DataFrame:
+    return data_files(table).groupBy(F.col("day").alias("ingest_date")).agg(F.count("*").alias(name))
+
+
+def compact_raw_logs(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Store the four raw logs in several appends, compact their closed days, and count rows and files per day."""
+    working = TableFolder.in_scratch(spark, "working")
+
+    def compacted(log: TableSpec) -> DataFrame:
+        table = working.dated(schemas.by_ingest_date(log.name, log.columns))
+        for turn in range(appends):
+            part = read_dataset(spark, data_dir, log).where(F.col("_metadata.row_index") % appends == turn)
+            table.append(part.withColumn("ingest_date", day_of("ingested_at")))
+        before = materialize(_file_counts(table, "files_before"), "file-counts")
+        compact(table)
+        copies = table.read().groupBy(*table.spec.columns).count()
+        days = copies.groupBy(
+            F.lit(log.name).alias("table_name"),
+            "ingest_date",
+            is_one_of("ingest_date", table.dates()[:-1]).alias("closed"),
+        ).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        counted = days.join(before, "ingest_date").join(_file_counts(table, "files_after"), "ingest_date")
+        return counted.select(*days.columns, "files_before", "files_after")
+
+    return reduce(DataFrame.unionByName, for_each(spark, compacted, RAW_LOGS))

@@ -76,3 +76,23 @@ SELECT snapshot_date, tmdb_id,
 FROM ({over("repaired", MOVEMENT)})
 WHERE snapshot_date IN (SELECT unnest([snapshot_date, snapshot_date + 1]) FROM filled)
 """
+
+_STORED_VALUES = f"""
+SELECT metric AS table_name, snapshot_date, count(*) AS row_count, sum(value) AS value_sum
+FROM (
+    SELECT metric, snapshot_date, value FROM ({METRIC_VALUES})
+    UNION ALL
+    SELECT 'silver_titles', snapshot_date, popularity FROM title_history
+)
+GROUP BY ALL
+"""
+
+WITHDRAW_TITLES = f"""
+WITH remaining AS (
+    FROM title_history ANTI JOIN (FROM trending_log WHERE (raw_json ->> 'adult') = 'true') USING (tmdb_id)
+)
+SELECT table_name, snapshot_date, before.row_count AS rows_before, coalesce(after.row_count, 0) AS rows_after,
+       after.value_sum
+FROM ({_STORED_VALUES}) AS before
+LEFT JOIN ({over("remaining", _STORED_VALUES)}) AS after USING (table_name, snapshot_date)
+"""

@@ -140,6 +140,11 @@ REJECTED_BASICS = TableSpec(
     "rejected_basics", {**BASICS_DUMP.columns, "reason": "string"}, date_column="dump_date"
 )
 REJECTED_RATINGS = TableSpec("rejected_ratings", REJECTED_BASICS.columns, date_column="dump_date")
+TORN_LINES = TableSpec(
+    "torn_lines",
+    {"landed_date": "date", "landed_as": "string", "line_text": "string", "reason": "string"},
+    date_column="landed_date",
+)
 
 # The daily (silver) snapshot and the five (gold) metric tables.
 
@@ -170,6 +175,7 @@ SNAPSHOT = _by_snapshot_date(
     },
 )
 TITLE_HISTORY = TableSpec("title_history", SNAPSHOT.columns, TITLE_DAY)
+TITLE_OVERVIEWS = TableSpec("title_overviews", {"tmdb_id": "bigint", "full_overview": "string"}, ("tmdb_id",))
 
 TRENDING_TRACKER = _by_snapshot_date(
     "trending_tracker",

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,22 +31,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/marquee/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, path: str, mode: str, measures: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    (rows.observe(observation, *named) if named else rows).write.parquet(path, mode=mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if named else {}
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the planner the true size
     of the rows, which then decides whether they may be broadcast.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows, label)[0]
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning the named aggregates, which are taken during the write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, label), observation.get
+    return _stored(rows, scratch_path(rows.sparkSession, label), "error", measures)
+
+
+class Iterates:
+    """Scratch for a loop whose every state follows from the one before, so that two folders serve in turn."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._paths = cycle([scratch_path(spark, label), scratch_path(spark, label)])
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`materialize_measured` in place of the state before the last, which must no longer be read."""
+        return _stored(rows, next(self._paths), "overwrite", measures)
 
 
 @contextmanager

@@ -4,20 +4,27 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.operators.calendar import is_one_of
+from marquee.operators.joins import lookup
 from marquee.snapshot.titles import BY_FEED_POSITION, RawLogs, newest_ratings
 from marquee.sources.datasets import read_dataset
 from marquee.sources.tables import TableFolder
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> RawLogs:
-    """The raw logs of a data folder."""
-    return RawLogs(
-        read_dataset(spark, data_dir, schemas.TRENDING_LOG),
-        read_dataset(spark, data_dir, schemas.DETAILS_LOG),
-        newest_ratings(read_dataset(spark, data_dir, schemas.RATINGS_LOG)),
-    )
+def read_logs(spark: SparkSession, data_dir: str, days: Collection[date] | None = None) -> RawLogs:
+    """The raw logs of a data folder, for `days` or for all.
+
+    Most of the catalog never trends, so only the ratings of ids in the details are ranked.
+    """
+    wanted = F.lit(True) if days is None else is_one_of("ingested_at", days)
+    trending = read_dataset(spark, data_dir, schemas.TRENDING_LOG).where(wanted)
+    details = read_dataset(spark, data_dir, schemas.DETAILS_LOG).where(wanted)
+    linked = details.select(F.col("imdb_id").alias("tconst")).distinct()
+    ratings = read_dataset(spark, data_dir, schemas.RATINGS_LOG)
+    return RawLogs(trending, details, newest_ratings(lookup(ratings, linked, ["tconst"], "left_semi")))
 
 
 def stored_logs(working: TableFolder, days: Collection[date]) -> RawLogs:

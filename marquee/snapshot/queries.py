@@ -16,7 +16,7 @@ from marquee.sources.tables import TableFolder
 
 def silver_titles(spark: SparkSession, data_dir: str, days: Collection[date] | None = None) -> DataFrame:
     """Build the snapshot of `days`, by default every day in the raw logs, and return the stored rows."""
-    logs = read_logs(spark, data_dir)
+    logs = read_logs(spark, data_dir, days)
     table = TableFolder.in_scratch(spark, "working").dated(SNAPSHOT)
     jobs.build_snapshot(table, logs, dates_of(logs.trending, "ingested_at") if days is None else days)
     return table.read()

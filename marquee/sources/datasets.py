@@ -23,12 +23,17 @@ def read_dataset(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.ddl).parquet(dataset_path(data_dir, spec))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table that a data folder need not have; no rows if it does not."""
+    if not folders.exists(spark, dataset_path(data_dir, spec)):
+        log.warning("%s has no %s; reading it as empty", data_dir, spec.name)
+        return no_rows(spark, spec)
+    return read_dataset(spark, data_dir, spec)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published snapshots of a data folder. Before the first publication there are no rows."""
-    if not folders.exists(spark, dataset_path(data_dir, TITLE_HISTORY)):
-        log.warning("%s has no %s; reading it as empty", data_dir, TITLE_HISTORY.name)
-        return no_rows(spark, TITLE_HISTORY)
-    return read_dataset(spark, data_dir, TITLE_HISTORY)
+    return read_if_present(spark, data_dir, TITLE_HISTORY)
 
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
+from marquee.functions.json_fields import is_object, parse_object
+from marquee.operators.parsing import with_parsed
 from marquee.schemas import DETAIL_RESPONSES, FEED_PAGES, TableSpec
 from marquee.sources import folders
 from marquee.sources.datasets import no_rows
@@ -21,6 +23,15 @@ from marquee.sources.datasets import no_rows
 # The JSON sources, with the stamp that decides a line's day. All other sources are dumps.
 _JSON_STAMPS = {FEED_PAGES: "pulled_at", DETAIL_RESPONSES: "fetched_at"}
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_LINES = TableSpec("landed_lines", {"value": "string", "day": "date"})
+
+
+def _parsed(lines: DataFrame, source: TableSpec) -> DataFrame:
+    """Add the `row` in each JSON line that is not blank and, if it is of no use, the `reason`."""
+    line, row = F.col("value"), F.col("row")
+    reason = F.when(~is_object(line, row), "unparsable_line").when(row[_JSON_STAMPS[source]].isNull(), "no_stamp")
+    read = lines.where(F.trim(line) != "").withColumn("row", parse_object(line, source.ddl))
+    return with_parsed(read, {"reason": reason})
 
 
 @dataclass(frozen=True)
@@ -36,17 +47,22 @@ class Landing:
         return [date.fromisoformat(value) for value in values]
 
     def read(self, source: TableSpec, days: Collection[date] | None = None) -> DataFrame:
-        """What landed on `days`, or on any day, with the declared columns of `source`."""
-        root = f"{self.path}/{source.name}"
-        paths = [f"{root}/day={day}" for day in self.days(source) if days is None or day in days]
-        if not paths:
-            return no_rows(self.spark, source)
-        reader = self.spark.read.option("basePath", root)
+        """What landed on `days`, or on any day, with the declared columns of `source`. See also `torn_lines`."""
+        lines = self._lines(source, days)
         if source in _JSON_STAMPS:
-            return reader.schema(source.ddl).json(paths, mode="FAILFAST").select(*source.columns)
-        lines = reader.schema("value string, day date").text(paths)
+            return _parsed(lines, source).where("reason IS NULL").select(*(f"row.{name}" for name in source.columns))
         return self._spread(lines).select(F.col("day").alias("dump_date"), F.col("value").alias("line_text"))
 
+    def torn_lines(self, days: Collection[date] | None = None) -> DataFrame:
+        """The JSON lines that `read` passes over, such as one cut off by a fetcher's crash, with the reason."""
+        pages, responses = (
+            _parsed(self._lines(source, days), source).selectExpr(
+                "day AS landed_date", f"'{source.name}' AS landed_as", "value AS line_text", "reason"
+            )
+            for source in _JSON_STAMPS
+        )
+        return pages.unionByName(responses).where("reason IS NOT NULL")
+
     def write(self, source: TableSpec, rows: DataFrame) -> None:
         """Land captured rows of `source` as files, unchanged, so that they can be loaded again."""
         root = f"{self.path}/{source.name}"
@@ -57,6 +73,13 @@ class Landing:
             writer = rows.select(F.col("dump_date").alias("day"), "line_text").write.partitionBy("day")
             writer.mode("append").text(root, compression="gzip")
 
+    def _lines(self, source: TableSpec, days: Collection[date] | None) -> DataFrame:
+        root = f"{self.path}/{source.name}"
+        paths = [f"{root}/day={day}" for day in self.days(source) if days is None or day in days]
+        if not paths:
+            return no_rows(self.spark, _LINES)
+        return self.spark.read.option("basePath", root).schema(_LINES.ddl).text(paths)
+
     def _spread(self, lines: DataFrame) -> DataFrame:
         # A gzip file cannot be split. With fewer files than cores, only the unzipping stays that narrow.
         cores = self.spark.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.calendar import is_one_of
+from marquee.operators.calendar import unless_on_other_dates
 from marquee.operators.keys import require_valid_keys, valid_keys
 from marquee.schemas import TableSpec
 from marquee.scratch import scratch_path
@@ -77,7 +77,7 @@ class DatedTable:
 
         A null or repeated key raises `KeyViolationError` before any date is touched.
         """
-        wanted = _typed(rows, self.spec).where(is_one_of(self.spec.date_column, days))
+        wanted = unless_on_other_dates(_typed(rows, self.spec), days, self.spec.date_column)
         with valid_keys(wanted, self.spec.key, self.spec.name) as checked:
             written = self._write(self._by_date(checked) if len(days) > 1 else checked, "overwrite")
         self._clear(set(days) - set(written.dates))
@@ -86,7 +86,7 @@ class DatedTable:
     def replace_from(
         self, source: "DatedTable", days: Collection[date], derive: Callable[[DataFrame], DataFrame]
     ) -> Written:
-        """`replace` with the rows of a table that has the same key, to which `derive` only adds columns.
+        """`replace` with the rows of a table that has the same key, which `derive` must leave as it is.
 
         Those rows are checked and laid out by date already, so they are not shuffled again.
         """

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions import dates
 from marquee.operators import calendar
-from marquee.schemas import SNAPSHOT, TITLE_DAY, TITLE_HISTORY
+from marquee.schemas import RATINGS_LOG, SNAPSHOT, TITLE_DAY, TITLE_HISTORY
 from marquee.scratch import materialize
 from marquee.snapshot import titles
 from marquee.snapshot.logs import read_logs
-from marquee.sources.datasets import conform, dataset_path, read_history
+from marquee.sources.datasets import conform, dataset_path, read_dataset, read_history
 from marquee.sources.tables import TableFolder
 
 SIGHTING = (*TITLE_DAY, "ingested_at", "media_type", "title", "popularity")
@@ -42,7 +42,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rating of each catalog title."""
-    return read_logs(spark, data_dir).ratings
+    return titles.newest_ratings(read_dataset(spark, data_dir, RATINGS_LOG))
 
 
 def genre_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from marquee import schemas
 from marquee.concurrency import for_each
 from marquee.functions.dates import day_of
 from marquee.ingest import details, dumps, feed, lineage
+from marquee.plans.daily import load_landed
 from marquee.schemas import TableSpec
 from marquee.sources.datasets import read_dataset
 from marquee.sources.replay import replay_landing
-from marquee.sources.tables import DatedTable, TableFolder, Written
+from marquee.sources.tables import TableFolder, Written
 
 SIGHTING = ("ingested_at", "tmdb_id")
-RAW_LOGS = (schemas.TRENDING_LOG, schemas.DETAILS_LOG, schemas.BASICS_LOG, schemas.RATINGS_LOG)
 
 
 def _landed(spark: SparkSession, data_dir: str, source: TableSpec) -> DataFrame:
@@ -88,10 +88,10 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id, runtime and money of every raw detail row, derived again from its stored record."""
+    """The columns of every raw detail row, derived again from its stored record."""
     records = read_dataset(spark, data_dir, schemas.DETAILS_LOG).select("ingested_at", "raw_json")
     flat = details.normalize_details(records, "raw_json")
-    return flat.select(*SIGHTING, "imdb_id", "runtime", "revenue", "budget")
+    return flat.select(*SIGHTING, "imdb_id", "runtime", "revenue", "budget", "genres", "networks", "raw_json")
 
 
 def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,43 +110,49 @@ def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.select(*SIGHTING, day_of("ingested_at").alias("snapshot_date"))
 
 
-def _append(spark: SparkSession, data_dir: str, log: TableSpec) -> tuple[DatedTable, Written]:
-    table = TableFolder.in_scratch(spark, "working").dated(schemas.by_ingest_date(log.name, log.columns))
-    rows = read_dataset(spark, data_dir, log).withColumn("ingest_date", day_of("ingested_at"))
-    return table, table.append(rows)
+_SOURCES_OF = {
+    schemas.RAW_TRENDING: (schemas.FEED_PAGES,),
+    schemas.RAW_DETAILS: (schemas.FEED_PAGES, schemas.DETAIL_RESPONSES),
+    schemas.RAW_BASICS: (schemas.BASICS_DUMP,),
+    schemas.RAW_RATINGS: (schemas.RATINGS_DUMP,),
+}
 
 
-def _appended(spark: SparkSession, data_dir: str, log: TableSpec) -> DataFrame:
-    table, _ = _append(spark, data_dir, log)
-    return table.read().drop("ingest_date")
+def _append_by_day(spark: SparkSession, data_dir: str, raw_table: TableSpec) -> tuple[DataFrame, Written]:
+    """A new raw table after one load per landed day, and the sum of what the loads reported."""
+    sources = _SOURCES_OF[raw_table]
+    landing, working = replay_landing(spark, data_dir, sources), TableFolder.in_scratch(spark, "working")
+    loads = [load_landed(landing, working, [day], tables=[raw_table]) for day in landing.days(sources[0])]
+    written = sum((load[raw_table.name] for load in loads), Written())
+    return working.dated(raw_table).read(), written
 
 
 def append_trending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trending table after the trending log is appended to it."""
-    return _appended(spark, data_dir, schemas.TRENDING_LOG)
+    """The raw trending table, less the records' text, after each landed day was normalised, stamped and appended."""
+    return _append_by_day(spark, data_dir, schemas.RAW_TRENDING)[0].drop("raw_json")
 
 
 def append_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw details table after the details log is appended to it."""
-    return _appended(spark, data_dir, schemas.DETAILS_LOG)
+    """The raw details table, less its JSON columns, after each landed day was normalised, stamped and appended."""
+    return _append_by_day(spark, data_dir, schemas.RAW_DETAILS)[0].drop("genres", "networks", "raw_json")
 
 
 def append_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalog table after the catalog log is appended to it."""
-    return _appended(spark, data_dir, schemas.BASICS_LOG)
+    """The raw catalog table after each day's dump was parsed, stamped and appended."""
+    return _append_by_day(spark, data_dir, schemas.RAW_BASICS)[0]
 
 
 def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ratings table after the ratings log is appended to it."""
-    return _appended(spark, data_dir, schemas.RATINGS_LOG)
+    """The raw ratings table after each day's dump was parsed, stamped and appended."""
+    return _append_by_day(spark, data_dir, schemas.RAW_RATINGS)[0]
 
 
 def rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and dates that appending each of the four logs reports."""
+    """The rows and dates that the daily loads of each raw table report."""
 
-    def append(log: TableSpec) -> tuple[str, int, int]:
-        _, written = _append(spark, data_dir, log)
-        return log.name, written.rows, len(written.dates)
+    def report(raw_table: TableSpec) -> tuple[str, int, int]:
+        _, written = _append_by_day(spark, data_dir, raw_table)
+        return raw_table.name, written.rows, len(written.dates)
 
-    reports = for_each(spark, append, RAW_LOGS)
+    reports = for_each(spark, report, schemas.RAW_TABLES)
     return spark.createDataFrame(reports, "table_name string, row_count bigint, date_count bigint")

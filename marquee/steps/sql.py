@@ -6,6 +6,13 @@ from marquee.plans import sql as plans
 from marquee.reports import sql as reports
 from marquee.snapshot import sql as snapshot
 
+
+def _list_text(field: str) -> str:
+    """An expression for the list of objects in a field of `doc`, spaced as it was written."""
+    written = rf"""regexp_extract(doc, '"{field}":\s*(\[(?:[^\]"]|"(?:[^"\\]|\\.)*")*\])', 1)"""
+    return f"coalesce(nullif({written}, ''), '[]')"
+
+
 # Loading
 
 SCAN_BASICS_TSV = f"""
@@ -35,22 +42,26 @@ SELECT ingested_at, tmdb_id, title, original_title, release_date FROM ({NORMALIZ
 FIELD_DEFAULTS = f"SELECT ingested_at, tmdb_id, media_type FROM ({NORMALIZE_TRENDING})"
 JSON_ENCODE = f"SELECT ingested_at, tmdb_id, genre_ids FROM ({NORMALIZE_TRENDING})"
 NORMALIZE_DETAILS = f"""
-SELECT ingested_at, CAST(doc ->> 'id' AS BIGINT) AS tmdb_id, {ingest.DETAIL_COLUMNS}
+SELECT ingested_at, CAST(doc ->> 'id' AS BIGINT) AS tmdb_id, {ingest.DETAIL_COLUMNS},
+       {_list_text("genres")} AS genres, {_list_text("networks")} AS networks, doc AS raw_json
 FROM (SELECT ingested_at, raw_json AS doc FROM details_log)
 """
 NESTED_FIELD = f"SELECT ingested_at, tmdb_id, imdb_id FROM ({NORMALIZE_DETAILS})"
 RUNTIME_FALLBACK = f"SELECT ingested_at, tmdb_id, runtime FROM ({NORMALIZE_DETAILS})"
 SNAPSHOT_DATE = "SELECT ingested_at, tmdb_id, CAST(ingested_at AS DATE) AS snapshot_date FROM trending_log"
-APPEND_TRENDING = "SELECT * FROM trending_log"
-APPEND_DETAILS = "SELECT * FROM details_log"
-APPEND_BASICS = "SELECT * FROM basics_log"
-APPEND_RATINGS = "SELECT * FROM ratings_log"
+_INGEST_DATE = "CAST(ingested_at AS DATE) AS ingest_date"
+APPEND_TRENDING = f"SELECT *, {_INGEST_DATE} FROM ({ingest.INGEST_TRENDING_FEED})"
+APPEND_DETAILS = f"SELECT * EXCLUDE (genre_names, network_names), {_INGEST_DATE} FROM ({ingest.INGEST_TITLE_DETAILS})"
+APPEND_BASICS = f"SELECT *, {_INGEST_DATE} FROM ({ingest.INGEST_BASICS_DUMP})"
+APPEND_RATINGS = f"SELECT *, {_INGEST_DATE} FROM ({ingest.INGEST_RATINGS_DUMP})"
 ROWS_WRITTEN = " UNION ALL ".join(
-    f"""
-    SELECT '{log}' AS table_name, count(*) AS row_count,
-           count(DISTINCT CAST(ingested_at AS DATE)) AS date_count FROM {log}
-    """
-    for log in ("trending_log", "details_log", "basics_log", "ratings_log")
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT ingest_date) AS date_count FROM ({rows})"
+    for name, rows in (
+        ("raw_trending", APPEND_TRENDING),
+        ("raw_details", APPEND_DETAILS),
+        ("raw_basics", APPEND_BASICS),
+        ("raw_ratings", APPEND_RATINGS),
+    )
 )
 
 # Conforming

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current while data arrives.
 
 Rows may be days late and none may be dropped, so no watermark can ever evict state. Spark's state store
-therefore holds only what stays small: sums per date and genre, and a flag per pull. What grows with the rows
-is kept in date-partitioned logs, which cost nothing for the days that a batch does not touch.
+therefore holds only what stays small: sums per date and genre. What grows with the rows is kept in
+date-partitioned logs, which cost nothing for the days that a batch does not touch.
 
 Each job returns a configured `DataStreamWriter` whose checkpoint lies beside its tables. The caller picks the
 trigger and starts it, and starting it again carries on where it stopped.

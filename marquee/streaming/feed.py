@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions.dates import day_of, hour_start
-from marquee.ingest.feed import CHART_PAGES, Feed, parse_pages, pull_records, raw_trending_rows
-from marquee.operators.calendar import dates_of
-from marquee.schemas import DETAILS_LOG, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec, by_ingest_date
-from marquee.scratch import cached
+from marquee.ingest.feed import CHART_PAGES, Feed, assemble_pulls, pull_records, raw_trending_rows
+from marquee.operators.joins import lookup, pair_up
+from marquee.operators.latest import latest_per_key
+from marquee.schemas import DETAILS_LOG, FEED_PAGES, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec, by_ingest_date
+from marquee.scratch import materialize
 from marquee.sources.tables import TableFolder
-from marquee.streaming import pulls
 from marquee.streaming.runtime import STREAM_NO, BatchLog, checkpointed, combined, separated
 
 SIGHTINGS = TRENDING_LOG.only("ingested_at", "media_type", "tmdb_id", "title", "popularity", "raw_json")
@@ -49,27 +48,24 @@ ENRICHED_SIGHTINGS = TableSpec(
 
 
 def load_trending(tables: TableFolder, pages: DataFrame, feed: Feed = Feed()) -> DataStreamWriter:
-    """Append each pull's records to the raw trending table as soon as the pages it needs are in."""
+    """Append each pull's records to the raw trending table as soon as the pages it needs are in.
+
+    Pages are logged as they come, and a batch assembles only the pulls that it brings a page of.
+    """
     table = tables.dated(RAW_TRENDING)
+    seen = BatchLog.of(tables, by_ingest_date("chart_pages", FEED_PAGES.columns))
 
-    def append_new_records(batch: DataFrame, _batch_id: int) -> None:
-        # Leaving out what is stored makes a repeated batch harmless, even one that was half committed.
-        with cached(batch):
-            stored = table.read(dates_of(batch, "pulled_at"))
-            unseen = pull_records(batch).join(stored, list(FEED_POSITION), "left_anti")
-            table.append(raw_trending_rows(unseen))
-
-    chart_pages = pages.where(F.col("page_no").between(1, CHART_PAGES))
-    released = (
-        parse_pages(chart_pages.mapInArrow(pulls.drop_copies, pages.schema), feed)
-        .withColumn("pulled_at", F.col("pulled_at").cast("string"))
-        .groupBy("pull_id", "pulled_at")
-        .applyInPandasWithState(
-            pulls.release_when_complete, pulls.RELEASED, pulls.STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumn("pulled_at", F.col("pulled_at").cast("timestamp_ntz"))
-    )
-    return checkpointed(released, tables, RAW_TRENDING.name).foreachBatch(append_new_records)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        distinct = latest_per_key(batch, ["pull_id", "page_no"], ["pulled_at"])
+        days = seen.record(distinct.withColumn("ingest_date", day_of("pulled_at")), batch_id)
+        touched = seen.brought_by(batch_id, days).select("pull_id").distinct()
+        logged, stored = (rows.read(days).join(touched, "pull_id", "left_semi") for rows in (seen, table))
+        # Leaving out what is stored makes a late page or a repeated batch harmless, even a half committed one.
+        unseen = pull_records(assemble_pulls(logged, feed)).join(stored, list(FEED_POSITION), "left_anti")
+        table.append(raw_trending_rows(unseen))
+
+    chart_pages = pages.where(feed.selects() & F.col("page_no").between(1, CHART_PAGES))
+    return checkpointed(chart_pages, tables, RAW_TRENDING.name).foreachBatch(apply)
 
 
 def _digest_log(tables: TableFolder, name: str, columns: dict[str, str]) -> BatchLog:
@@ -111,19 +107,27 @@ def watch_health(tables: TableFolder, trending: DataFrame) -> DataStreamWriter:
     return checkpointed(trending, tables, FEED_HEALTH.name).foreachBatch(apply)
 
 
+def completed_pairs(logged: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of `logged` sightings and details whose later half came in a batch. No older pair is formed."""
+    key = ["tmdb_id", "media_type", "ingested_at", "ingest_date"]
+    is_new = F.col("batch_id") == batch_id
+    touched = lookup(logged, logged.where(is_new).select(*key).distinct(), key, "left_semi")
+    sightings, fetched = separated(materialize(_first_arrivals(touched), "touched-rows"), 2)
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        details = right.select(*key, "imdb_id", "runtime", "revenue")
+        return pair_up(left.select(*key, "title", "popularity"), details, key)
+
+    return pairs(sightings.where(is_new), fetched).unionByName(pairs(sightings.where(~is_new), fetched.where(is_new)))
+
+
 def enrich_sightings(tables: TableFolder, trending: DataFrame, details: DataFrame) -> DataStreamWriter:
     """Append each sighting with the details that its run fetched, in the batch that brings the later one."""
-    key = ["tmdb_id", "media_type", "ingested_at", "ingest_date"]
     seen = _digest_log(tables, "enrichment_rows", {**SIGHTINGS.columns, **DETAILS.columns, STREAM_NO: "int"})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = seen.record(_digested(batch), batch_id)
-        sightings, fetched = separated(_first_arrivals(seen.read(days)), 2)
-        pairs = sightings.select(*key, "title", "popularity", F.col("batch_id").alias("sighted_in")).join(
-            fetched.select(*key, "imdb_id", "runtime", "revenue", F.col("batch_id").alias("fetched_in")), key
-        )
-        completed = pairs.where(F.greatest("sighted_in", "fetched_in") == batch_id)
-        BatchLog.of(tables, ENRICHED_SIGHTINGS).record(completed, batch_id)
+        BatchLog.of(tables, ENRICHED_SIGHTINGS).record(completed_pairs(seen.read(days), batch_id), batch_id)
 
     joinable = combined(trending, details).dropna(subset=["tmdb_id", "media_type"])
     return checkpointed(joinable, tables, ENRICHED_SIGHTINGS.name).foreachBatch(apply)

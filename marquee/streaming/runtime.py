@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
 from marquee.schemas import TableSpec
 from marquee.sources.tables import DatedTable, TableFolder
@@ -15,6 +16,10 @@ from marquee.sources.tables import DatedTable, TableFolder
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# Spark remembers the name of every file for this long. Rows may be of any age, but a file is not picked up
+# if it was last modified this much earlier than the newest one seen.
+MAX_FILE_AGE = "90d"
+
 STREAM_NO = "stream_no"
 
 
@@ -22,8 +27,7 @@ def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame
     """The Parquet files that arrive anywhere below `<inbox>/<table>`, as a stream with a declared schema."""
     reader = spark.readStream.schema(spec.ddl)
     options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
-    # Files are otherwise skipped if they were last modified a week before the newest one seen.
-    return reader.options(**options, maxFileAge="36500d").parquet(f"{inbox}/{spec.name}")
+    return reader.options(**options, maxFileAge=MAX_FILE_AGE).parquet(f"{inbox}/{spec.name}")
 
 
 def combined(*streams: DataFrame) -> DataFrame:
@@ -65,11 +69,22 @@ class BatchLog(DatedTable):
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.spec.columns)
         return set(self._write(self._by_date(stamped), "overwrite", "batch_id").dates)
 
-    def current(self, days: Collection[date] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The last row recorded for each key on `days`, optionally as it was before some batch."""
+    def brought_by(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The rows that one batch recorded on `days`."""
+        return self.read(days).where(F.col("batch_id") == batch_id)
+
+    def current(
+        self, days: Collection[date] | None = None, before_batch: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The last row recorded for each key on `days`, optionally as it was before some batch.
+
+        `only` has some of the key's columns; rows that match none of it are dropped before they are ranked.
+        """
         rows = self.read(days)
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
         return latest_per_key(rows, self.spec.key, ["batch_id"]).drop("batch_id")
 
 

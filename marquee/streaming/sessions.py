@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.functions.dates import day_of
-from marquee.operators.calendar import dates_of
 from marquee.schemas import TRENDING_LOG, TableSpec
+from marquee.scratch import materialize_measured
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import BatchLog, checkpointed
 
@@ -86,11 +86,11 @@ def follow_sessions(tables: TableFolder, trending: DataFrame) -> DataStreamWrite
     log = BatchLog.of(tables, TITLE_SESSIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sighted = dates_of(batch, "ingested_at")
-        if sighted:
-            within_reach = [day for day in log.dates() if day >= sighted[0] - MAX_GAP]
-            known = _live(log.current(within_reach, before_batch=batch_id))
-            log.record(_session_changes(known, _daily_spans(batch)), batch_id)
+        spans, seen = materialize_measured(_daily_spans(batch), "spans", since=F.min(day_of("first_seen_at")))
+        if seen["since"]:
+            within_reach = [day for day in log.dates() if day >= seen["since"] - MAX_GAP]
+            known = _live(log.current(within_reach, before_batch=batch_id, only=spans.select("tmdb_id")))
+            log.record(_session_changes(known, spans), batch_id)
 
     sightings = trending.where(F.col("tmdb_id") != 0)
     return checkpointed(sightings, tables, TITLE_SESSIONS.name).foreachBatch(apply)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee import schemas
-from marquee.catalog.ratings import merge_load
+from marquee.catalog.ratings import merge_load, news_in_load
 from marquee.concurrency import together
 from marquee.metrics.jobs import with_days_before
 from marquee.metrics.movement import day_over_day, with_velocity
@@ -15,9 +15,10 @@ from marquee.metrics.scorecards import genre_performance
 from marquee.operators.calendar import dates_of, shifted
 from marquee.operators.joins import lookup
 from marquee.schemas import TITLE_DAY, TableSpec
-from marquee.scratch import cached
+from marquee.scratch import cached, materialize
 from marquee.snapshot.jobs import build_snapshot
 from marquee.snapshot.titles import RawLogs, daily_sightings, newest_per_day
+from marquee.sources import folders
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import BatchLog, checkpointed, combined, separated, upsert_into
 
@@ -38,31 +39,49 @@ def _winners_log(tables: TableFolder, name: str, source: TableSpec) -> BatchLog:
     return BatchLog.of(tables, TableSpec(name, columns, date_column="snapshot_date"))
 
 
+def _with_new_ratings(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Snapshot rows in which the titles in `changed` have its rating and votes."""
+    columns = ("imdb_rating", "imdb_vote_count")
+    joined = lookup(stored, changed.select("imdb_id", F.struct(*columns).alias("new")), ["imdb_id"])
+    new = F.col("new")
+    return joined.withColumns({name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns})
+
+
 def maintain_snapshot(
     tables: TableFolder, trending: DataFrame, details: DataFrame, ratings: DataFrame
 ) -> DataStreamWriter:
-    """Keep the snapshot table current, rebuilding the days that each batch of the three raw logs affects."""
+    """Keep the snapshot table current.
+
+    A batch rebuilds the days on which it brings sightings or details. Any other day is rewritten only if it
+    shows a title whose rating or votes changed, and then from its stored rows.
+    """
+    spark, table = tables.spark, tables.dated(schemas.SNAPSHOT)
     sightings_log = _winners_log(tables, "snapshot_sightings", SIGHTINGS)
     details_log = _winners_log(tables, "snapshot_details", DETAILS)
     current_ratings = tables.versioned(schemas.CURRENT_RATINGS)
 
-    def days_showing(load: DataFrame, days: set[date]) -> list[date]:
-        rated_ids = load.select(F.col("tconst").alias("imdb_id")).distinct()
-        return dates_of(lookup(details_log.read(days), rated_ids, ["imdb_id"], "left_semi"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         sightings, fetched, load = separated(batch, 3)
-        sighted, detailed, rated = together(
-            tables.spark,
+        sighted, detailed, news = together(
+            spark,
             lambda: sightings_log.record(newest_per_day(sightings), batch_id),
             lambda: details_log.record(newest_per_day(fetched), batch_id),
-            lambda: None if load.isEmpty() else merge_load(current_ratings, load),
+            lambda: None if load.isEmpty() else materialize(news_in_load(current_ratings.read(), load), "news"),
         )
-        days = sighted | detailed
-        if rated:
-            days.update(days_showing(load, set(details_log.dates()) - days))
-        logs = RawLogs(sightings_log.read(days), details_log.read(days), current_ratings.read())
-        build_snapshot(tables.dated(schemas.SNAPSHOT), logs, days)
+        # Days are noted before they are rewritten in place, so that a repeated batch rebuilds them from the logs.
+        notes = f"{tables.path}/batch_logs/restated_days/batch_id={batch_id}"
+        days = sighted | detailed | set(map(date.fromisoformat, folders.partition_values(spark, notes, "day")))
+        if news is not None and not news.isEmpty():
+            changed = news.where("changed").withColumnRenamed("tconst", "imdb_id")
+            restated = dates_of(lookup(table.read(set(table.dates()) - days), changed, ["imdb_id"], "left_semi"))
+            for day in restated:
+                folders.make_folder(spark, f"{notes}/day={day}")
+            merge_load(current_ratings, load)
+            if restated:
+                table.replace_from(table, restated, lambda stored: _with_new_ratings(stored, changed))
+        if days:
+            logs = RawLogs(sightings_log.read(days), details_log.read(days), current_ratings.read())
+            build_snapshot(table, logs, days)
 
     arrivals = combined(trending, details, ratings)
     return checkpointed(arrivals, tables, schemas.SNAPSHOT.name).foreachBatch(apply)

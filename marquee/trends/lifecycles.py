@@ -17,6 +17,7 @@ CATALOG_AGE = 10
 
 # How much of a smoothed value is left after a day.
 DAILY_RETENTION = 0.7
+SMOOTHING_BLOCK = 32
 
 
 def title_timeline() -> WindowSpec:
@@ -142,25 +143,30 @@ def resurgences(snapshots: DataFrame, min_days_away: int = 7) -> DataFrame:
 
 
 def smoothed(snapshots: DataFrame, retention: float = DAILY_RETENTION) -> DataFrame:
-    """Exponentially smoothed popularity, in which the past also fades on days off the chart."""
+    """Exponentially smoothed popularity, in which the past also fades on days off the chart.
 
-    def entry(reading: Column, value: Column) -> Column:
-        return reading.withField("smoothed", value)
+    Appending to an array copies it. So a title's readings are smoothed in short blocks, each of which
+    starts from the last value of the block before it.
+    """
 
     def extend(series: Column, reading: Column) -> Column:
         last = F.element_at(series, -1)
         kept = F.pow(F.lit(retention), F.datediff(reading["snapshot_date"], last["snapshot_date"]))
         value = reading["popularity"] + kept * (last["smoothed"] - reading["popularity"])
-        return F.array_append(series, entry(reading, value))
+        return F.array_append(series, reading.withField("smoothed", value))
+
+    def add_block(blocks: Column, start: Column) -> Column:
+        carried = F.slice(F.element_at(blocks, -1), -1, 1)
+        block = F.aggregate(F.slice("readings", start + 1, SMOOTHING_BLOCK), carried, extend)
+        return F.array_append(blocks, F.slice(block, 2, SMOOTHING_BLOCK))
 
     first = F.col("readings")[0]
-    series = F.aggregate(
-        F.slice("readings", 2, F.size("readings")), F.array(entry(first, first["popularity"])), extend
-    )
+    starts = F.sequence(F.lit(1), F.size("readings"), F.lit(SMOOTHING_BLOCK))
+    blocks = F.aggregate(starts, F.array(F.array(first.withField("smoothed", first["popularity"]))), add_block)
     return (
         snapshots.where(F.col("popularity").isNotNull())
         .groupBy("tmdb_id")
         .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", "popularity"))).alias("readings"))
-        .select("tmdb_id", F.inline(series))
+        .select("tmdb_id", F.inline(F.flatten(blocks)))
         .select(*TITLE_DAY, "popularity", "smoothed")
     )

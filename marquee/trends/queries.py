@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.datasets import read_history
 from marquee.trends import charts, genres, lifecycles
+from marquee.trends.rating_drivers import rating_drivers
 
 
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,11 @@ def genre_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.momentum(read_history(spark, data_dir))
 
 
+def genre_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's move in a genre's rating by titles that left, stayed or arrived, and the title behind it."""
+    return rating_drivers(read_history(spark, data_dir))
+
+
 def genre_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres go together on trending titles, and how those blends rate."""
     return genres.pair_affinity(read_history(spark, data_dir))

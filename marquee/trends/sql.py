@@ -1,6 +1,6 @@
 """What the exact analyses return, stated in DuckDB SQL. The tests compare each with its statement."""
 
-from marquee.metrics.sql import DAY_OVER_DAY, VOTE_WEIGHTED_RATING, names_in
+from marquee.metrics.sql import DAY_OVER_DAY, GENRE_MENTIONS, GENRE_PERFORMANCE, VOTE_WEIGHTED_RATING, names_in
 
 LATEST_TITLE_ROWS = """
 SELECT * FROM title_history QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY tmdb_id)
@@ -232,3 +232,32 @@ SELECT genre, count(*) AS title_count, sum(budget)::BIGINT AS total_budget,
 FROM (SELECT *, unnest({_GENRES}) AS genre FROM movie)
 GROUP BY genre HAVING title_count >= 3
 """
+
+GENRE_RATING_DRIVERS = f"""
+WITH rated AS (
+    FROM ({GENRE_PERFORMANCE}) WHERE weighted_imdb_rating IS NOT NULL
+), moves AS (
+    SELECT now.snapshot_date, now.genre, was.weighted_imdb_rating AS previous_rating, now.weighted_imdb_rating AS rating
+    FROM rated AS now JOIN rated AS was ON was.genre = now.genre AND was.snapshot_date = now.snapshot_date - 1
+), involved AS (
+    SELECT moves.*, tmdb_id, seen.snapshot_date = moves.snapshot_date AS later,
+           coalesce(imdb_vote_count, 0) AS votes, coalesce(imdb_rating, 0) AS score,
+           votes * (score - previous_rating) / sum(votes) OVER (PARTITION BY moves.snapshot_date, moves.genre, later)
+               AS pull
+    FROM moves JOIN ({GENRE_MENTIONS}) AS seen
+      ON seen.genre = moves.genre AND seen.snapshot_date BETWEEN moves.snapshot_date - 1 AND moves.snapshot_date
+), titles AS (
+    SELECT snapshot_date, genre, previous_rating, rating, tmdb_id,
+           bool_and(NOT later) AS departed, bool_and(later) AS arrived, count(DISTINCT later) = 2 AS held,
+           sum(votes * score) FILTER (NOT later) AS points_before, sum(votes) FILTER (NOT later) AS votes_before,
+           sum(votes * score) FILTER (later) AS points_after, sum(votes) FILTER (later) AS votes_after,
+           round(abs(sum(if(later, pull, -pull))), 9) AS shift
+    FROM involved GROUP BY ALL
+)
+SELECT snapshot_date, genre, previous_rating,
+       sum(points_before) FILTER (held) / nullif(sum(votes_before) FILTER (held), 0) AS holdover_rating_before,
+       sum(points_after) FILTER (held) / nullif(sum(votes_after) FILTER (held), 0) AS holdover_rating_after,
+       rating, count(*) FILTER (departed) AS departures, count(*) FILTER (held) AS holdovers,
+       count(*) FILTER (arrived) AS arrivals, first(tmdb_id ORDER BY shift DESC, tmdb_id) AS driver_tmdb_id
+FROM titles GROUP BY ALL
+"""

@@ -37,10 +37,20 @@ def test_merging_carries_on_after_a_stop_and_revisits_a_load_that_grew(spark, cu
     assert values(current.read()) == MERGED
 
 
-def test_a_long_backlog_is_caught_up_on_whole(spark, current, monkeypatch):
-    monkeypatch.setattr(ratings, "MAX_SINGLE_MERGES", 1)
-    assert ratings.merge_pending_loads(current, frame(spark, RATINGS_LOG, sum(LOADS, []))) == 2
-    assert values(current.read()) == MERGED
+def test_a_long_backlog_is_merged_load_by_load_through_a_stop(spark, current, monkeypatch):
+    backlog = frame(spark, RATINGS_LOG, [rating("tt1", 5.0, votes, at(0, votes)) for votes in range(20)]).coalesce(1)
+    merged = []
+
+    def merge_or_stop(_table, load):
+        merged.append(values(load, "num_votes"))
+        if len(merged) == 18:
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(ratings, "merge_load", merge_or_stop)
+    with pytest.raises(OSError):
+        ratings.merge_pending_loads(current, backlog)
+    assert ratings.merge_pending_loads(current, backlog) == 3
+    assert merged == [[votes] for votes in (*range(18), 17, 18, 19)]
 
 
 def test_nearest_name_wins_then_nearest_year_then_smallest_id(spark):

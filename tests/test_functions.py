@@ -111,3 +111,19 @@ def test_velocity_labels_at_their_bounds(check):
 
 def test_unknown_direction_is_a_question_mark(check):
     check(scoring.direction_symbol, ["string"], [("rising", "↑"), ("new", "★"), ("other", "?"), (None, "?")])
+
+
+def test_nothing_may_follow_an_object_and_its_numbers_must_be_numbers(check):
+    def is_object(body):
+        return json_fields.is_object(body, json_fields.parse_object(body, "id int"))
+
+    trailing = ('{"id": 1} junk }', '{"id": 1}{"id": 2}', '{"id": 1}}', '{"id": 1},{}', '{"id": 1}],"values":[{}')
+    not_numbers = ('{"other": NaN}', '{"other": [-Infinity]}', '{"id": 1,}')
+    valid = ('{"other": "NaN} \\" ]"}', '{"other": [{"é": 1e5}]}')
+    cases = [*((body, False) for body in trailing + not_numbers), *((body, True) for body in valid)]
+    check(is_object, ["string"], cases)
+
+
+def test_nothing_may_follow_a_list(check):
+    malformed = ('[{"name": "A"}]]', '[{"name": "A"}][]', '[{"name": "A"}],[]', '[{"name": "A", "id": NaN}]')
+    check(json_fields.joined_names, ["string"], [(' [{"name": "Å"}] ', "Å"), *((each, "") for each in malformed)])

@@ -4,11 +4,11 @@ import gzip
 import json
 
 from marquee import schemas
-from marquee.ingest import dumps, jobs
-from marquee.ingest.feed import Feed, assemble_pulls, pull_records, raw_trending_rows
+from marquee.ingest import details, dumps, jobs
+from marquee.ingest.feed import Feed, assemble_pulls, failed_pulls, pull_records, raw_trending_rows
 from marquee.sources.landing import Landing
 from marquee.sources.tables import Written
-from tests.rows import at, day, lines, page, record, response
+from tests.rows import at, day, history, lines, page, record, response, title
 from tests.support import frame, values
 
 
@@ -140,3 +140,32 @@ def test_captured_rows_survive_landing_unchanged(spark, tmp_path):
     landing.write(schemas.FEED_PAGES, pages)
     assert values(landing.read(schemas.FEED_PAGES)) == values(pages)
     assert landing.read(schemas.FEED_PAGES, [day(1)]).collect() == []
+
+
+def test_pages_with_trailing_text_or_no_numbers_fail_their_pull(spark):
+    # Made-up corruptions of a good page.
+    good = '{"results": [{"id": 1, "popularity": 1e999}]}'
+    bodies = [good, good + " junk }", good + good, good.replace("1e999", "NaN"), good.replace("1e999", '"NaN"')]
+    pulls = assemble_pulls(frame(spark, schemas.FEED_PAGES, [page(n, 1, body=body) for n, body in enumerate(bodies)]))
+    assert values(failed_pulls(pulls), "pull_id", "reason") == [(pull, "unparsable_page") for pull in (1, 2, 3)]
+    assert values(raw_trending_rows(pull_records(pulls)), "pull_id", "popularity") == [(0, None), (4, None)]
+
+
+def test_a_detail_body_with_trailing_text_is_a_bad_body(spark):
+    answers = frame(spark, schemas.DETAIL_RESPONSES, [response(1, "/movie/1", body='{"id": 1, "runtime": 5} junk }')])
+    records = pull_records(assemble_pulls(frame(spark, schemas.FEED_PAGES, [page(1, 1, [record(1)])])))
+    assert values(details.answer_requests(details.detail_requests(records), answers), "reason") == ["bad_body"]
+    assert values(details.look_up_details(history(spark, [title(1)]), answers), "found") == [False]
+
+
+def test_a_dump_is_read_once_for_its_rows_and_its_rejects(spark, working):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    dump = frame(spark, schemas.RATINGS_DUMP, lines("tt1\t7.0\t5", "tt2\t7,5\t5", f"tt3\t{'9' * 400}\t5"))
+    written = jobs.load_dump(working, dump.mapInArrow(counted, dump.schema), dumps.RATINGS)
+    assert (written.rows, written.rejected, reads.value) == (1, 2, 3)

@@ -102,3 +102,12 @@ def test_a_repeated_title_stops_all_five_tables(spark, working):
     with pytest.raises(KeyViolationError):
         jobs.build_metrics(working, history(spark, [title(1, genres="Drama")] * 3), [day()])
     assert [working.dated(spec).dates() for spec in METRIC_TABLES] == [[]] * 5
+
+
+def test_a_snapshot_row_without_a_date_stops_the_metrics(spark, working):
+    rows = history(spark, [title(1), title(2, snapshot_date=None)])
+    with pytest.raises(KeyViolationError):
+        jobs.build_metrics(working, rows, [day()])
+    with pytest.raises(KeyViolationError):
+        jobs.build_metric(working, jobs.VELOCITY, rows, [day()])
+    assert not any(working.dated(spec).dates() for spec in METRIC_TABLES)

@@ -89,7 +89,23 @@ def test_rating_estimates_beat_the_mean_and_ignore_held_out_ratings(spark, sampl
 def test_a_title_with_nothing_known_gets_the_training_mean(spark):
     unknown = title(3, genres=None, popularity=None, release_year=None)
     rows = history(spark, [title(1, imdb_rating=6.0), title(2, imdb_rating=8.0), unknown])
-    assert values(ratings.estimate_ratings(rows)) == [(3, "missing", None, 7.0)]
+    assert values(ratings.estimate_ratings(rows)) == [(3, "missing", None, pytest.approx(7.0))]
+
+
+def test_thirty_rated_titles_are_enough_to_learn_from_the_feeds_score(spark):
+    def scored(tmdb_id, score, **fields):
+        return title(tmdb_id, tmdb_vote_average=score, tmdb_vote_count=500, **fields)
+
+    rated = [scored(5 * number + 1, 2 + number / 4, imdb_rating=2 + number / 4) for number in range(30)]
+    estimates = ratings.estimate_ratings(history(spark, [*rated, scored(2, 3.0), scored(3, 9.0)]))
+    assert values(estimates, "estimated_rating") == pytest.approx([3.0, 9.0], abs=0.2)
+
+
+def test_every_genre_has_an_effect_of_its_own(spark):
+    rated = [title(5 * number + 1, genres=f"Genre {number}", imdb_rating=1 + number / 12) for number in range(100)]
+    unrated = [title(5 * number + 2, genres=f"Genre {number}") for number in range(100)]
+    estimates = to_pandas(ratings.estimate_ratings(history(spark, rated + unrated)), "tmdb_id").estimated_rating
+    assert (np.diff(estimates) > 1e-3).all()
 
 
 def test_genre_suggestions_beat_the_commonest_genre(spark, sample_dir):
@@ -115,6 +131,22 @@ def test_genre_suggestions_read_the_whole_newest_overview_in_any_case(spark):
     assert suggested == [(4, "missing", None, 27), (5, "holdout", 99, 35)]
 
 
+def test_a_rare_word_counts_beside_any_number_of_commoner_ones(spark):
+    common = " ".join(f"w{number}" for number in range(66_000))
+    rows = [
+        sighting(1, overview=f"{common} ghost", genre_ids="[27]"),
+        sighting(2, overview=f"{common} wedding", genre_ids="[35]"),
+        sighting(3, overview="ghost"),
+        sighting(4, overview="wedding"),
+    ]
+    suggested = overviews.predict_genres(frame(spark, TRENDING_LOG, rows))
+    assert values(suggested, "tmdb_id", "predicted_genre_id") == [(3, 27), (4, 35)]
+
+    stories = [common] * 3 + ["ghost", "wedding"] * 2
+    titles = spark.createDataFrame(list(enumerate(stories)), "tmdb_id bigint, overview string")
+    assert {"ghost", "wedding"} < set(values(overviews.find_themes(titles, 3)[1], "keywords"))
+
+
 def test_themes_separate_two_kinds_of_story(spark):
     stories = [("The ghost haunts a manor", 30.0), ("The crew robs a vault", 10.0)] * 6
     rows = [sighting(n, overview=f"{text} {n}", popularity=p) for n, (text, p) in enumerate(stories, 1)]

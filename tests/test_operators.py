@@ -3,6 +3,7 @@
 import random
 import statistics
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ranking
 from marquee.operators.components import connected_components
-from marquee.operators.edit_join import join_similar_names
-from marquee.operators.joins import lookup
+from marquee.operators.edit_join import candidate_pairs, join_similar_names
+from marquee.operators.joins import lookup, pair_up
 from marquee.operators.latest import latest_per_key
 from marquee.operators.neighbours import nearest_neighbours
 from marquee.operators.tag_system import solve_tag_system
@@ -77,8 +78,8 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark):
     assert values(connected_components(table(spark, a=one, b=other), "a", "b")) == expected
 
 
-@pytest.mark.parametrize("chars_per_edit", [5, 2])
-def test_edit_join_finds_exactly_the_pairs_that_comparing_all_would(spark, chars_per_edit):
+@pytest.mark.parametrize(("chars_per_edit", "max_pairs"), [(5, 40), (2, 40), (2, 1)])
+def test_edit_join_finds_exactly_the_pairs_that_comparing_all_would(spark, chars_per_edit, max_pairs):
     chance = random.Random(3)
 
     def edited(name):
@@ -95,10 +96,32 @@ def test_edit_join_finds_exactly_the_pairs_that_comparing_all_would(spark, chars
 
     left = table(spark, name=probes).withColumn("block", F.lit(1))
     right = table(spark, name=targets, target=targets).withColumn("block", F.explode(F.lit([1, 2])))
-    found = join_similar_names(left, right, ["block"], chars_per_edit).distinct()
+    found = join_similar_names(left, right, ["block"], chars_per_edit, max_pairs).distinct()
     assert values(found, "name", "target", "distance") == expected
 
 
+def test_names_with_a_long_common_start_are_not_all_compared(spark):
+    def series(count, seed):
+        chance = random.Random(seed)
+        endings = ("".join(chance.choices(ascii_lowercase, k=10)) for _ in range(count))
+        return table(spark, name=(f"untitled horror project {ending}" for ending in endings))
+
+    def candidates(count):
+        left, right = series(count, "left"), series(count, "right").union(series(count // 10, "left"))
+        return candidate_pairs(*(side.withColumn("block", F.lit(1)) for side in (left, right)), ["block"], 5).count()
+
+    few, many = candidates(500), candidates(2_000)
+    assert 200 <= many <= 6 * few and many < 5 * 2_000
+
+
+def test_pairing_in_tiles_gives_the_plain_join_and_spreads_a_hot_key(spark):
+    left = table(spark, key=[1] * 60 + [2, 2, 3, None], one=[*range(60), 7, 7, 8, 9])
+    right = table(spark, key=[1] * 45 + [2, 4, None], other=range(48))
+    pairs = pair_up(left, right, ["key"], tile_rows=10)
+    assert values(pairs) == values(left.join(right, "key"))
+    assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 60 * 45 / 2
+
+
 def points(spark, vectors):
     return table(spark, id=range(len(vectors)), vector=vectors.tolist())
 
@@ -125,8 +148,7 @@ def test_neighbours_across_cells_are_exact_although_a_third_of_the_points_coinci
         assert np.allclose(distances[one], to_all[nearest])
 
 
-@pytest.mark.parametrize("max_coefficients", [1_000, 0], ids=["in memory", "with joins"])
-def test_tag_system_equals_a_direct_solution(spark, max_coefficients):
+def test_tag_system_equals_a_direct_solution(spark):
     tags = "abcd"
     tag_sets, weights = ["ab", "ba", "b", "abc", ""], [1.0, 2.0, -0.5, 1.5, 9.0]
     diagonal, target = [2.0, 3.0, 1.0, 4.0], [1.0, -2.0, 0.0, 8.0]
@@ -135,5 +157,5 @@ def test_tag_system_equals_a_direct_solution(spark, max_coefficients):
 
     items = table(spark, tags=map(list, tag_sets), weight=weights)
     terms = table(spark, tag=tags, diagonal=diagonal, target=target)
-    solved = solve_tag_system(items, terms, max_coefficients)
+    solved = solve_tag_system(items, terms)
     assert [value for _, value in values(solved)] == pytest.approx(expected, rel=1e-10)

@@ -51,14 +51,34 @@ def test_courses_of_titles_take_one_shuffle(spark, data_dir, name):
     assert shuffles(QUERIES[name](spark, data_dir)) == 1
 
 
-@pytest.mark.parametrize("metric", jobs.ALL_METRICS, ids=lambda metric: metric.table.name)
+@pytest.mark.parametrize(
+    "metric", [jobs.TRACKER, jobs.GENRES, jobs.NETWORKS, jobs.CATALOG], ids=lambda metric: metric.table.name
+)
 def test_metrics_read_only_their_columns_and_the_key_check_adds_no_shuffle(spark, data_dir, metric):
     rows = metric.compute(read_history(spark, data_dir))
     assert "revenue" not in plan_of(rows)
-    # The velocity's bounds take two more: three columns by title, then two numbers per date.
-    expected = 3 if metric is jobs.VELOCITY else 1
     with valid_keys(rows, metric.table.key, metric.table.name) as checked:
-        assert shuffles(checked) == shuffles(rows) == expected
+        assert shuffles(checked) == shuffles(rows) == 1
+
+
+def test_velocity_takes_its_bounds_from_changes_that_are_computed_once(spark, data_dir, working):
+    assert "Window" not in plan_of(jobs.VELOCITY.compute(read_history(spark, data_dir)))
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = history(spark, course(1, [1.0, 2.0, 3.0]))
+    jobs.build_metric(working, jobs.VELOCITY, rows.mapInArrow(counted, rows.schema), [day(1), day(2)])
+    assert reads.value == 3
+
+
+def test_only_the_ratings_of_linked_titles_are_ranked(spark, data_dir):
+    plan = plan_of(read_logs(spark, data_dir, [day()]).ratings)
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
 
 
 def test_snapshot_drops_superseded_rows_before_each_shuffle(spark, data_dir):

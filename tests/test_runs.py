@@ -5,15 +5,14 @@ import json
 import pytest
 
 from marquee import cli, schemas
-from marquee.metrics.jobs import ALL_METRICS, build_metrics
+from marquee.metrics.jobs import build_metrics
 from marquee.plans.publishing import publish
 from marquee.plans.repair import Backfill, backfill_holes
 from marquee.schemas import METRIC_TABLES, SNAPSHOT, TRENDING_TRACKER
 from marquee.sources.landing import Landing
-from marquee.sources.tables import DatedTable
 from marquee.streaming.snapshots import LIVE_TRACKER
 from tests.rows import at, course, day, history, lines, page, raw_logs, record, response, sighting
-from tests.support import assert_same_rows, frame, values, write_parquet
+from tests.support import assert_metrics_follow_snapshots, fail_writes_to, frame, values, write_parquet
 
 
 @pytest.fixture
@@ -50,29 +49,11 @@ def marquee(spark, tmp_path, capsys):
 REFRESH = "refresh --landing --working --published"
 
 
-def fail_writes_to(monkeypatch, path):
-    """Makes every write to one table fail, as a lost job would."""
-    write = DatedTable._write
-
-    def failing(table, *arguments):
-        if table.path == path:
-            raise OSError("made-up failure")
-        return write(table, *arguments)
-
-    monkeypatch.setattr(DatedTable, "_write", failing)
-
-
-def assert_metrics_follow_snapshots(tables):
-    snapshots = tables.dated(SNAPSHOT).read()
-    for metric in ALL_METRICS:
-        assert_same_rows(tables.dated(metric.table).read().collect(), metric.compute(snapshots).collect())
-
-
 def test_runs_build_on_each_other_and_recover_from_a_failure(land, marquee, working, published, monkeypatch):
     land(0, 40.0, rating=7.0)
     land(1, 60.0, rating=8.0, pull_id=2)
     report = json.loads(marquee(REFRESH, "--date", day(0)))
-    assert [written["rows"] for written in report.values()] == [1, 1, 0, 1, 1, 1, 0, 0, 1, 0]
+    assert [written["rows"] for written in report.values()] == [1, 1, 0, 1, 0, 1, 1, 0, 0, 1, 0]
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         fail_writes_to(patch, working.dated(schemas.CONTENT_VELOCITY).path)
@@ -168,3 +149,16 @@ def test_queries_can_be_listed_and_run(spark, marquee, sample_dir, tmp_path):
     assert "chart_turnover: Debuts" in marquee("queries")
     marquee("query --output", "refresh_status", "--data", sample_dir)
     assert spark.read.parquet(str(tmp_path / "output")).first().date_count > 0
+
+
+def test_a_torn_line_is_quarantined_and_the_rest_of_its_day_published(land, marquee, working, published, tmp_path):
+    land(0, 40.0)
+    # Made-up leftovers of a fetcher that crashed while writing.
+    torn = ['{"pull_id": 2, "pulled_at": "2024-01-15T07:00:00", "body": "{\\"res', '{"pull_id": 3}']
+    (tmp_path / f"landing/feed_pages/day={day(0)}/crashed.json").write_text("\n\n".join(torn))
+    marquee(REFRESH, "--date", day(0))
+    assert values(published.dated(TRENDING_TRACKER).read(), "tmdb_id", "popularity") == [(1, 40.0)]
+    assert values(working.dated(schemas.TORN_LINES).read()) == [
+        (day(0), "feed_pages", torn[0], "unparsable_line"),
+        (day(0), "feed_pages", torn[1], "no_stamp"),
+    ]

@@ -4,19 +4,21 @@ After each delivery the job is run, its last commit is hidden, and it is run aga
 crash just before the commit leaves behind, so every batch is processed twice.
 """
 
+import re
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marquee import schemas
-from marquee.streaming.feed import FEED_HEALTH, read_enriched
+from marquee.streaming.feed import FEED_HEALTH, completed_pairs, read_enriched
 from marquee.streaming.jobs import STREAM_JOBS
 from marquee.streaming.runtime import drain
 from marquee.streaming.sessions import read_sessions
 from marquee.streaming.snapshots import LIVE_TRACKER
 from tests.rows import at, day, detail, page, rating, record, sighting, title
-from tests.support import values, write_parquet
+from tests.support import fail_writes_to, plan_of, values, write_parquet
 
 
 @pytest.fixture
@@ -65,6 +67,42 @@ def test_snapshot_takes_late_details_and_ratings_and_drops_an_untitled_winner(de
     assert stored() == [(day(0), "New", 8.0)]
 
 
+def test_the_feed_stream_keeps_no_state_and_stays_in_the_jvm(working, tmp_path):
+    write_parquet(f"{tmp_path}/feed_pages/0.parquet", schemas.FEED_PAGES, [page(1, 1, [record(1)])])
+    query = STREAM_JOBS["feed"].writer(str(tmp_path), working).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert not re.search("Python|Pandas|Arrow", plan_of(query))
+
+
+@pytest.fixture
+def rated_days(deliver, working):
+    """A snapshot table in which title 1 is rated on two days and title 2 on a third."""
+    shown = [(1, at(0)), (1, at(1)), (2, at(2))]
+    details = [detail(tmdb_id, stamp, imdb_id=f"tt{tmdb_id}") for tmdb_id, stamp in shown]
+    deliver("snapshot", [sighting(*each) for each in shown], details, [rating("tt1", 6.0), rating("tt2", 7.0)])
+    return working.dated(schemas.SNAPSHOT)
+
+
+def test_only_a_changed_rating_rewrites_days_and_only_those_of_its_title(deliver, rated_days):
+    before, other_title = sorted(rated_days.read().inputFiles()), rated_days.read([day(2)]).inputFiles()
+    deliver("snapshot", [], [], [rating("tt1", 6.0), rating("tt2", 7.0, stamp=at(5)), rating("tt9", 1.0)])
+    assert sorted(rated_days.read().inputFiles()) == before
+    deliver("snapshot", [], [], [rating("tt1", None, 200, at(5)), rating("tt2", 2.0, stamp=at(3))])
+    assert values(rated_days.read(), "imdb_rating", "imdb_vote_count") == [(None, 200), (None, 200), (7.0, 100)]
+    assert rated_days.read([day(2)]).inputFiles() == other_title
+
+
+def test_a_rating_merged_just_before_a_crash_still_reaches_its_days(rated_days, working, tmp_path, monkeypatch):
+    inbox = str(tmp_path / "inbox")
+    write_parquet(f"{inbox}/ratings_log/new.parquet", schemas.RATINGS_LOG, [rating("tt1", 9.0, stamp=at(5))])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        fail_writes_to(patched, rated_days.path)
+        drain(STREAM_JOBS["snapshot"].writer(inbox, working))
+    drain(STREAM_JOBS["snapshot"].writer(inbox, working))
+    assert values(rated_days.read(), "imdb_rating") == [7.0, 9.0, 9.0]
+
+
 def test_a_late_sighting_revises_its_own_day_and_the_next_only(deliver, working):
     table = working.dated(LIVE_TRACKER)
     deliver("tracker", [sighting(1, at(1), popularity=60.0), sighting(2, at(1)), sighting(2, at(2))])
@@ -107,6 +145,18 @@ def test_each_pair_is_appended_once_whichever_side_comes_first(deliver, working)
     assert pairs == [("Renamed", 2), ("Title 1", 1), ("Title 2", 2)]
 
 
+def test_a_batch_forms_only_the_pairs_that_it_completes(spark):
+    logged = spark.sql("""
+        SELECT 1L AS tmdb_id, 'movie' AS media_type, TIMESTAMP_NTZ'2024-01-15' AS ingested_at,
+               DATE'2024-01-15' AS ingest_date, 'Title' AS title, 'tt1' AS imdb_id, 0L AS revenue,
+               CAST(batch_id AS double) AS popularity, batch_id AS runtime, stream_no, batch_id
+        FROM VALUES (0, 1), (0, 2), (1, 1), (1, 2) AS arrivals(stream_no, batch_id)
+    """)
+    pairs = completed_pairs(logged, 2)
+    assert not [line for line in plan_of(pairs).splitlines() if "Join" in line and "batch_id" in line]
+    assert values(pairs, "popularity", "runtime") == [(1.0, 2), (2.0, 1), (2.0, 2)]
+
+
 def test_a_late_sighting_joins_two_sessions(deliver, working):
     deliver("sessions", [sighting(1, at(0)), sighting(1, at(2)), sighting(1, at(3, 6.001)), sighting(0)])
     assert values(read_sessions(working), "first_seen_at") == [at(0), at(2), at(3, 6.001)]

@@ -113,3 +113,11 @@ def test_scratch_lies_in_the_shared_checkpoint_folder():
 def test_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "x")
+
+
+def test_a_row_without_a_date_is_refused_rather_than_dropped(spark, working):
+    table = working.dated(SNAPSHOT)
+    table.replace(history(spark, [title(1)]), [day()])
+    with pytest.raises(KeyViolationError, match='"snapshot_date":null'):
+        table.replace(history(spark, [title(2), title(3, snapshot_date=None)]), [day()])
+    assert values(table.read(), "tmdb_id") == [1]

@@ -75,3 +75,15 @@ def test_box_office_takes_the_last_row_with_both_figures(spark):
     rows = [title(n, genres="A", budget=10, revenue=revenue) for n, revenue in enumerate([5, 10, 30, 900])]
     returns = genres.box_office(history(spark, [*rows, title(0, 1, genres="B", budget=10, revenue=0)]))
     assert values(returns) == [("A", 4, 40, 945, 2.0, 0.5)]
+
+
+def test_smoothing_carries_on_across_blocks_of_any_length(spark):
+    rows, expected = [], []
+    for length in (1, 2, 32, 33, 34, 65, 200):
+        offsets, value = [step + step // 3 for step in range(length)], 0.0
+        for before, offset in zip([0, *offsets], offsets):
+            popularity = float(offset * 37 % 101)
+            value = popularity + 0.7 ** (offset - before) * (value - popularity)
+            rows.append(title(length, offset, popularity=popularity))
+            expected.append((length, day(offset), pytest.approx(value, rel=1e-12)))
+    assert values(lifecycles.smoothed(history(spark, rows)), "tmdb_id", "snapshot_date", "smoothed") == expected
