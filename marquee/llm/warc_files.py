@@ -161,8 +161,12 @@ def _parsed(headers: dict[str, str], block: bytes) -> dict:
     return {**record, "fields": fields, "payload": block}
 
 
-def _records(pieces: Iterable[bytes]) -> Iterator[dict]:
-    """The records of one archive that was cut at every `_BOUNDARY`. After a bad record, the next piece is tried."""
+def _records(stretches: Iterable[bytes]) -> Iterator[dict]:
+    """The records of one archive that was cut at `_BOUNDARY`. After a bad record, the next piece is tried.
+
+    Not every boundary need have been cut: Spark's text reader misses some that straddle the end of its buffer.
+    """
+    pieces = (piece for stretch in stretches for piece in stretch.split(_BOUNDARY))
     source = (_MAGIC + piece if place else piece for place, piece in enumerate(pieces))
     put_back: list[bytes] = []
 
@@ -214,12 +218,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     streamed = spark.read.text(path, lineSep=_BOUNDARY.decode(), pathGlobFilter="*.gz").select(
         F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("piece")
     )
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-
-    def parse_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (pair for batch in batches for pair in zip(batch["path"].to_pylist(), batch["content"]))
-        cut = ((archive, content.as_py().split(_BOUNDARY)) for archive, content in files)
-        return _parse_archives(pa.record_batch({"archive": [name] * len(own), "piece": own}) for name, own in cut)
-
-    schema = from_arrow_schema(RECORDS)
-    return streamed.mapInArrow(_parse_archives, schema).unionByName(whole.mapInArrow(parse_whole, schema))
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
+    pieces = streamed.unionByName(whole.selectExpr("path AS archive", "content AS piece"))
+    return pieces.mapInArrow(_parse_archives, from_arrow_schema(RECORDS))

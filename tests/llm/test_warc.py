@@ -113,3 +113,10 @@ def test_a_damaged_record_costs_no_other(spark, tmp_path):
         ("<too-long>", "bad_length"),
         ("<too-short>", "bad_length"),
     ]
+
+
+def test_no_record_is_lost_where_its_boundary_straddles_the_read_buffer(spark, tmp_path, configure):
+    configure({"io.file.buffer.size": "256"})
+    parts = [record("metadata", number, b"x" * (number % 97) + b"\r\n") for number in range(3_000)]
+    (tmp_path / "many.warc.gz").write_bytes(gzip.compress(b"".join(parts)))
+    assert values(read_records(spark, str(tmp_path)), "error") == [None] * len(parts)
