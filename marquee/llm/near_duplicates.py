@@ -238,5 +238,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps; of rows that repeat id and text, only one."""
     grouped = _grouped(_keyed_texts(docs, id_column, text_column), shingle_words, threshold, BLOCK_WEIGHT)
-    rows = packed(docs, doc=document_key(id_column, text_column))
-    return unpacked(rows.join(grouped.where("doc = first"), "doc", "left_semi").dropDuplicates(["doc"]))
+    # With the stored key's type, the join needs no cast and reuses the shuffle that folds repeated rows.
+    key = document_key(id_column, text_column).cast(grouped.schema["doc"].dataType)
+    rows = packed(docs, doc=key).dropDuplicates(["doc"])
+    return unpacked(rows.join(grouped.where("doc = first"), "doc", "left_semi"))

@@ -8,7 +8,7 @@ from marquee.llm import hyperminhash, near_duplicates, queries
 from marquee.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, reworded, with_clashing_columns
-from tests.support import values
+from tests.support import plan_of, values
 
 
 def sketches(random, common, own):
@@ -61,11 +61,15 @@ def test_tiles_of_a_hot_bucket_are_small_and_skip_pairs_within_its_main_group(sp
     assert len(crossings) == 2_980 + 20 * 31 and max(Counter(crossings).values()) < 170
 
 
-def test_one_row_of_each_group_stays_among_odd_rows(spark):
+def test_one_row_of_each_group_stays_among_odd_rows(spark, configure):
     text, long_text = prose(1, 60), prose(2, 200_000)
     odd = [(None, text), (1, text), (2, None), (3, ""), (4, "own"), (4, "own"), (4, "other")]
     odd += [(5, long_text), (6, reworded(long_text, 500, 1))]
-    rows = drop_near_duplicates(with_clashing_columns(documents(spark, odd))).collect()
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, odd)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_documents = plan_of(kept).partition("Scan")[0]
+    assert above_the_documents.count("Exchange") == 1
+    rows = kept.collect()
     assert_clashing_columns_survive(rows)
     assert Counter(row.doc_id for row in rows) == {None: 1, 2: 1, 3: 1, 4: 2, 5: 1}
 
