@@ -92,6 +92,30 @@ def _spellings(spec: dict, readable: bool) -> pa.Array:
     return pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.binary())
 
 
+class Decoder:
+    """One task's decoder."""
+
+    def __init__(self, description: str, readable: bool) -> None:
+        spec = json.loads(description)
+        restore = readable or spec["decoder"] is not None
+        self.spellings, self.separator = _spellings(spec, restore), b"" if restore else b" "
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, or null if one of them is null or unknown."""
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        tokens = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), self.separator)
+        return pa.array([each and each.decode(errors="replace") for each in joined.to_pylist()], pa.string())
+
+
+def _encoded(description: str, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    encoder = Encoder(description)
+    for batch in batches:
+        for chunk in chunks(batch, pc.binary_length(batch), CHUNK_SIZE):
+            yield encoder.encode(chunk.to_pylist())
+
+
 def _require_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
@@ -131,10 +155,7 @@ class BytePairTokenizer:
         description = self.description
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(description.value)
-            for batch in batches:
-                for chunk in chunks(batch, pc.binary_length(batch), CHUNK_SIZE):
-                    yield encoder.encode(chunk.to_pylist())
+            return _encoded(description.value, batches)
 
         return F.arrow_udf(run, "array<int>")(utf8(text))
 
@@ -147,15 +168,19 @@ class BytePairTokenizer:
         description = self.description
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spec = json.loads(description.value)
-            restore = readable or spec["decoder"] is not None
-            spellings, separator = _spellings(spec, restore), b"" if restore else b" "
+            decoder = Decoder(description.value, readable)
             for batch in batches:
-                for chunk in chunks(batch, pc.list_value_length(batch), CHUNK_SIZE):
-                    flat = chunk.flatten().fill_null(-1).to_numpy()
-                    tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-                    offsets = pc.subtract(chunk.offsets, chunk.offsets[0])
-                    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), separator)
-                    yield pa.array([each and each.decode(errors="replace") for each in joined.to_pylist()], pa.string())
+                yield from map(decoder.decode, chunks(batch, pc.list_value_length(batch), CHUNK_SIZE))
 
         return F.arrow_udf(run, "string")(F.coalesce(ids, F.array()))
+
+    def round_trip(self, text: Column | str, readable: bool = False) -> Column:
+        """A text's `ids` and their `decoded` text. One Python worker per task does both, where nesting takes two."""
+        description = self.description
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(description.value, readable)
+            for ids in _encoded(description.value, batches):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(run, "ids array<int>, decoded string")(utf8(text))

@@ -111,13 +111,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids`, with their number and digests of them and of the text they decode to."""
     tokenizer = BytePairTokenizer(docs.sparkSession, VOCABULARY)
-    ids = F.col("token_ids")
-    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
+    ids = F.col("coded.ids")
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("coded")).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         _joined_sha256(ids.cast("array<string>"), " ").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        ids.alias("token_ids"),
     )
 
 

@@ -59,12 +59,14 @@ def test_forgetting_changes_no_id(monkeypatch):
 def test_odd_texts_are_encoded_and_decoded_like_the_library_does(spark, name):
     tokenizer, library = BytePairTokenizer(spark, name), encoders(name)[1]
     docs = documents(spark, [(None, text) for text in [None, *ODD_TEXTS, *ODD_TEXTS[:3]]])
-    rows = docs.withColumn("ids", tokenizer.encode("text")).withColumn("back", tokenizer.decode("ids")).collect()
+    coded = docs.withColumns({"ids": tokenizer.encode("text"), "both": tokenizer.round_trip("text")})
+    rows = coded.withColumn("back", tokenizer.decode("ids")).collect()
     assert len(rows) == len(ODD_TEXTS) + 4
     for row in rows:
         assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.back == library.decode(row.ids, skip_special_tokens=False)
         assert name == WORD_BPE or row.back == (row.text or "")
+        assert row.both == (row.ids, row.back)
 
 
 def test_decoding_to_readable_text_and_of_ids_that_are_none(spark):
