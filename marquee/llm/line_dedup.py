@@ -19,6 +19,7 @@ from marquee.llm.texts import document_key, packed, unpacked
 from marquee.operators.joins import lookup
 from marquee.scratch import materialize
 
+# Gives a line's tokens as one text, parted by single spaces, which is far cheaper to cut and hash than an array.
 Tokenizer = Callable[[Column], Column]
 
 _SPACES = " \t\r"
@@ -26,18 +27,27 @@ _SPACES = " \t\r"
 
 def words(line: Column) -> Column:
     """A line's words; how much space lies around them makes no difference."""
-    for space in _SPACES[1:]:
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+    irregular = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(irregular, F.regexp_replace(line, f"[{_SPACES}]+", " ")).otherwise(line))
 
 
 def characters(line: Column) -> Column:
-    """A line's characters, without the space at its ends."""
-    return F.regexp_extract_all(F.btrim(line, F.lit(_SPACES)), F.lit("(?s)."), 0)
+    """A line's characters, without the space at its ends. A line feed, which no line has, stands for a space."""
+    unspaced = F.replace(F.btrim(line, F.lit(_SPACES)), F.lit(" "), F.lit("\n"))
+    return F.rtrim(F.regexp_replace(unspaced, "(?s).", "$0 "))
+
+
+def _count(parts: Column, separator: str = " ") -> Column:
+    return F.octet_length(parts) - F.octet_length(F.replace(parts, F.lit(separator))) + 1
+
+
+def _take(tokens: Column, count: Column) -> Column:
+    """The first `count` tokens or, if it is negative, as many of the last."""
+    return F.call_function("substring_index", tokens, F.lit(" "), count)
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_SPACES)) == ""
+    return F.ltrim(line, F.lit(_SPACES)) == ""
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def _lines(keyed: DataFrame) -> DataFrame:
     return lines.where(~_is_blank(F.col("line"))).select(F.struct("doc", "number").alias("place"), "line")
 
 
-def _pieces(tokens: Column, edits: int) -> Column:
+def _pieces(tokens: Column, count: Column, edits: int) -> Column:
     """Keys of which two lines within `edits` share at least one.
 
     Cut the shorter line into `edits + 1` pieces: one of them is untouched, and has moved in the longer line by
@@ -54,58 +64,69 @@ def _pieces(tokens: Column, edits: int) -> Column:
     """
     keys = []
     for surplus in range(edits + 1):
-        shorter = F.size(tokens) - surplus
+        shorter = count - surplus
         cuts = [(shorter * piece / (edits + 1)).cast("int") for piece in range(edits + 2)]
         for piece in range(edits + 1):
             for shift in range(-piece, piece + 1):
                 if abs(surplus - shift) <= edits - piece:
-                    content = F.slice(tokens, cuts[piece] + shift + 1, cuts[piece + 1] - cuts[piece])
+                    up_to_end = tokens if piece == edits else _take(tokens, cuts[piece + 1] + shift)
+                    content = _take(up_to_end, cuts[piece] - cuts[piece + 1]) if piece else up_to_end
                     keys.append(F.xxhash64(shorter, F.lit(piece), content))
     return F.array_distinct(F.array(*keys))
 
 
-def _tail_hashes(tokens: Column, shift: Column) -> Column:
-    """For each position, the XOR of the hashes of all tokens from there on, each moved `shift` places left.
+def _tail_xors(hashes: Column) -> Column:
+    """For each position, and one past the last, the XOR of all `hashes` from there on.
 
-    A variant's key is the XOR over its tokens and their positions, so these give any key in constant time.
+    Prepending to an array copies it, so this goes back in short blocks, each starting from the one after it.
     """
-    placed = F.transform(tokens, lambda token, at: F.xxhash64(token, at - shift))
-    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(tokens))).cast("int"))
-    return F.aggregate(
-        F.transform(doublings, lambda power: F.call_function("shiftleft", F.lit(1), power)),
-        F.array_append(placed, F.lit(0).cast("bigint")),
-        lambda sums, step: F.transform(
-            sums, lambda own, at: own.bitwiseXOR(F.coalesce(F.get(sums, at + step), F.lit(0)))
-        ),
-    )
+
+    def prepend(tails: Column, own: Column) -> Column:
+        return F.concat(F.array(tails[0].bitwiseXOR(own)), tails)
+
+    def add_block(blocks: Column, start: Column) -> Column:
+        own = F.reverse(F.slice(hashes, start, block))
+        tails = F.aggregate(own, F.slice(blocks[0], 1, 1), prepend, lambda made: F.slice(made, 1, F.size(made) - 1))
+        return F.concat(F.array(tails), blocks)
+
+    block = F.ceil(F.sqrt(F.size(hashes))).cast("int")
+    starts = F.reverse(F.sequence(F.lit(1), F.size(hashes), block))
+    return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0).cast("bigint"))), add_block))
 
 
 def _with_one_more_deletion(variants: DataFrame) -> DataFrame:
-    """Each variant itself, and with each token from position `next` on closed up or made a hole."""
-    key, holes, closed = F.col("key"), F.col("holes"), F.col("closed")
+    """Each variant itself, and with each token from position `next` on closed up or made a hole.
+
+    A key is the XOR of the hashes of the tokens and their positions. `tails[shift]` has that of every tail of the
+    line when moved `shift` places left, so any key follows from three of them.
+    """
+    key, holes, closed, at = map(F.col, ("key", "holes", "closed", "at"))
     tails, moved_tails = F.col("tails")[closed], F.col("tails")[closed + 1]
-    length = F.size(tails) - 1
+
+    def onward(values: Column, offset: int, name: str) -> Column:
+        return F.slice(values, F.col("next") + offset + 1, F.size(values)).alias(name)
 
     def variant(key: Column, holes: Column, closed: Column, position: Column) -> Column:
         return F.struct(key.alias("key"), holes.alias("holes"), closed.alias("closed"), position.alias("next"))
 
-    def close_up(at: Column) -> Column:
-        return variant(key.bitwiseXOR(tails[at]).bitwiseXOR(moved_tails[at + 1]), holes, closed + 1, at + 1)
-
-    def leave_hole(at: Column) -> Column:
-        rest = F.xxhash64(at - closed).bitwiseXOR(tails[at + 1])
-        return variant(key.bitwiseXOR(tails[at]).bitwiseXOR(rest), holes + 1, closed, at + 1)
-
-    positions = F.slice(F.sequence("next", length), 1, length - F.col("next"))
-    finished = F.array(variant(key, holes, closed, length))
-    following = F.concat(finished, F.transform(positions, close_up), F.transform(positions, leave_hole))
-    return variants.select("place", "tails", F.inline(following))
+    positions = F.sequence("next", F.size(tails) - 1).alias("at")
+    cuts = F.arrays_zip(positions, onward(tails, 0, "tail"), onward(tails, 1, "rest"), onward(moved_tails, 1, "moved"))
+    head = key.bitwiseXOR(F.col("tail"))
+    closed_up = variant(head.bitwiseXOR(F.col("moved")), holes, closed + 1, at + 1)
+    holed = variant(head.bitwiseXOR(F.xxhash64(at - closed)).bitwiseXOR(F.col("rest")), holes + 1, closed, at + 1)
+    itself = F.array(variant(key, holes, closed, at))
+    following = F.when(F.isnull("rest"), itself).otherwise(F.array(closed_up, holed))
+    return variants.select("*", F.inline(cuts)).select("place", "tails", F.inline(following))
 
 
 def _variants(lines: DataFrame, edits: int) -> DataFrame:
     """The hashed `key` of every way to delete up to `edits` tokens, with its `holes` and `closed` gaps."""
-    shifts = F.sequence(F.lit(0), F.lit(edits))
-    variants = lines.withColumn("tails", F.transform(shifts, lambda by: _tail_hashes(F.col("tokens"), by)))
+
+    def placed(shift: int) -> Column:
+        return F.transform("tokens", lambda token, at: F.xxhash64(token, at - shift))
+
+    tails = F.transform(F.array(*map(placed, range(edits + 1))), _tail_xors)
+    variants = lines.withColumn("tokens", F.split("tokens", " ")).withColumn("tails", tails)
     variants = variants.selectExpr("*", "tails[0][0] AS key", "0 AS holes", "0 AS closed", "0 AS next")
     for _ in range(edits):
         variants = _with_one_more_deletion(variants)
@@ -149,16 +170,20 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     )
     earlier_lines = lines.selectExpr("place AS earlier", "tokens AS earlier_tokens")
     compared = lookup(lookup(pairs, lines, ["place"], "inner"), earlier_lines, ["earlier"], "inner")
-    return compared.where(within_edits(F.col("tokens"), F.col("earlier_tokens"), edits)).select("place")
+    # As arguments of a lambda, the lines are split once and not for every token that is looked at.
+    one, other = (F.array(F.split(name, " ")) for name in ("tokens", "earlier_tokens"))
+    near = F.zip_with(one, other, lambda own, theirs: within_edits(own, theirs, edits))[0]
+    return compared.where(near).select("place")
 
 
 def _first_places(lines: DataFrame, edits: int, min_tokens: int, tokenize: Tokenizer) -> DataFrame:
     """The `place` of every line that repeats no earlier one, exactly or nearly."""
-    tokens = F.col("tokens")
-    described = lines.withColumn("tokens", tokenize(F.col("line"))).select(
+    tokens, count = F.col("tokens"), F.col("count")
+    counted = lines.withColumn("tokens", tokenize(F.col("line"))).withColumn("count", _count(tokens))
+    described = counted.select(
         "place",
-        F.unhex(F.substring(F.sha2(F.concat_ws(" ", tokens), 256), 1, 32)).alias("digest"),
-        F.when(F.size(tokens) >= min_tokens, _pieces(tokens, edits)).alias("pieces"),
+        F.unhex(F.substring(F.sha2(tokens, 256), 1, 32)).alias("digest"),
+        F.when(count >= min_tokens, _pieces(tokens, count, edits)).alias("pieces"),
     )
     earliest = described.groupBy("digest").agg(F.min("place").alias("place"), F.first("pieces").alias("pieces"))
     if not edits:
@@ -170,6 +195,17 @@ def _first_places(lines: DataFrame, edits: int, min_tokens: int, tokenize: Token
     return distinct.select("place").join(_near_repeats(suspects, edits), "place", "left_anti")
 
 
+def _kept_lines(text: Column, firsts: Column) -> Column:
+    """The lines of `text` that are blank or whose number is among the `firsts`."""
+
+    def keep(lines: Column) -> Column:
+        blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+        return F.transform(F.sort_array(F.concat(firsts, blanks)), lambda number: lines[number])
+
+    # Were the lines a column, a later filter on the result would split the text again for each of them.
+    return F.transform(F.array(F.when(text != "", F.split(text, "\n")).otherwise(F.array())), keep)[0]
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     *,
@@ -196,15 +232,10 @@ def drop_repeated_lines(
     firsts = _first_places(_lines(keyed), max_edits, min_tokens, tokenize)
     numbers = firsts.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list("place.number").alias("firsts"))
 
-    text, lines = F.col("row")[text_column], F.col("lines")
-    blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
-    decided = (
-        keyed.drop("text")
-        .join(numbers.hint("shuffle_hash"), "doc", "left")
-        .withColumn("lines", F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
-        .withColumn("kept", F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks)))
-    )
-    cleaned = F.when(text.isNotNull(), F.array_join(F.transform("kept", lambda number: lines[number]), "\n"))
-    total = F.size(lines).cast("bigint")
+    text = F.col("row")[text_column]
+    joined = keyed.drop("text").join(numbers.hint("shuffle_hash"), "doc", "left")
+    decided = joined.withColumn("kept", _kept_lines(text, F.coalesce("firsts", F.array())))
+    cleaned = F.when(text.isNotNull(), F.array_join("kept", "\n"))
+    total = F.when(text != "", _count(text, "\n")).otherwise(0).cast("bigint")
     added = {"n_lines": total, "n_removed": total - F.size("kept")} if counts else {}
     return unpacked(decided, **{text_column: cleaned}, **added)
