@@ -9,12 +9,12 @@ so pairs that are already connected are never looked at, and no pair is emitted
    group of copies at a cost that is linear in its size.
 3. In buckets that still hold several groups, the pairs that cross groups are compared, so no link is lost.
 
-Comparisons run in tiles of two blocks of bounded weight, which spreads a hot bucket over many tasks.
+The last step runs in tiles of two blocks of bounded weight, which spreads a hot bucket over many tasks.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,11 @@ from marquee.llm.hyperminhash import (
     shingle_set,
     sketch,
 )
-from marquee.llm.sieve import sparse_join, with_shared_key
+from marquee.llm.sieve import sift, sparse_join
 from marquee.llm.texts import document_key, over_texts, packed, unpacked, utf8
 from marquee.operators.components import connected_components
 from marquee.operators.joins import lookup
-from marquee.scratch import materialize
+from marquee.scratch import materialize, materialize_measured
 
 # A document weighs its shingles plus its registers, so a block holds about a thousand documents at most.
 BLOCK_WEIGHT = 1 << 18
@@ -57,6 +57,31 @@ def _sketch_texts(width: int, banding: Banding, texts: list[bytes]) -> list[tupl
     ]
 
 
+def _reach(threshold: float, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Whether the exact similarity of one sorted set to each of `others` is at least `threshold`."""
+    share = Fraction(threshold).limit_denominator(10**6)
+    theirs, sizes = np.concatenate(others), np.array([len(other) for other in others])
+    found = own.take(own.searchsorted(theirs), mode="clip") == theirs
+    common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return share.denominator * common >= share.numerator * (len(own) + sizes - common)
+
+
+def _confirm_leaders(threshold: float, width: int, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `node` and `leader` whose contents, `own` and `theirs`, pass the estimate and then the exact test."""
+    leader_set = lru_cache(1)(shingle_set)
+
+    def linked(own: dict, theirs: dict) -> bool:
+        registers = np.frombuffer(own["registers"] + theirs["registers"], np.uint16).reshape(2, BUCKETS)
+        estimate = estimate_jaccard(registers[0], own["size"], registers[1:], np.array([theirs["size"]]))
+        if not may_reach(threshold, *estimate).item():
+            return False
+        return _reach(threshold, leader_set(theirs["text"], width), [shingle_set(own["text"], width)]).item()
+
+    for batch in pairs:
+        verdicts = [linked(own.as_py(), theirs.as_py()) for own, theirs in zip(batch["own"], batch["theirs"])]
+        yield batch.select(["node", "leader"]).filter(pa.array(verdicts, pa.bool_()))
+
+
 def _likely_pairs(tile: pa.Table, groups: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each asking row with the answering rows of other `groups` whose estimate may reach `threshold`.
 
@@ -87,24 +112,48 @@ def _screen(threshold: float, tile: pa.Table) -> pa.Table:
 
 def _confirm(threshold: float, width: int, tile: pa.Table) -> pa.Table:
     """Links between the groups of a tile, confirmed on full sets; fewer than the tile has rows."""
-    share = Fraction(threshold).limit_denominator(10**6)
     sets = [shingle_set(text, width) for text in tile["text"].to_pylist()]
-    groups, sizes = tile["group"].to_numpy().copy(), tile["size"].to_numpy()
-    links = []
+    groups, links = tile["group"].to_numpy().copy(), []
     for row, others in _likely_pairs(tile, groups, threshold):
-        theirs = np.concatenate([sets[other] for other in others])
-        found = sets[row].take(sets[row].searchsorted(theirs), mode="clip") == theirs
-        common = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        similar = share.denominator * common >= share.numerator * (sizes[row] + sizes[others] - common)
+        similar = _reach(threshold, sets[row], [sets[other] for other in others])
         for group in np.unique(groups[others[similar]]):
             links.append({"one": groups[row], "other": group})
             groups[groups == group] = groups[row]
     return pa.Table.from_pylist(links, pa.schema({"one": pa.int64(), "other": pa.int64()}))
 
 
-def _merges(tiles: DataFrame, contents: DataFrame, threshold: float, width: int) -> DataFrame:
+def _candidates(distinct: DataFrame, block_weight: int) -> DataFrame:
+    """Each document that is not alone in its buckets, with the `shared` ones and the `leader` it meets most."""
+    weight = F.least(F.col("size") + BUCKETS, F.lit(block_weight)).alias("weight")
+    banded = distinct.select("doc", "node", weight, F.posexplode("buckets").alias("band", "bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    leaders = materialize(buckets.where("members > 1").drop("members"), "bucket-leaders")
+    meetings = sparse_join(banded, leaders, "bucket").groupBy("doc", "node", "weight")
+    return meetings.agg(
+        F.collect_list(F.struct("band", "bucket")).alias("shared"),
+        F.mode(F.nullif("leader", "node"), deterministic=True).alias("leader"),
+    )
+
+
+def _leader_merges(contents: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each node that is linked with its leader as a `group`, with the end of its chain of leaders as `merged`."""
+    content = F.struct("size", "registers", "text")
+    followers = contents.where("leader IS NOT NULL").select("node", "leader", content.alias("own"))
+    leaders = contents.select(F.col("node").alias("leader"), content.alias("theirs"))
+    sizes = ("own.size", "theirs.size")
+    pairs = lookup(followers, leaders, ["leader"], "inner").where(F.least(*sizes) + 1 > threshold * F.greatest(*sizes))
+    links = pairs.mapInArrow(partial(_confirm_leaders, threshold, width), "node bigint, leader bigint")
+    links, seen = materialize_measured(links, "leader-links", moved=F.count("*"))
+    while seen["moved"]:
+        onward = lookup(links, links.selectExpr("node AS leader", "leader AS further"), ["leader"])
+        jumped = onward.selectExpr("node", "coalesce(further, leader) AS leader", "further IS NOT NULL AS moved")
+        links, seen = materialize_measured(jumped, "leader-links", moved=F.count_if("moved"))
+    return links.selectExpr("node AS group", "leader AS merged")
+
+
+def _tile_merges(tiles: DataFrame, contents: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each `group` that the comparisons in `tiles` connect to a smaller one, with the smallest as `merged`."""
-    sketched = lookup(tiles, contents.drop("text"), ["node"], "inner")
+    sketched = lookup(tiles, contents.select("node", "size", "registers", "buckets"), ["node"], "inner")
     screened = sketched.groupBy(*_TILE).applyInArrow(lambda tile: _screen(threshold, tile), sketched.schema)
     links = (
         lookup(screened, contents.select("node", "text"), ["node"], "inner")
@@ -126,24 +175,6 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
 
 
-def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which a bucket's first document, as block 0, asks the documents that meet it most often."""
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    meetings = lookup(members, leaders, ["bucket"], "inner").where("node != leader")
-    chosen = (
-        meetings.groupBy("node", "weight", "leader")
-        .count()
-        .groupBy("node", "weight")
-        .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("bucket"))
-    )
-    followers = materialize(chosen, "followers")
-    loads = followers.groupBy("bucket").agg(_blocks(F.sum("weight"), block_weight).alias("blocks"))
-    answering = lookup(followers, loads, ["bucket"], "inner").withColumn("block", _one_of("blocks") + 1)
-    asking = loads.selectExpr("bucket", "bucket AS node", "0 AS block", "explode(sequence(1, blocks)) AS second")
-    tiles = asking.unionByName(answering.selectExpr("bucket", "node", "block", "block AS second"))
-    return tiles.selectExpr("*", "0 AS band", "0 AS first", "node AS group")
-
-
 def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Tiles that cover every pair of a bucket's members from different groups.
 
@@ -170,6 +201,11 @@ def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return placed.withColumns({"first": F.least("block", "col"), "second": F.greatest("block", "col")}).drop("col")
 
 
+def _once_each(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row of each `doc`. The key gets the type it has in `stored`, so a join with that reuses this shuffle."""
+    return rows.withColumn("doc", F.col("doc").cast(stored.schema["doc"].dataType)).dropDuplicates(["doc"])
+
+
 def _grouped(texts: DataFrame, width: int, threshold: float, block_weight: int) -> DataFrame:
     """For each row of `texts`: its `doc`, the `size` of its set and the `first` document of its group."""
     if width < 1 or not 0 < threshold <= 1:
@@ -184,15 +220,16 @@ def _grouped(texts: DataFrame, width: int, threshold: float, block_weight: int)
     copies = materialize(copies.drop("digest"), "copies")
 
     distinct = worded.join(copies.where("node != group"), "node", "left_anti")
-    weight = F.least(F.col("size") + BUCKETS, F.lit(block_weight)).alias("weight")
-    banded = distinct.select("node", weight, F.posexplode("buckets").alias("band", "bucket"))
-    members = materialize(with_shared_key(banded, "bucket"), "bucket-members")
-    involved = materialize(sparse_join(worded.drop("digest"), members.select("node").distinct(), "node"), "involved")
-    contents = materialize(sparse_join(texts, involved, "doc").dropDuplicates(["node"]).drop("doc"), "contents")
+    candidates = materialize(_candidates(distinct, block_weight), "candidates")
+    # Sketching the candidates again costs less than fetching their sketches with another join.
+    fetched = _once_each(sift(texts, candidates, "doc"), candidates).join(candidates, "doc")
+    contents = fetched.withColumn("sketch", sketching).select("node", "leader", "text", "sketch.*")
+    contents = materialize(contents.drop("digest"), "contents")
 
-    by_leaders = _merges(_leader_tiles(members, block_weight), contents, threshold, width)
-    members = materialize(_merged(members.withColumn("group", F.col("node")), by_leaders), "grouped-members")
-    by_crossings = _merges(_crossing_tiles(members, block_weight), contents, threshold, width)
+    by_leaders = _leader_merges(contents, threshold, width)
+    members = _merged(candidates.selectExpr("node", "weight", "shared", "node AS group"), by_leaders)
+    members = materialize(members, "bucket-members").select("node", "weight", "group", F.inline("shared"))
+    by_crossings = _tile_merges(_crossing_tiles(members, block_weight), contents, threshold, width)
 
     grouped = materialize(_merged(_merged(copies.drop("node"), by_leaders), by_crossings), "groups")
     firsts = grouped.groupBy("group").agg(F.min("doc").alias("first"))
@@ -238,7 +275,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps; of rows that repeat id and text, only one."""
     grouped = _grouped(_keyed_texts(docs, id_column, text_column), shingle_words, threshold, BLOCK_WEIGHT)
-    # With the stored key's type, the join needs no cast and reuses the shuffle that folds repeated rows.
-    key = document_key(id_column, text_column).cast(grouped.schema["doc"].dataType)
-    rows = packed(docs, doc=key).dropDuplicates(["doc"])
+    rows = _once_each(packed(docs, doc=document_key(id_column, text_column)), grouped)
     return unpacked(rows.join(grouped.where("doc = first"), "doc", "left_semi"))

@@ -16,16 +16,21 @@ def _word_and_bit(key: Column) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), bit
 
 
-def sparse_join(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """The inner join of `rows` with `wanted`, which is read twice and so should be stored.
+def sift(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The `rows` whose key is in `wanted`, and some whose key is not.
 
     The wanted keys are marked in a bitmap of fixed size, which is broadcast and turns away unmarked rows
-    where they are read. The more keys there are, the more rows go on to the join; the result is the same.
+    where they are read. The more keys there are, the more of the other rows get through.
     """
     word, bit = _word_and_bit(F.col(on))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return lookup(rows.join(F.broadcast(bitmap), marked, "left_semi"), wanted, [on], "inner")
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+
+
+def sparse_join(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The inner join of `rows` with `wanted`, which is read twice and so should be stored."""
+    return lookup(sift(rows, wanted, on), wanted, [on], "inner")
 
 
 def with_shared_key(rows: DataFrame, key: str) -> DataFrame:

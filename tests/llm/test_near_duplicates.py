@@ -52,10 +52,16 @@ def test_no_link_is_lost_in_a_large_loose_group_that_spans_many_tiles(spark):
     assert values(result) == brute_force.near_duplicate_groups(by_id, 5)
 
 
+def test_a_large_close_group_is_joined_through_its_leaders_without_any_tile(spark, monkeypatch):
+    tiles, merge = [], near_duplicates._tile_merges
+    monkeypatch.setattr(near_duplicates, "_tile_merges", lambda *given: tiles.append(given[0].count()) or merge(*given))
+    base = prose(1, 200)
+    result = near_duplicate_groups(documents(spark, {seed: reworded(base, 1, seed) for seed in range(1_500)}))
+    assert values(result, "component_id") == [0] * 1_500 and tiles == [0]
+
+
 def test_tiles_of_a_hot_bucket_are_small_and_skip_pairs_within_its_main_group(spark):
     members = spark.range(3_000).selectExpr("1L AS bucket", "0 AS band", "id AS node", "1L AS weight")
-    followers = values(near_duplicates._leader_tiles(members, 100), "second")
-    assert len(followers) == 2_999 + 30 and max(Counter(followers).values()) < 150
     grouped = members.selectExpr("*", "if(node < 20, node, 20) AS group")
     crossings = values(near_duplicates._crossing_tiles(grouped, 100), "first", "second")
     assert len(crossings) == 2_980 + 20 * 31 and max(Counter(crossings).values()) < 170
