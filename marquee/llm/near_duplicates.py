@@ -7,7 +7,8 @@ so pairs that are already connected are never looked at, and no pair is emitted
 1. Documents with equal sets are folded into one.
 2. Each document is compared with the one bucket leader that it meets most often. This connects most of a
    group of copies at a cost that is linear in its size.
-3. In buckets that still hold several groups, the pairs that cross groups are compared, so no link is lost.
+3. A bucket that is still crowded sheds the members that cannot have a link, and the rest are compared with its centre.
+4. In buckets that still hold several groups, the pairs that cross groups are compared, so no link is lost.
 
 The last step runs in tiles of two blocks of bounded weight, which spreads a hot bucket over many tasks.
 """
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.crowds import hopeful_members
 from marquee.llm.hyperminhash import (
     BUCKETS,
     Banding,
@@ -40,6 +42,8 @@ from marquee.scratch import materialize, materialize_measured
 
 # A document weighs its shingles plus its registers, so a block holds about a thousand documents at most.
 BLOCK_WEIGHT = 1 << 18
+# With more blocks outside its heaviest group, thinning a bucket out costs less than the tiles that it saves.
+CROWD_BLOCKS = 4
 
 _SKETCH = pa.struct(
     {"size": pa.int64(), "digest": pa.binary(), "registers": pa.binary(), "buckets": pa.list_(pa.int64())}
@@ -151,8 +155,13 @@ def _leader_merges(contents: DataFrame, threshold: float, width: int) -> DataFra
     return links.selectExpr("node AS group", "leader AS merged")
 
 
+def _connected(links: DataFrame) -> DataFrame:
+    """Each `group` that the pairs in `links` connect to a smaller one, with the smallest as `merged`."""
+    return connected_components(links, *links.columns).selectExpr("node AS group", "root AS merged")
+
+
 def _tile_merges(tiles: DataFrame, contents: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each `group` that the comparisons in `tiles` connect to a smaller one, with the smallest as `merged`."""
+    """The merges of the groups that the comparisons in `tiles` connect."""
     sketched = lookup(tiles, contents.select("node", "size", "registers", "buckets"), ["node"], "inner")
     screened = sketched.groupBy(*_TILE).applyInArrow(lambda tile: _screen(threshold, tile), sketched.schema)
     links = (
@@ -160,7 +169,7 @@ def _tile_merges(tiles: DataFrame, contents: DataFrame, threshold: float, width:
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _confirm(threshold, width, tile), "one bigint, other bigint")
     )
-    return connected_components(links, "one", "other").selectExpr("node AS group", "root AS merged")
+    return _connected(links)
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -175,13 +184,10 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
 
 
-def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket's members from different groups.
-
-    The bucket's heaviest group fills the last blocks, which never ask and so never meet each other.
-    """
+def _mixed_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each bucket of several groups, with the `heavy` blocks of its `heaviest` and the `light` ones of the others."""
     weight = F.col("weight")
-    mixed = (
+    return (
         members.groupBy("bucket", "group")
         .agg(F.sum(weight).alias("weight"))
         .groupBy("bucket")
@@ -192,6 +198,13 @@ def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
         )
         .where("light > 0")
     )
+
+
+def _crossing_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a `mixed` bucket's members from different groups.
+
+    The bucket's heaviest group fills the last blocks, which never ask and so never meet each other.
+    """
     in_heaviest = F.col("group") == F.col("heaviest")
     block = F.when(in_heaviest, F.col("light") + _one_of("heavy")).otherwise(_one_of("light"))
     met = F.col("light") + F.when(in_heaviest, 0).otherwise(F.col("heavy"))
@@ -201,6 +214,33 @@ def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return placed.withColumns({"first": F.least("block", "col"), "second": F.greatest("block", "col")}).drop("col")
 
 
+def _thinned(
+    members: DataFrame, merges: DataFrame, crowded: DataFrame, contents: DataFrame, threshold: float, width: int
+) -> tuple[DataFrame, DataFrame]:
+    """`members` and `merges` after `crowded` buckets lost their hopeless members and the rest met their centres."""
+    hopeful = hopeful_members(lookup(members, crowded, ["bucket"], "left_semi"), contents, threshold, width)
+    centres = hopeful.groupBy("node").agg(F.nullif(F.min("centre")["node"], F.col("node")).alias("leader"))
+    by_centres = _leader_merges(contents.drop("leader").join(centres, "node"), threshold, width)
+    merges = _connected(merges.unionByName(by_centres))
+    left = lookup(members, crowded, ["bucket"], "left_anti").unionByName(hopeful.drop("centre"))
+    return materialize(_merged(left, merges), "thinned-members"), merges
+
+
+def _merges(
+    candidates: DataFrame, contents: DataFrame, threshold: float, width: int, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The merges of nodes through leaders and centres, and those of the resulting groups through tiles."""
+    merges = _leader_merges(contents, threshold, width)
+    members = _merged(candidates.selectExpr("node", "weight", "shared", "node AS group"), merges)
+    members = materialize(members, "bucket-members").select("node", "weight", "group", F.inline("shared"))
+    crowded = F.col("light") > CROWD_BLOCKS
+    mixed, seen = materialize_measured(_mixed_buckets(members, block_weight), "mixed", crowded=F.count_if(crowded))
+    if seen["crowded"]:
+        members, merges = _thinned(members, merges, mixed.where(crowded).select("bucket"), contents, threshold, width)
+        mixed = _mixed_buckets(members, block_weight)
+    return merges, _tile_merges(_crossing_tiles(members, mixed), contents, threshold, width)
+
+
 def _once_each(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """One row of each `doc`. The key gets the type it has in `stored`, so a join with that reuses this shuffle."""
     return rows.withColumn("doc", F.col("doc").cast(stored.schema["doc"].dataType)).dropDuplicates(["doc"])
@@ -226,11 +266,7 @@ def _grouped(texts: DataFrame, width: int, threshold: float, block_weight: int)
     contents = fetched.withColumn("sketch", sketching).select("node", "leader", "text", "sketch.*")
     contents = materialize(contents.drop("digest"), "contents")
 
-    by_leaders = _leader_merges(contents, threshold, width)
-    members = _merged(candidates.selectExpr("node", "weight", "shared", "node AS group"), by_leaders)
-    members = materialize(members, "bucket-members").select("node", "weight", "group", F.inline("shared"))
-    by_crossings = _tile_merges(_crossing_tiles(members, block_weight), contents, threshold, width)
-
+    by_leaders, by_crossings = _merges(candidates, contents, threshold, width, block_weight)
     grouped = materialize(_merged(_merged(copies.drop("node"), by_leaders), by_crossings), "groups")
     firsts = grouped.groupBy("group").agg(F.min("doc").alias("first"))
     wordless = sketches.where("size = 0").selectExpr("doc", "size", "doc AS first")

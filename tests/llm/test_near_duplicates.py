@@ -16,6 +16,19 @@ def sketches(random, common, own):
     return np.stack([hyperminhash.sketch(np.sort(np.append(shared, part))) for part in (one, other)])
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of rows that each run deals out to tiles."""
+    counts, merge = [], near_duplicates._tile_merges
+
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return merge(rows, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tile_merges", counting)
+    return counts
+
+
 @pytest.mark.parametrize("unit", [1, 10, 2_000])
 def test_pairs_at_the_threshold_share_bands_and_pass_the_estimate(unit):
     random, banding = np.random.default_rng(unit), hyperminhash.banding_for(0.8)
@@ -52,18 +65,28 @@ def test_no_link_is_lost_in_a_large_loose_group_that_spans_many_tiles(spark):
     assert values(result) == brute_force.near_duplicate_groups(by_id, 5)
 
 
-def test_a_large_close_group_is_joined_through_its_leaders_without_any_tile(spark, monkeypatch):
-    tiles, merge = [], near_duplicates._tile_merges
-    monkeypatch.setattr(near_duplicates, "_tile_merges", lambda *given: tiles.append(given[0].count()) or merge(*given))
+def test_a_large_close_group_is_joined_through_its_leaders_without_any_tile(spark, tiles):
     base = prose(1, 200)
     result = near_duplicate_groups(documents(spark, {seed: reworded(base, 1, seed) for seed in range(1_500)}))
     assert values(result, "component_id") == [0] * 1_500 and tiles == [0]
 
 
+def test_crowds_of_one_template_or_around_one_original_keep_their_links_and_fill_few_tiles(spark, tiles):
+    template, original = prose(1, 100), prose(2, 200)
+    pages = [f"{template} {prose(seed, 18)}" for seed in range(10, 410)]
+    texts = [*pages, *(f"{page} again" for page in pages[:10])]
+    texts += [*(reworded(original, 4, seed) for seed in range(400)), original]
+    by_id = dict(enumerate(texts))
+    result = near_duplicate_groups(documents(spark, by_id), block_weight=4_000)
+    assert values(result) == brute_force.near_duplicate_groups(by_id, 5)
+    assert tiles[0] < len(texts)
+
+
 def test_tiles_of_a_hot_bucket_are_small_and_skip_pairs_within_its_main_group(spark):
     members = spark.range(3_000).selectExpr("1L AS bucket", "0 AS band", "id AS node", "1L AS weight")
     grouped = members.selectExpr("*", "if(node < 20, node, 20) AS group")
-    crossings = values(near_duplicates._crossing_tiles(grouped, 100), "first", "second")
+    mixed = near_duplicates._mixed_buckets(grouped, 100)
+    crossings = values(near_duplicates._crossing_tiles(grouped, mixed), "first", "second")
     assert len(crossings) == 2_980 + 20 * 31 and max(Counter(crossings).values()) < 170
 
 
