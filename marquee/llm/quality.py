@@ -64,7 +64,7 @@ def fit_quality_model(
     sample = materialize(described.withColumn("lines", F.length("levels") / FEATURES), "quality-sample")
     sizes = sample.groupBy("lot").agg(F.sum("lines").alias("lines")).where(F.col("lines") <= max_lines)
     within = sizes.withColumn("so_far", F.sum("lines").over(Window.orderBy("lot"))).where(F.col("so_far") <= max_lines)
-    rows = sorted(sample.join(F.broadcast(within), "lot", "left_semi").collect())
+    rows = sorted(sample.where("lines > 0").join(F.broadcast(within), "lot", "left_semi").collect())
     levels = np.frombuffer(b"".join(row.levels for row in rows), np.uint8).reshape(-1, FEATURES)
     return fit(levels, np.repeat([row.good for row in rows], np.array([row.lines for row in rows], int)))
 
