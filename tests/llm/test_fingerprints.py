@@ -26,7 +26,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(spark):
 
 def test_a_fingerprint_depends_on_the_whole_text_and_nothing_else(spark):
     start = prose(1, 100_000)
-    texts = {1: None, 2: "", 3: " ...", 4: "One two, two", 5: "two one two", 6: start, 7: f"{start} {prose(2, 100_000)}"}
+    texts = {1: None, 2: "", 3: " ...", 4: "One two, two", 5: "two one two"}
+    texts |= {6: start, 7: f"{start} {prose(2, 100_000)}"}
     together = dict(values(documents(spark, texts).select("doc_id", fingerprint("text").alias("print"))))
     alone = values(documents(spark, [(None, texts[4])] * 2).select(fingerprint("text").alias("print")), "print")
     assert together[1] == together[2] == together[3] == bytes(2 * SAMPLES)

@@ -26,7 +26,8 @@ ISC = """/* Copyright (c) 2024 Example Widgets Ltd
 
 def labels_of(spark, texts, templates=TEMPLATES):
     scanned = documents(spark, dict(enumerate(texts))).withColumn("scan", find_licenses("text", templates))
-    return [labels for _, labels in values(scanned.select("doc_id", license_labels(F.col("scan.matches")).alias("all")))]
+    labelled = scanned.select("doc_id", license_labels(F.col("scan.matches")).alias("labels"))
+    return [labels for _, labels in values(labelled)]
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=500)
@@ -67,7 +68,8 @@ def test_notices_tell_versions_and_terms_apart(spark):
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: f"{template.label} {template.kind}")
 def test_every_template_accepts_its_own_wording(template):
-    filled = re.sub(r'<<var;[^>]*match="([^"|]*)[^>]*>>', lambda tag: tag[1].replace(".{1,80}", "Someone"), template.markup)
+    replaceable = r'<<var;[^>]*match="([^"|]*)[^>]*>>'
+    filled = re.sub(replaceable, lambda tag: tag[1].replace(".{1,80}", "Someone"), template.markup)
     words = plain_words(re.sub(r"<<\w+>>", " ", filled).encode())
     assert (0, len(words)) in Automaton(template.markup).matches(words)
 

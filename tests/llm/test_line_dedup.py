@@ -64,7 +64,7 @@ def test_odd_rows_and_hot_lines(spark):
 
 def test_an_empty_table_stays_empty_and_no_step_leaves_the_jvm(spark, monkeypatch):
     plans, store = [], line_dedup.materialize
-    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows, name: plans.append(plan_of(rows)) or store(rows, name))
     result = drop_repeated_lines(spark.range(0).selectExpr("id AS doc_id", "string(id) AS text"))
     assert result.collect() == []
     assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans) + plan_of(result))

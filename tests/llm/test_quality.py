@@ -75,7 +75,8 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
 
 def test_unusable_labels_teach_nothing(spark):
     docs = documents(spark, [(None, GOOD), (1, GOOD), (2, JUNK), (3, None)])
-    model = fit_quality_model(docs, spark.createDataFrame([(None, 1), (1, None), (2, 0), (2, 1), (3, 0), (9, 1)], LABELS))
+    labels = spark.createDataFrame([(None, 1), (1, None), (2, 0), (2, 1), (3, 0), (9, 1)], LABELS)
+    model = fit_quality_model(docs, labels)
     assert values(docs.select(quality("text", model).score.alias("score")), "score") == [0.0, 0.5, 0.5, 0.5]
 
 

@@ -89,7 +89,8 @@ def test_the_threshold_keeps_the_recall_asked_for_with_a_margin():
 
 def test_rules_find_what_their_plain_patterns_do(spark, model):
     chance = random.Random(3)
-    parts = ["PassWord", "ſecret", "api_key", "token", '"', " ", "=", ":", "😀", "AKIA", "Z9" * 4, "ab01" * 3, "x.", "\n"]
+    parts = ["PassWord", "ſecret", "api_key", "token", '"', " ", "=", ":", "😀"]
+    parts += ["AKIA", "Z9" * 4, "ab01" * 3, "x.", "\n"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     texts += [None, "", f"{prose(1, 200_000)} token={'0a' * 100_000}"]
     found = [[each[:3] for each in findings if each.kind != MODEL_KIND] for findings in scan(spark, texts, model)]
@@ -101,7 +102,8 @@ def test_candidates_are_listed_for_labelling(spark):
     text = "é plainwordsonly pin: 'opensesame' db://me:hunter@host and camelCaseName."
     candidates = find_candidates(documents(spark, [(None, text), (1, None), (2, "")]))
     assert values(candidates, "value") == ["camelCaseName", "hunter", "hunter@host", "opensesame"]
-    assert all(text[row.start : row.end] == row.value and row.before + row.value in text for row in candidates.collect())
+    for row in candidates.collect():
+        assert text[row.start : row.end] == row.value and row.before + row.value in text
 
 
 def test_a_model_without_findings_reports_nothing_and_the_rules_still_do(spark):

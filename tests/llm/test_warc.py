@@ -47,7 +47,7 @@ def test_pages_come_back_as_their_statement_says(spark, sample_dir, tmp_path):
 
 def test_archives_are_well_framed_and_revisits_get_their_payload_back(spark, tmp_path):
     html, folder = "<p>é</p>" * 12, tmp_path / "archives"
-    pages = [(None, "http://a.example/", html), (1, "http://b.example/x?y#z", html), (1, "http://b.example/x?y#z", html)]
+    pages = [(None, "http://a.example/", html), *[(1, "http://b.example/x?y#z", html)] * 2]
     write_archives(spark.createDataFrame(pages, PAGES).coalesce(1), str(folder), NOON)
     rest, kinds = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("part-*.gz")), []
     while rest:
