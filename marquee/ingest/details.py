@@ -15,7 +15,7 @@ HTTP_OK = 200
 LAST_FETCHED = ("fetched_at", "response_id")
 MEDIA_TYPE_TAG = "_media_type"
 
-# The two lists are read as text, because the raw table keeps them as JSON.
+# The two lists are read as text, because the raw table keeps them as JSON. They lose their spacing.
 DETAIL_FIELDS = """
     id bigint, external_ids struct<imdb_id:string>, runtime int, episode_run_time array<int>,
     revenue bigint, budget bigint, genres string, networks string

@@ -6,13 +6,6 @@ from marquee.plans import sql as plans
 from marquee.reports import sql as reports
 from marquee.snapshot import sql as snapshot
 
-
-def _list_text(field: str) -> str:
-    """An expression for the list of objects in a field of `doc`, spaced as it was written."""
-    written = rf"""regexp_extract(doc, '"{field}":\s*(\[(?:[^\]"]|"(?:[^"\\]|\\.)*")*\])', 1)"""
-    return f"coalesce(nullif({written}, ''), '[]')"
-
-
 # Loading
 
 SCAN_BASICS_TSV = f"""
@@ -43,7 +36,7 @@ FIELD_DEFAULTS = f"SELECT ingested_at, tmdb_id, media_type FROM ({NORMALIZE_TREN
 JSON_ENCODE = f"SELECT ingested_at, tmdb_id, genre_ids FROM ({NORMALIZE_TRENDING})"
 NORMALIZE_DETAILS = f"""
 SELECT ingested_at, CAST(doc ->> 'id' AS BIGINT) AS tmdb_id, {ingest.DETAIL_COLUMNS},
-       {_list_text("genres")} AS genres, {_list_text("networks")} AS networks, doc AS raw_json
+       coalesce(doc ->> 'genres', '[]') AS genres, coalesce(doc ->> 'networks', '[]') AS networks, doc AS raw_json
 FROM (SELECT ingested_at, raw_json AS doc FROM details_log)
 """
 NESTED_FIELD = f"SELECT ingested_at, tmdb_id, imdb_id FROM ({NORMALIZE_DETAILS})"

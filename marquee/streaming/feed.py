@@ -8,7 +8,15 @@ from marquee.functions.dates import day_of, hour_start
 from marquee.ingest.feed import CHART_PAGES, Feed, assemble_pulls, pull_records, raw_trending_rows
 from marquee.operators.joins import lookup, pair_up
 from marquee.operators.latest import latest_per_key
-from marquee.schemas import DETAILS_LOG, FEED_PAGES, FEED_POSITION, RAW_TRENDING, TRENDING_LOG, TableSpec, by_ingest_date
+from marquee.schemas import (
+    DETAILS_LOG,
+    FEED_PAGES,
+    FEED_POSITION,
+    RAW_TRENDING,
+    TRENDING_LOG,
+    TableSpec,
+    by_ingest_date,
+)
 from marquee.scratch import materialize
 from marquee.sources.tables import TableFolder
 from marquee.streaming.runtime import STREAM_NO, BatchLog, checkpointed, combined, separated
