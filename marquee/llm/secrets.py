@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.adam import Weights, minimize, sigmoid
 from marquee.llm.char_network import AFTER, BEFORE, Candidate, fit, logits
+from marquee.llm.sampling import hashed_sample
 from marquee.llm.texts import over_texts
-from marquee.scratch import materialize
+from marquee.scratch import materialize_measured
 
 MIN_RECALL = 0.99
 MAX_TRAINING_FINDINGS = 20_000
@@ -157,10 +158,10 @@ def fit_secret_model(
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in Candidate._fields),
         F.col("secret").cast("boolean"),
     )
-    labelled = materialize(labelled, "labelled-findings")
     held_out = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
-    shuffled = labelled.where(~held_out).orderBy(F.xxhash64(*labelled.columns))
-    sample = shuffled.limit(max_training_findings).collect()
+    labelled, seen = materialize_measured(labelled, "labelled-findings", training=F.count_if(~held_out))
+    sample = hashed_sample(labelled.where(~held_out), labelled.columns, max_training_findings, seen["training"])
+    sample = sample.collect()
     network = fit([Candidate(*row[:3]) for row in sample], [row.secret for row in sample])
 
     assigned, scores, secrets, others = _logit_counts(labelled.where(held_out), network).T
