@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.adam import Weights
 from marquee.llm.line_crf import FEATURES, describe, fit, marginals
+from marquee.llm.sampling import hashed_sample
 from marquee.llm.texts import over_texts
-from marquee.scratch import materialize
+from marquee.scratch import materialize, materialize_measured
 
 MIN_QUALITY = 0.3
 MAX_TRAINING_DOCUMENTS = 15_000
@@ -55,7 +56,8 @@ def fit_quality_model(
     usable = labels.where(F.col("quality").isin(0, 1)).select(F.col(id_column).alias("id"), "quality")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     agreed = usable.groupBy("id").agg(F.avg("quality").alias("good")).where("good IN (0, 1)")
-    chosen = agreed.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_documents)
+    present, seen = materialize_measured(agreed.join(texts, "id", "left_semi"), "quality-labels", ids=F.count("*"))
+    chosen = hashed_sample(present, ["id"], max_documents, seen["ids"])
     described = texts.join(F.broadcast(chosen), "id").select(
         F.xxhash64("id").alias("lot"),
         "good",
