@@ -122,7 +122,8 @@ def candidate_pairs(
             final=F.count_if(~F.col("divisible")),
         )
         asked, answers = asking.select(*on, "probe", "edits"), offered.select(*on, "target")
-        found.append(asked.join(lookup(answers, crowded, on, "left_anti"), on))
+        # Spark takes the signatures to be as small as the names they come from, and would broadcast them.
+        found.append(asked.hint("merge").join(lookup(answers, crowded, on, "left_anti"), on))
         if seen["final"]:
             # These names differ in no more characters than may be edited, so their pairs are the result.
             final = crowded.where("NOT divisible")

@@ -32,7 +32,7 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
 
     Spark splits partitions by the bytes going in, and misses a key whose few megabytes make billions of
     pairs. Here each side of a key is salted into strips by its number of rows, and every two strips meet in
-    a tile of their own. Both sides are read twice.
+    a tile of their own. Both sides are read twice, and neither is broadcast, however small Spark takes it to be.
     """
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
     def every_strip(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
 
-    grids = strips(left, "_rows").join(strips(right, "_columns"), list(on)).where("_rows * _columns > 1")
+    grids = strips(left, "_rows").hint("merge").join(strips(right, "_columns"), list(on)).where("_rows * _columns > 1")
     tiled_left = lookup(left, grids, on).select(
         *left.columns, own_strip(left, "_rows").alias("_row"), every_strip("_columns").alias("_column")
     )
@@ -53,5 +53,5 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
     )
     # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
     tile, tasks = [*on, "_row", "_column"], shuffle_partitions(left.sparkSession)
-    joined = tiled_left.repartition(tasks, *tile).join(tiled_right.repartition(tasks, *tile), tile)
+    joined = tiled_left.repartition(tasks, *tile).hint("merge").join(tiled_right.repartition(tasks, *tile), tile)
     return joined.drop("_row", "_column")

@@ -1,6 +1,7 @@
 """The distributed operators against brute force."""
 
 import random
+import re
 import statistics
 from itertools import product
 from string import ascii_lowercase
@@ -17,6 +18,7 @@ from marquee.operators.joins import lookup, pair_up
 from marquee.operators.latest import latest_per_key
 from marquee.operators.neighbours import nearest_neighbours
 from marquee.operators.tag_system import solve_tag_system
+from marquee.scratch import materialize
 from tests.support import edit_distance, plan_of, values
 
 
@@ -114,6 +116,14 @@ def test_names_with_a_long_common_start_are_not_all_compared(spark):
     assert 200 <= many <= 6 * few and many < 5 * 2_000
 
 
+def test_signatures_are_not_broadcast_however_small_the_stored_names_are(spark):
+    sequels = table(spark, name=(f"saga{letter}" for letter in ascii_lowercase))
+    names = materialize(sequels.withColumn("block", F.lit(1)), "names")
+    pairs = candidate_pairs(names, names, ["block"], 5, max_pairs_per_name=2)
+    assert set(re.findall(r"(\w+Join) \[signature#.*, Inner", plan_of(pairs))) == {"SortMergeJoin"}
+    assert pairs.distinct().count() == 26 * 26
+
+
 def test_pairing_in_tiles_gives_the_plain_join_and_spreads_a_hot_key(spark):
     left = table(spark, key=[1] * 60 + [2, 2, 3, None], one=[*range(60), 7, 7, 8, 9])
     right = table(spark, key=[1] * 45 + [2, 4, None], other=range(48))
