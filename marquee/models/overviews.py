@@ -1,15 +1,21 @@
 """Models of the plot overviews. Every word of an overview counts, once.
 
-The models are tables with a row per word and genre, or per word and theme, and are applied by joining them
-to the words. So the vocabulary may be of any size.
+The genre model is a table with a row per word and genre, which is joined to the words. The themes are a table with
+a row per word, which is sent to the blocks of titles that use the word. So the vocabulary may be of any size.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.json_fields import parse_list
 from marquee.functions.text import first_non_empty
+from marquee.models import theme_blocks
 from marquee.models.regression import subset_of
+from marquee.models.theme_blocks import NO_THEME
 from marquee.operators.joins import lookup
 from marquee.operators.latest import latest_per_key
 from marquee.operators.ranking import top_per_group
@@ -26,7 +32,12 @@ MAX_THEME_SHARE = 0.5
 # Themes are settled when a pass brings the titles less than this much closer to them.
 MIN_THEME_GAIN = 0.005
 KEYWORDS = 5
-NO_THEME = -1
+
+# A task works on one block of titles at a time, whose overviews have up to about this many words together.
+BLOCK_WORDS = 2_000_000
+
+_ENCODED = "block bigint, tmdb_id bigint, places array<int>, content bigint"
+_SUMMED = "block bigint, word string, rarity double, sums array<double>, closeness double"
 
 
 def _words(overview: Column) -> Column:
@@ -82,28 +93,39 @@ def predict_genres(trending: DataFrame) -> DataFrame:
     return scored.join(likeliest, "tmdb_id", "left").select("tmdb_id", "subset", "genre_id", prediction)
 
 
-def _unit_length(weights: DataFrame, owner: str) -> DataFrame:
-    norms = weights.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return lookup(weights, norms, [owner]).select(owner, "word", (F.col("weight") / F.col("norm")).alias("weight"))
+def _per_block(titles: DataFrame, words: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """Run `step` on the titles of each `block` and the rows of `words` that list it among their `blocks`."""
+    sent = words.withColumn("block", F.explode("blocks")).drop("blocks")
+    return titles.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(step, schema)
 
 
-def _word_weights(titles: DataFrame) -> DataFrame:
-    """The TF-IDF `weight` of each telling `word` of each title, scaled to unit length."""
-    worded = titles.select("tmdb_id", _words(F.col("overview")))
-    worded, seen = materialize_measured(worded, "overviews", titles=F.count("words"))
-    words = worded.select("tmdb_id", F.explode("words").alias("word"))
-    telling = words.groupBy("word").count()
-    telling = telling.where(F.col("count").between(MIN_THEME_TITLES, MAX_THEME_SHARE * seen["titles"]))
-    rarity = telling.select("word", F.log((seen["titles"] + 1) / (F.col("count") + 1)).alias("weight"))
-    return materialize(_unit_length(lookup(words, rarity, ["word"], "inner"), "tmdb_id"), "word-weights")
+def _encoded_titles(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The titles in blocks, with their telling words as numbers, and each such `word` with its `rarity` (IDF)."""
+    worded = titles.select(F.col("tmdb_id").cast("bigint"), _words(F.col("overview")))
+    worded, seen = materialize_measured(
+        worded, "overviews", titles=F.count("words"), words=F.zeroifnull(F.sum(F.array_size("words")))
+    )
+    blocks = max(math.ceil(seen["words"] / BLOCK_WORDS), titles.sparkSession.sparkContext.defaultParallelism)
+    blocked = worded.where(F.size("words") > 0).withColumn("block", F.pmod(F.xxhash64("tmdb_id"), F.lit(blocks)))
+    telling = (
+        blocked.repartition("block")
+        .select("block", F.explode("words").alias("word"))
+        .groupBy("word", "block")
+        .count()
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
+        .where(F.col("count").between(MIN_THEME_TITLES, MAX_THEME_SHARE * seen["titles"]))
+    )
+    rarity = F.log((seen["titles"] + 1) / (F.col("count") + 1)).alias("rarity")
+    words = materialize(telling.select("word", "blocks", rarity), "telling-words")
+    encoded = _per_block(blocked, words.withColumn("hash", F.xxhash64("word")), theme_blocks.encode, _ENCODED)
+    return materialize(encoded, "encoded-overviews"), words
 
 
-def _seed_titles(weights: DataFrame, themes: int) -> DataFrame:
+def _seed_titles(encoded: DataFrame, themes: int) -> dict[int, int]:
     """A title to start each theme from, picked by a hash of its words so that no two are the same."""
-    by_content = weights.groupBy("tmdb_id").agg(F.bit_xor(F.xxhash64("word")).alias("content"))
-    picked = by_content.groupBy("content").agg(F.min("tmdb_id")).orderBy("content").take(themes)
-    seeds = [(tmdb_id, theme_id) for theme_id, (_, tmdb_id) in enumerate(picked)]
-    return weights.sparkSession.createDataFrame(seeds, "tmdb_id bigint, theme_id int")
+    picked = encoded.groupBy("content").agg(F.min("tmdb_id")).orderBy("content").take(themes)
+    return {tmdb_id: theme_id for theme_id, (_, tmdb_id) in enumerate(picked)}
 
 
 def _keywords(centres: DataFrame) -> DataFrame:
@@ -121,25 +143,40 @@ def _keywords(centres: DataFrame) -> DataFrame:
 def find_themes(titles: DataFrame, themes: int = 20) -> tuple[DataFrame, DataFrame]:
     """The `theme_id` of each title whose `overview` shares a telling word with a theme, and the themes' `keywords`.
 
-    Themes are found by spherical k-means on the TF-IDF weights of the words. Genres play no part.
+    Themes are found by spherical k-means on the TF-IDF weights of the words. Genres play no part. A pass shuffles
+    a row per title and a row per word and block, never one for each use of a word.
     """
-    weights = _word_weights(titles)
-    assignments, centre_tables = Iterates(titles.sparkSession, "themed"), Iterates(titles.sparkSession, "themes")
-    assigned, closeness = _seed_titles(weights, themes), 0.0
-    while True:
-        sums = weights.join(assigned, "tmdb_id").groupBy("theme_id", "word").agg(F.sum("weight").alias("weight"))
-        centres, _ = centre_tables.store(_unit_length(sums, "theme_id"))
-        nearest = (
-            lookup(weights, centres.withColumnRenamed("weight", "centre"), ["word"], "inner")
-            .groupBy("tmdb_id", "theme_id")
-            .agg(F.round(F.sum(F.col("weight") * F.col("centre")), 12).alias("cosine"))
-            .groupBy("tmdb_id")
-            .agg(_best("theme_id", F.col("cosine")).alias("theme_id"), F.max("cosine").alias("cosine"))
+    encoded, words = _encoded_titles(titles)
+    members = encoded.where(F.col("tmdb_id").isNotNull()).drop("content")
+    centre_tables = Iterates(titles.sparkSession, "themes")
+    sums = [F.col("sums")[theme_id] for theme_id in range(themes)]
+
+    def next_centres(known: DataFrame, step: Callable) -> tuple[DataFrame, list[float], float]:
+        totals = _per_block(members, known, step, _SUMMED).groupBy("word").agg(
+            F.collect_list("block").alias("blocks"),
+            F.max("rarity").alias("rarity"),
+            F.array(*map(F.sum, sums)).alias("sums"),
+            F.sum("closeness").alias("closeness"),
+        )
+        stored, seen = centre_tables.store(
+            totals,
+            lengths=F.array(*(F.sqrt(F.sum(total * total)) for total in sums)),
+            closeness=F.zeroifnull(F.sum("closeness")),
         )
-        assigned, seen = assignments.store(nearest, closeness=F.zeroifnull(F.sum("cosine")))
-        if seen["closeness"] <= closeness * (1 + MIN_THEME_GAIN):
-            return assigned.drop("cosine"), _keywords(centres)
-        closeness = seen["closeness"]
+        return stored.drop("closeness"), list(seen["lengths"]), seen["closeness"]
+
+    from_seeds = partial(theme_blocks.sum_seeds, _seed_titles(encoded, themes), themes)
+    centres, lengths, closeness = next_centres(words, from_seeds)
+    while True:
+        moved, moved_lengths, reached = next_centres(centres, partial(theme_blocks.sum_nearest, lengths))
+        if reached <= closeness * (1 + MIN_THEME_GAIN):
+            break
+        centres, lengths, closeness = moved, moved_lengths, reached
+
+    assigned = _per_block(members, centres, partial(theme_blocks.assign, lengths), "tmdb_id bigint, theme_id int")
+    used = centres.select("word", F.posexplode("sums").alias("theme_id", "total")).where("total > 0")
+    length = F.get(F.lit(lengths).cast("array<double>"), "theme_id")
+    return assigned, _keywords(used.select("theme_id", "word", (F.col("total") / length).alias("weight")))
 
 
 def theme_shares(trending: DataFrame, plots: DataFrame | None = None, themes: int = 20) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -90,6 +91,22 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+@contextmanager
+def stage_totals(spark, metric):
+    """Yields a list that ends up with a task metric, such as `inputRecords`, of each stage run meanwhile."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    java = context._jsc.sc()
+    java.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(tag))
+    stages = map(java.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    totals.extend(getattr(stage, metric)() for stage in stages)
+
+
 def edit_distance(one, other):
     """Insertions, deletions and substitutions of code points, by the textbook table."""
     above = list(range(len(other) + 1))

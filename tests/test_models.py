@@ -1,5 +1,7 @@
 """The models: accuracy on held-out rows, freedom from leaks, and exact results against dense algebra."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +13,7 @@ from marquee.schemas import TRENDING_LOG
 from marquee.sources.datasets import read_history
 from marquee.trends.sql import LATEST_TITLE_ROWS
 from tests.rows import at, course, day, history, sighting, title
-from tests.support import duck, frame, values
+from tests.support import duck, frame, stage_totals, values
 
 
 def to_pandas(rows, *key):
@@ -159,6 +161,33 @@ def test_themes_separate_two_kinds_of_story(spark):
     ]
 
 
+def plots(spark, count, length):
+    """Made-up overviews over a vocabulary of 300 words."""
+    chance = random.Random(6)
+    stories = [" ".join(f"w{word}" for word in chance.sample(range(300), length)) for _ in range(count)]
+    return spark.createDataFrame(list(enumerate(stories)), "tmdb_id bigint, overview string")
+
+
+def test_finding_themes_shuffles_fewer_rows_than_the_overviews_have_words(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with stage_totals(spark, "shuffleWriteRecords") as shuffled:
+        assert overviews.find_themes(plots(spark, 1_000, 100), 4)[0].count() == 1_000
+    assert 0 < max(shuffled) < 1_000 * 100 / 2
+
+
+def test_themes_do_not_depend_on_the_size_of_the_blocks(spark, monkeypatch):
+    titles = plots(spark, 100, 12)
+    in_few_blocks = [values(rows) for rows in overviews.find_themes(titles, 4)]
+    monkeypatch.setattr(overviews, "BLOCK_WORDS", 10)
+    assert [values(rows) for rows in overviews.find_themes(titles, 4)] == in_few_blocks
+
+
+@pytest.mark.parametrize("stories", [[], [None, "", "ghost", "wedding"]], ids=["no titles", "no telling words"])
+def test_there_are_no_themes_without_shared_words(spark, stories):
+    titles = spark.createDataFrame(list(enumerate(stories)), "tmdb_id bigint, overview string")
+    assert [values(rows) for rows in overviews.find_themes(titles)] == [[], []]
+
+
 def test_themes_account_for_all_of_each_days_popularity(spark, sample_dir):
     result = to_pandas(queries.overview_themes(spark, sample_dir), "snapshot_date", "theme_id")
     assert result.index.is_unique and result.keywords.nunique() >= 10
