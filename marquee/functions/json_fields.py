@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import NAME_SEPARATOR
 
+_MARK = "_mark"
 _UNREAD = "_unread"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
 _WHITESPACE = " \t\r\n"
@@ -43,6 +44,24 @@ def is_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNREAD].isNull() & _stripped(text).endswith("}") & _is_one_value(text)
 
 
+def parse_whole_object(text: Column, fields: str) -> Column:
+    """A struct of the declared `fields` if `text` passes `is_object`, else null, for the cost of a single parse.
+
+    The text is read in a list between two objects that hold its hash, which shows that nothing follows it.
+    """
+    mark = F.xxhash64(text).cast("string")
+    guard = F.concat(F.lit(f'{{"{_MARK}":"'), mark, F.lit('"}'))
+    listed = F.concat(F.lit('{"values":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
+
+    def if_whole(read: Column) -> Column:
+        first, value, last = (F.get(read["values"], place) for place in range(3))
+        guarded = (F.size(read["values"]) == 3) & (first[_MARK] == mark) & (last[_MARK] == first[_MARK])
+        return F.when(read[_UNREAD].isNull() & guarded, value)
+
+    read = parse_object(listed, f"values array<struct<{fields}, {_MARK} string>>")
+    return F.get(F.transform(F.array(read), if_whole), 0)
+
+
 def finite(number: Column) -> Column:
     """A parsed double, or null if it was written too large for one and so became infinite."""
     return F.when(F.abs(number) < math.inf, number)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
-from marquee.functions.json_fields import default_if_absent, finite, is_object, number_list_text, parse_object
+from marquee.functions.json_fields import default_if_absent, finite, number_list_text, parse_object, parse_whole_object
 from marquee.functions.media import UNKNOWN
 from marquee.functions.text import first_non_empty
 from marquee.ingest.lineage import TRENDING_SOURCE, stamp_lineage
@@ -38,12 +38,12 @@ class Feed:
 def parse_pages(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
     """Each page of `feed` with its `records`, its `defect` if any, and whether it `ends_pull`."""
     body, parsed, page_no = F.col("body"), F.col("parsed"), F.col("page_no")
-    defect = F.when(body.isNull(), "null_page").when(~is_object(body, parsed), "unparsable_page")
+    defect = F.when(body.isNull(), "null_page").when(parsed.isNull(), "unparsable_page")
     records = F.coalesce(parsed["results"], F.array())
     last_page = F.least(F.coalesce(parsed["total_pages"], F.lit(1)), F.lit(CHART_PAGES))
     return (
         pages.where(feed.selects())
-        .withColumn("parsed", parse_object(body, PAGE_FIELDS))
+        .withColumn("parsed", parse_whole_object(body, PAGE_FIELDS))
         .withColumn("defect", defect)
         .select(
             "pull_id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
-from marquee.functions.json_fields import is_object, parse_object
+from marquee.functions.json_fields import parse_whole_object
 from marquee.operators.parsing import with_parsed
 from marquee.schemas import DETAIL_RESPONSES, FEED_PAGES, TableSpec
 from marquee.sources import folders
@@ -29,8 +29,8 @@ _LINES = TableSpec("landed_lines", {"value": "string", "day": "date"})
 def _parsed(lines: DataFrame, source: TableSpec) -> DataFrame:
     """Add the `row` in each JSON line that is not blank and, if it is of no use, the `reason`."""
     line, row = F.col("value"), F.col("row")
-    reason = F.when(~is_object(line, row), "unparsable_line").when(row[_JSON_STAMPS[source]].isNull(), "no_stamp")
-    read = lines.where(F.trim(line) != "").withColumn("row", parse_object(line, source.ddl))
+    reason = F.when(row.isNull(), "unparsable_line").when(row[_JSON_STAMPS[source]].isNull(), "no_stamp")
+    read = with_parsed(lines.where(F.trim(line) != ""), {"row": parse_whole_object(line, source.ddl)})
     return with_parsed(read, {"reason": reason})
 
 

@@ -124,6 +124,19 @@ def test_nothing_may_follow_an_object_and_its_numbers_must_be_numbers(check):
     check(is_object, ["string"], cases)
 
 
+def test_a_single_parse_reads_only_whole_objects(check):
+    def id_of(body):
+        parsed = json_fields.parse_whole_object(body, "id int")
+        return F.when(parsed.isNotNull(), F.zeroifnull(parsed["id"]))
+
+    # Made-up damaged bodies.
+    others = (None, "", "null", '""', "1", '[{"id": 1}]', '{"id": 1', '{"a": {"id": 1}', "{'id': 1}", '{"id": "x"}')
+    trailing = ('{"id": 1}x', '{"id": 1}{"id": 2}', '{"id": 1}}', '{"id": 1},{}', '{"id": 1}],"values":[{}', "{}]}")
+    unusable = (*others, *trailing, '{"other": NaN}', '{"id": 1,}')
+    valid = [("{}", 0), (' {"id": 1}\n', 1), ('{"_mark": [], "_unread": "x", "id": 2}', 2)]
+    check(id_of, ["string"], [*valid, *((body, None) for body in unusable)])
+
+
 def test_nothing_may_follow_a_list(check):
     malformed = ('[{"name": "A"}]]', '[{"name": "A"}][]', '[{"name": "A"}],[]', '[{"name": "A", "id": NaN}]')
     check(json_fields.joined_names, ["string"], [(' [{"name": "Å"}] ', "Å"), *((each, "") for each in malformed)])

@@ -9,7 +9,7 @@ from marquee.ingest.feed import Feed, assemble_pulls, failed_pulls, pull_records
 from marquee.sources.landing import Landing
 from marquee.sources.tables import Written
 from tests.rows import at, day, history, lines, page, record, response, title
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 
 def pulls_of(spark, pages, feed=Feed()):
@@ -20,6 +20,15 @@ def full_pages(pull_id, *numbers):
     return [page(pull_id, number, [record(number)], total_pages=500) for number in numbers]
 
 
+def test_a_landed_line_and_the_page_in_it_are_parsed_once_each(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    landing.write(schemas.FEED_PAGES, frame(spark, schemas.FEED_PAGES, [page(1, 1, [record(1)])]))
+    pulls = assemble_pulls(landing.read(schemas.FEED_PAGES))
+    assert plan_of(pulls).count("from_json(") == 2
+    assert plan_of(landing.torn_lines()).count("from_json(") == 1
+    assert values(raw_trending_rows(pull_records(pulls)), "tmdb_id") == [1]
+
+
 def test_pages_are_read_in_order_up_to_the_first_that_ends_the_pull(spark):
     pages = [
         *full_pages(1, 7, 6, 5, 4, 3, 2, 2, 1),
