Parse each landed file once per load in resume_daily_refresh

Symptom: Every run of resume_daily_refresh, the restart included, parsed all landed JSON a second time to look for torn lines, and the raw and quarantine writes started together, so each began to fill the cache they share.
Evidence: the profiler at ten times sf0.1 gave 7,909,291 rows read, 48 text scans in the plans, 238 MB of shuffle written and 245 MB read; its event log had 240 stages, 1,463 tasks, 1,106 MB of input and 145.5 s of executor CPU.
Fix: A load notes which files hold torn lines and only those are read again (all of them if Spark skipped the source), and writes that share a cache run in turn, so the first one fills it.
Effect: at 1 GB of input CPU 1966 -> 2150 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 8.33 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 5642 -> 5556 s, shuffle 13.09 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 71.46 -> 47.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2092 -> 2161 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 8.33 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -10,7 +10,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.concurrency import for_each
 from marquee.ingest import details, dumps, feed
 from marquee.ingest.dumps import Dump
 from marquee.schemas import FAILED_LOOKUPS, FAILED_PULLS, RAW_DETAILS, RAW_TRENDING, TORN_LINES, TableSpec
@@ -23,8 +22,9 @@ log = logging.getLogger(__name__)
 def _append_and_quarantine(
     tables: TableFolder, raw_table: TableSpec, good: DataFrame, quarantine: TableSpec, bad: DataFrame
 ) -> Written:
-    rows = {raw_table: good, quarantine: bad.hint("rebalance", quarantine.date_column)}
-    loaded, rejected = for_each(tables.spark, lambda spec: tables.dated(spec).append(rows[spec]), rows)
+    # The first write fills the cache that both read. Side by side, each would start to compute it.
+    loaded = tables.dated(raw_table).append(good)
+    rejected = tables.dated(quarantine).append(bad.hint("rebalance", quarantine.date_column))
     if rejected.rows:
         log.warning("%d failures are listed with reasons in %s", rejected.rows, tables.dated(quarantine).path)
     return replace(loaded, rejected=rejected.rows)

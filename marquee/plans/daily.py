@@ -8,6 +8,8 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
+from pyspark.sql import Observation
+
 from marquee import schemas
 from marquee.catalog.ratings import merge_load
 from marquee.concurrency import for_each, together
@@ -28,6 +30,16 @@ log = logging.getLogger(__name__)
 
 WORKING_TABLES = (*schemas.RAW_TABLES, schemas.SNAPSHOT, *schemas.METRIC_TABLES)
 
+# The JSON source that the load of a raw table reads to its end.
+_JSON_SOURCES = {schemas.RAW_TRENDING: schemas.FEED_PAGES, schemas.RAW_DETAILS: schemas.DETAIL_RESPONSES}
+
+# Chains run side by side. Within one, each load reuses what those before it have parsed.
+_LOAD_CHAINS = (
+    (schemas.RAW_TRENDING, schemas.RAW_DETAILS, schemas.TORN_LINES),
+    (schemas.RAW_BASICS,),
+    (schemas.RAW_RATINGS,),
+)
+
 
 def create_tables(working: TableFolder) -> None:
     """Create those of the raw, snapshot and metric tables that are absent."""
@@ -54,17 +66,24 @@ def load_landed(
     tables: Sequence[TableSpec] = (*schemas.RAW_TABLES, schemas.TORN_LINES),
 ) -> dict[str, Written]:
     """Append what landed on `days` to the four raw tables, or only some `tables`, and quarantine what is unfit."""
-    responses = landing.read(schemas.DETAIL_RESPONSES, days)
+    seen = {source: Observation() for table, source in _JSON_SOURCES.items() if table in tables}
+    pages, responses = (landing.read(source, days, seen.get(source)) for source in _JSON_SOURCES.values())
     basics = landing.read(schemas.BASICS_DUMP, days)
-    with cached(assemble_pulls(landing.read(schemas.FEED_PAGES, days), feed)) as pulls:
+    with cached(assemble_pulls(pages, feed)) as pulls:
         loads = {
             schemas.RAW_TRENDING: lambda: load_trending(working, pulls),
             schemas.RAW_DETAILS: lambda: load_details(working, pulls, responses),
             schemas.RAW_BASICS: lambda: load_dump(working, basics, dumps.BASICS),
             schemas.RAW_RATINGS: lambda: _load_ratings(landing, working, days),
-            schemas.TORN_LINES: lambda: quarantine_torn_lines(working, landing.torn_lines(days)),
+            schemas.TORN_LINES: lambda: quarantine_torn_lines(working, landing.torn_lines(days, seen)),
         }
-        return dict(for_each(working.spark, lambda spec: (spec.name, loads[spec]()), tables))
+        written = {}
+
+        def load(chain: Sequence[TableSpec]) -> None:
+            written.update({spec: loads[spec]() for spec in chain if spec in tables})
+
+        for_each(working.spark, load, _LOAD_CHAINS)
+    return {spec.name: written[spec] for spec in tables}
 
 
 def _metrics_up_to(last: str | None) -> Sequence[Metric]:

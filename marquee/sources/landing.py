@@ -6,11 +6,12 @@
     ratings_dump/day=2026-01-12/*.gz          the tab-separated ratings
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import day_of
@@ -34,6 +35,21 @@ def _parsed(lines: DataFrame, source: TableSpec) -> DataFrame:
     return with_parsed(read, {"reason": reason})
 
 
+def _observed(parsed: DataFrame, seen: Observation) -> DataFrame:
+    torn_file = F.when(F.col("reason").isNotNull(), F.col("file"))
+    return parsed.observe(seen, F.count("*").alias("lines"), F.collect_set(torn_file).alias("torn_files"))
+
+
+def _may_be_torn(seen: Observation | None) -> Column:
+    """Whether a line's file has to be searched for torn lines. Without a report from a load, every file has."""
+    try:
+        found = seen.get if seen else {}
+    except Py4JJavaError:
+        # Spark drops an observation together with a part of the plan that turned out to be empty.
+        found = {}
+    return F.col("file").isin(found["torn_files"]) if found.get("lines") else F.lit(True)
+
+
 @dataclass(frozen=True)
 class Landing:
     """Reads the files under a landing folder, and writes captured tables back in the same layout."""
@@ -46,17 +62,29 @@ class Landing:
         values = folders.partition_values(self.spark, f"{self.path}/{source.name}", "day")
         return [date.fromisoformat(value) for value in values]
 
-    def read(self, source: TableSpec, days: Collection[date] | None = None) -> DataFrame:
-        """What landed on `days`, or on any day, with the declared columns of `source`. See also `torn_lines`."""
+    def read(
+        self, source: TableSpec, days: Collection[date] | None = None, seen: Observation | None = None
+    ) -> DataFrame:
+        """What landed on `days`, or on any day, with the declared columns of `source`.
+
+        While a JSON source is read, `seen` notes which of its files have `torn_lines`.
+        """
         lines = self._lines(source, days)
         if source in _JSON_STAMPS:
-            return _parsed(lines, source).where("reason IS NULL").select(*(f"row.{name}" for name in source.columns))
+            parsed = _observed(_parsed(lines, source), seen) if seen else _parsed(lines, source)
+            return parsed.where("reason IS NULL").select(*(f"row.{name}" for name in source.columns))
         return self._spread(lines).select(F.col("day").alias("dump_date"), F.col("value").alias("line_text"))
 
-    def torn_lines(self, days: Collection[date] | None = None) -> DataFrame:
-        """The JSON lines that `read` passes over, such as one cut off by a fetcher's crash, with the reason."""
+    def torn_lines(
+        self, days: Collection[date] | None = None, seen: Mapping[TableSpec, Observation] | None = None
+    ) -> DataFrame:
+        """The JSON lines that `read` passes over, such as one cut off by a fetcher's crash, with the reason.
+
+        Of a source that was `seen` by a finished load of these days, only the files with such lines are read again.
+        """
+        seen = seen or {}
         pages, responses = (
-            _parsed(self._lines(source, days), source).selectExpr(
+            _parsed(self._lines(source, days).where(_may_be_torn(seen.get(source))), source).selectExpr(
                 "day AS landed_date", f"'{source.name}' AS landed_as", "value AS line_text", "reason"
             )
             for source in _JSON_STAMPS
@@ -77,8 +105,9 @@ class Landing:
         root = f"{self.path}/{source.name}"
         paths = [f"{root}/day={day}" for day in self.days(source) if days is None or day in days]
         if not paths:
-            return no_rows(self.spark, _LINES)
-        return self.spark.read.option("basePath", root).schema(_LINES.ddl).text(paths)
+            return no_rows(self.spark, _LINES).withColumn("file", F.lit(""))
+        lines = self.spark.read.option("basePath", root).schema(_LINES.ddl).text(paths)
+        return lines.withColumn("file", F.col("_metadata.file_name"))
 
     def _spread(self, lines: DataFrame) -> DataFrame:
         # A gzip file cannot be split. With fewer files than cores, only the unzipping stays that narrow.
