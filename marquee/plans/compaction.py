@@ -15,9 +15,8 @@ import logging
 from collections.abc import Collection
 from datetime import date
 from itertools import accumulate
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from marquee.operators.calendar import is_one_of
@@ -28,6 +27,8 @@ log = logging.getLogger(__name__)
 
 MIN_FILE_BYTES = 64 * 1024**2
 
+_FILES = "day date, name string, bytes bigint"
+
 
 class CompactionError(RuntimeError):
     """The compacted files of a day do not hold the rows of its old files."""
@@ -36,7 +37,7 @@ class CompactionError(RuntimeError):
 def data_files(table: DatedTable) -> DataFrame:
     """The `day`, `name` and `bytes` of each data file of a table. No file is opened."""
     if not table.dates():
-        return table.spark.createDataFrame([], "day date, name string, bytes bigint")
+        return table.spark.createDataFrame([], _FILES)
     return table.spark.read.load(table.path, "binaryFile").select(
         F.regexp_extract("path", "=([^/]+)/[^/]+$", 1).cast("date").alias("day"),
         F.substring_index("path", "/", -1).alias("name"),
@@ -44,38 +45,54 @@ def data_files(table: DatedTable) -> DataFrame:
     )
 
 
-def _fingerprints(rows: DataFrame, day: str) -> set[tuple]:
-    """For each day, the number of its rows and the sum of their hashes."""
-    hashed = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns)).cast("decimal(38, 0)")
-    return set(map(tuple, rows.groupBy(day).agg(F.count("*"), F.sum(hashed)).collect()))
+def _count_and_hash(columns: Collection[str]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*columns, *(F.isnull(name) for name in columns)).cast("decimal(38, 0)")
+    return F.count("*").alias("rows"), F.sum(hashed).alias("hashes")
+
+
+def _fingerprints(rows: DataFrame, day: str) -> set[Row]:
+    """For each day, the number of its `rows` and the sum of their `hashes`."""
+    return set(rows.groupBy(day).agg(*_count_and_hash(rows.columns)).collect())
+
+
+def _add_up_to(fingerprints: set[Row], seen: Observation) -> bool:
+    """Whether the days together hold the rows that were `seen`. A hash covers the day, so no row can change days."""
+    totals = {name: sum(int(day[name]) for day in fingerprints) for name in ("rows", "hashes")}
+    # Spark drops an observation that saw no rows.
+    return bool(fingerprints) and totals == seen.get
 
 
-def _stage(table: DatedTable, run: str, sources: DataFrame, files_per_day: dict[date, int]) -> None:
+def _stage(table: DatedTable, run: str, sources: list[Row], files_per_day: dict[date, int]) -> None:
     """Write the rows of the `sources` anew, compare them with the old ones and mark the run as checked."""
     spark, day = table.spark, table.spec.date_column
-    sources.write.parquet(f"{run}/sources")
-    paths = [f"{table.path}/{day}={row.day}/{row.name}" for row in spark.read.parquet(f"{run}/sources").collect()]
-    old = spark.read.schema(table.spec.ddl).option("basePath", table.path).parquet(*paths)
+    spark.createDataFrame(sources, _FILES).coalesce(1).write.parquet(f"{run}/sources")
+    paths = [f"{table.path}/{day}={row.day}/{row.name}" for row in sources]
+    # One read serves both the copy and its check, so it must not pass over a file.
+    reader = spark.read.options(basePath=table.path, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    old, seen = reader.schema(table.spec.ddl).parquet(*paths), Observation()
 
     first_files = accumulate(files_per_day.values(), initial=0)
     layout = [(*entry, first) for entry, first in zip(files_per_day.items(), first_files)]
-    placed = old.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index")).join(
-        F.broadcast(spark.createDataFrame(layout, f"{day} date, _files int, _first int")), day
+    placed = (
+        old.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .observe(seen, *_count_and_hash(table.spec.columns))
+        .join(F.broadcast(spark.createDataFrame(layout, f"{day} date, _files int, _first int")), day)
     )
     file_number = (F.col("_first") + F.pmod("_lot", "_files")).cast("int")
     regrouped = placed.repartitionById(sum(files_per_day.values()), file_number).select(*table.spec.columns)
     regrouped.write.partitionBy(day).option("maxRecordsPerFile", 0).parquet(f"{run}/new")
 
-    new = DatedTable(spark, f"{run}/new", table.spec).read()
-    if _fingerprints(new, day) != _fingerprints(old.select(*table.spec.columns), day):
+    new = _fingerprints(DatedTable(spark, f"{run}/new", table.spec).read(), day)
+    # A task that ran twice is observed twice, so a difference is confirmed on the old files themselves.
+    if not _add_up_to(new, seen) and new != _fingerprints(old.select(*table.spec.columns), day):
         raise CompactionError(f"{run} differs from the files it was made from; the table is unchanged")
     folders.make_folder(spark, f"{run}/checked")
 
 
-def _finish(table: DatedTable, run: str) -> None:
+def _finish(table: DatedTable, run: str, sources: list[Row]) -> None:
     """Move the old files of a checked run out of the table and its new ones in, as far as that is still to do."""
     spark, day = table.spark, table.spec.date_column
-    for row in spark.read.parquet(f"{run}/sources").collect():
+    for row in sources:
         file = f"{day}={row.day}/{row.name}"
         if folders.exists(spark, f"{table.path}/{file}"):
             folders.move(spark, f"{table.path}/{file}", f"{run}/replaced/{file}")
@@ -85,10 +102,13 @@ def _finish(table: DatedTable, run: str) -> None:
     folders.make_folder(spark, f"{run}/finished")
 
 
-def _crowded_days(files: DataFrame, closed: Collection[date], min_file_bytes: int) -> dict[date, int]:
-    """The closed days with too many files, and how many files of twice the least size each should have."""
-    days = files.where(is_one_of("day", closed)).groupBy("day").agg(F.count("*"), F.sum("bytes")).collect()
-    return {day: ceil(size / min_file_bytes / 2) for day, count, size in days if count > ceil(size / min_file_bytes)}
+def _crowded_days(files: DataFrame, closed: Collection[date], min_file_bytes: int) -> list[Row]:
+    """Each closed `day` with too many `files`, and how many of twice the least size are `wanted` in their place."""
+    days = files.where(is_one_of("day", closed)).groupBy("day")
+    sized = days.agg(F.collect_list(F.struct(*files.columns)).alias("files"), F.sum("bytes").alias("bytes"))
+    full_files = F.col("bytes") / min_file_bytes
+    crowded = sized.where(F.size("files") > F.ceil(full_files))
+    return crowded.select("day", "files", F.ceil(full_files / 2).alias("wanted")).collect()
 
 
 def compact(table: DatedTable, min_file_bytes: int = MIN_FILE_BYTES) -> list[date]:
@@ -100,14 +120,16 @@ def compact(table: DatedTable, min_file_bytes: int = MIN_FILE_BYTES) -> list[dat
     numbers = [int(value) for value in folders.partition_values(spark, root, "run")]
     for run in (f"{root}/run={number}" for number in numbers):
         if folders.exists(spark, f"{run}/checked") and not folders.exists(spark, f"{run}/finished"):
-            _finish(table, run)
+            _finish(table, run, spark.read.parquet(f"{run}/sources").collect())
 
-    rewritten, number = set(), max(numbers, default=0)
-    # Rows pack better in large files, so a day may shrink enough to deserve fewer files still.
-    while crowded := _crowded_days(files := data_files(table), table.dates()[:-1], min_file_bytes):
+    rewritten, number, due = set(), max(numbers, default=0), table.dates()[:-1]
+    while due and (crowded := _crowded_days(data_files(table), due, min_file_bytes)):
         number += 1
-        _stage(table, f"{root}/run={number}", files.where(is_one_of("day", crowded)), crowded)
-        _finish(table, f"{root}/run={number}")
-        rewritten.update(crowded)
+        sources = [file for row in crowded for file in row.files]
+        _stage(table, f"{root}/run={number}", sources, {row.day: row.wanted for row in crowded})
+        _finish(table, f"{root}/run={number}", sources)
+        rewritten.update(row.day for row in crowded)
+        # Rows pack better in large files, so a day that got several may shrink enough to deserve fewer still.
+        due = [row.day for row in crowded if row.wanted > 1]
     log.info("%s: compacted %d days", table.path, len(rewritten))
     return sorted(rewritten)

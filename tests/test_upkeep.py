@@ -1,15 +1,24 @@
 """Compacting raw tables and withdrawing titles, also through failures."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.metrics.jobs import build_metrics
 from marquee.plans import compaction, queries
 from marquee.plans.compaction import CompactionError, compact
 from marquee.plans.withdrawal import withdraw
-from marquee.schemas import CONTENT_VELOCITY, GENRE_PERFORMANCE, METRIC_TABLES, RAW_RATINGS, SNAPSHOT
+from marquee.schemas import CONTENT_VELOCITY, GENRE_PERFORMANCE, METRIC_TABLES, RATINGS_LOG, RAW_RATINGS, SNAPSHOT
 from marquee.sources import folders
 from tests.rows import at, course, day, history, rating
-from tests.support import assert_metrics_follow_snapshots, duck, fail_writes_to, frame, values
+from tests.support import (
+    assert_metrics_follow_snapshots,
+    duck,
+    fail_writes_to,
+    frame,
+    stage_totals,
+    values,
+    write_parquet,
+)
 
 
 def append(table, *offsets):
@@ -76,6 +85,62 @@ def test_old_files_stay_if_the_new_ones_hold_other_rows(scattered, monkeypatch):
     assert files(scattered, 0) == before
 
 
+def test_compaction_reads_the_old_rows_once_and_the_new_rows_once(spark, working):
+    table = working.dated(RAW_RATINGS)
+    for _ in range(2):
+        append(table, *[0] * 250, 1)
+    rows = values(table.read())
+    with stage_totals(spark, "inputRecords") as read:
+        assert compact(table) == [day(0)]
+    assert [count for count in read if count > 10] == [1_000, 1_000]
+    assert values(table.read()) == rows
+
+
+def test_old_files_stay_if_the_new_ones_hold_the_same_rows_on_other_days(scattered, monkeypatch):
+    before, fingerprints = files(scattered, 0), compaction._fingerprints
+
+    def misdating(rows, column):
+        is_new = "_compactions" in rows.inputFiles()[0]
+        return fingerprints(rows.withColumn(column, F.lit(day(0))) if is_new else rows, column)
+
+    monkeypatch.setattr(compaction, "_fingerprints", misdating)
+    with pytest.raises(CompactionError):
+        compact(scattered)
+    assert files(scattered, 0) == before
+
+
+def test_rows_observed_twice_after_a_retry_do_not_fail_a_compaction(scattered, monkeypatch):
+    class Retried(compaction.Observation):
+        @property
+        def get(self):
+            return {name: 2 * total for name, total in super().get.items()}
+
+    rows = values(scattered.read())
+    monkeypatch.setattr(compaction, "Observation", Retried)
+    assert compact(scattered) == [day(0), day(1)]
+    assert values(scattered.read()) == rows
+
+
+def test_an_empty_table_and_files_without_rows_can_be_compacted(working):
+    table = working.dated(RAW_RATINGS)
+    assert compact(table) == []
+    append(table, 1)
+    for name in ("one", "other"):
+        write_parquet(f"{table.path}/ingest_date={day(0)}/{name}.parquet", RATINGS_LOG, [])
+    assert compact(table) == [day(0)]
+    assert (files(table, 0), table.read().count()) == ([], 2)
+
+
+def test_a_day_that_shrinks_is_compacted_until_it_has_few_enough_files(working):
+    table = working.dated(RAW_RATINGS)
+    append(table, 1)
+    for number in range(40):
+        write_parquet(f"{table.path}/ingest_date={day(0)}/{number}.parquet", RATINGS_LOG, [rating("tt1", 7.0)])
+    assert compact(table, min_file_bytes=8_000) == [day(0)]
+    assert folders.partition_values(table.spark, f"{table.path}/_compactions", "run") == ["1", "2"]
+    assert (len(files(table, 0)), table.read([day(0)]).count()) == (1, 40)
+
+
 def test_compacted_sample_logs_keep_every_row(spark, sample_dir):
     result = queries.compact_raw_logs(spark, sample_dir).collect()
     expected = duck(sample_dir).sql(
